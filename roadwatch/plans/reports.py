@@ -10,9 +10,19 @@ DataFrame.  Dates default to the whole table.  Run one with e.g.::
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from roadwatch.operators import buckets as B
+from roadwatch.operators import cooccurrence as CO
+from roadwatch.operators import funnel as FU
 from roadwatch.operators import health as H
 from roadwatch.operators import prepare as P
+from roadwatch.operators import roads as RD
+from roadwatch.operators import sampling as SA
+from roadwatch.operators import speed as S
+from roadwatch.operators import traffic as TR
+from roadwatch.operators import trajectories as TJ
+from roadwatch.operators import watchlist as W
 from roadwatch.sources import tables as T
 
 
@@ -73,3 +83,280 @@ def daily_camera_health(spark: SparkSession, folder: str, start_date=None, end_d
 
 def monitor_area_changes(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     return H.monitor_area_changes(_valid(spark, folder, start_date, end_date))
+
+
+# Speed --------------------------------------------------------------------------------------
+
+def speed_bands(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return S.speed_bands(_valid(spark, folder, start_date, end_date))
+
+
+def top_speeding_monitors(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                          n: int = 5) -> DataFrame:
+    return S.top_speeding_monitors(S.speed_bands(_valid(spark, folder, start_date, end_date)), n)
+
+
+def monitor_speed_quantiles(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return S.monitor_speed_quantiles(_valid(spark, folder, start_date, end_date))
+
+
+def repeat_speeders(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                    threshold: int = 120, min_count: int = 3) -> DataFrame:
+    return S.repeat_speeders(_valid(spark, folder, start_date, end_date), threshold, min_count)
+
+
+def road_speed_profile(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return S.road_speed_profile(_valid(spark, folder, start_date, end_date))
+
+
+# Roads --------------------------------------------------------------------------------------
+
+def area_road_flow(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return RD.area_road_flow(_valid(spark, folder, start_date, end_date), T.areas(spark, folder))
+
+
+def area_road_flow_salted(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                          salts: int = 10) -> DataFrame:
+    return RD.area_road_flow_salted(_valid(spark, folder, start_date, end_date), T.areas(spark, folder), salts)
+
+
+def area_top_roads(spark: SparkSession, folder: str, start_date=None, end_date=None, k: int = 3) -> DataFrame:
+    return RD.area_top_roads(area_road_flow(spark, folder, start_date, end_date), k)
+
+
+def merge_monitor_counts(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    """Daily packed road flows of the range merged back into totals per area and road."""
+    daily = RD.daily_packed_flow(_valid(spark, folder, start_date, end_date), T.areas(spark, folder))
+    return RD.merge_monitor_counts(daily, ["area_name", "road_id"])
+
+
+# Traffic ------------------------------------------------------------------------------------
+
+def daily_monitor_traffic(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return TR.daily_monitor_traffic(_valid(spark, folder, start_date, end_date))
+
+
+def hourly_monitor_flow(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return TR.hourly_monitor_flow(_valid(spark, folder, start_date, end_date), start_date, end_date)
+
+
+def area_daily_flow(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return TR.area_daily_flow(_valid(spark, folder, start_date, end_date), T.areas(spark, folder))
+
+
+def plate_province_flow(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return TR.plate_province_flow(_valid(spark, folder, start_date, end_date))
+
+
+def car_presence_summary(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return TR.car_presence_summary(_valid(spark, folder, start_date, end_date))
+
+
+def most_frequent_cars(spark: SparkSession, folder: str, start_date=None, end_date=None, k: int = 20) -> DataFrame:
+    return TR.most_frequent_cars(_valid(spark, folder, start_date, end_date), k)
+
+
+def late_arrival_report(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                        late_after: int = 600) -> DataFrame:
+    return TR.late_arrival_report(_valid(spark, folder, start_date, end_date), late_after)
+
+
+def approx_distinct_cars_monitor_day(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return TR.approx_distinct_cars_monitor_day(_valid(spark, folder, start_date, end_date))
+
+
+# Sampling -----------------------------------------------------------------------------------
+
+def hourly_distinct_cars(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return SA.hourly_distinct_cars(_valid(spark, folder, start_date, end_date))
+
+
+def approx_hourly_distinct_cars(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return SA.approx_hourly_distinct_cars(_valid(spark, folder, start_date, end_date))
+
+
+def sample_quotas(spark: SparkSession, folder: str, start_date=None, end_date=None, n: int = 50) -> DataFrame:
+    return SA.sample_quotas(SA.hourly_distinct_cars(_valid(spark, folder, start_date, end_date)), n)
+
+
+def sampled_car_details(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                        n: int = 3000, seed: int = 0) -> DataFrame:
+    passages = _valid(spark, folder, start_date, end_date)
+    return SA.sampled_car_details(passages, SA.stratified_car_sample(passages, n, seed))
+
+
+# Trajectories -------------------------------------------------------------------------------
+
+def car_trajectories(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return TJ.car_trajectories(_valid(spark, folder, start_date, end_date))
+
+
+def cohort_track_job(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                     monitor_id: str = "0001") -> DataFrame:
+    """Routes of every car seen at ``monitor_id``, printed and returned."""
+    return TJ.cohort_trajectories(_valid(spark, folder, start_date, end_date), monitor_id)
+
+
+def passage_gaps(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return TJ.passage_gaps(_valid(spark, folder, start_date, end_date))
+
+
+def monitor_transition_counts(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                              max_gap: int = 1800) -> DataFrame:
+    return TJ.monitor_transition_counts(_valid(spark, folder, start_date, end_date), max_gap)
+
+
+def frequent_monitor_triples(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                             k: int = 20, max_gap: int = 1800) -> DataFrame:
+    return TJ.frequent_monitor_triples(_valid(spark, folder, start_date, end_date), k, max_gap)
+
+
+def car_trip_segments(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                      max_gap: int = 1800) -> DataFrame:
+    return TJ.car_trip_segments(_valid(spark, folder, start_date, end_date), max_gap)
+
+
+def area_od_matrix(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                   max_gap: int = 1800) -> DataFrame:
+    return TJ.area_od_matrix(_valid(spark, folder, start_date, end_date), max_gap)
+
+
+def plate_clone_suspects(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                         min_gap: int = 60) -> DataFrame:
+    return TJ.plate_clone_suspects(_valid(spark, folder, start_date, end_date), min_gap)
+
+
+def camera_silence_periods(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                           min_silence: int = 21600) -> DataFrame:
+    return TJ.camera_silence_periods(_valid(spark, folder, start_date, end_date), min_silence)
+
+
+# Funnel -------------------------------------------------------------------------------------
+
+DEFAULT_ROUTE = "0098,0089,0068,0098"
+
+
+def route_prefix_counts(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                        route=DEFAULT_ROUTE) -> DataFrame:
+    return FU.route_prefix_counts(_valid(spark, folder, start_date, end_date), route)
+
+
+# Co-occurrence ------------------------------------------------------------------------------
+
+def cars_in_both_monitor_groups(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                                group_1=None, group_2=None) -> DataFrame:
+    return CO.cars_in_both_monitor_groups(_valid(spark, folder, start_date, end_date), group_1, group_2)
+
+
+def busiest_car(passages: DataFrame) -> str | None:
+    """The plate with most passages (ties by plate); one value brought to the driver."""
+    top = TR.most_frequent_cars(passages, 1).first()
+    return top["car"] if top else None
+
+
+def companion_cars(spark: SparkSession, folder: str, start_date=None, end_date=None, target: str | None = None,
+                   window_seconds: int = 60, min_monitors: int = 3) -> DataFrame:
+    """Companions of ``target``; without one, of the busiest plate in the range."""
+    passages = _valid(spark, folder, start_date, end_date)
+    target = target if target is not None else busiest_car(passages)
+    return CO.companion_cars(passages, target or "", window_seconds, min_monitors)
+
+
+# Index and keys -----------------------------------------------------------------------------
+
+def monitor_bucket_index(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return B.monitor_bucket_index(_valid(spark, folder, start_date, end_date))
+
+
+def add_time_keys(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Reporting keys of every valid passage; ``as_of`` defaults to the last passage date."""
+    passages = _valid(spark, folder)
+    if as_of is None:
+        as_of = passages.agg(F.max("date").alias("d")).first()["d"]
+    return B.add_time_keys(passages, as_of)
+
+
+# Watch-lists --------------------------------------------------------------------------------
+
+def car_passages_in_list(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                         plates=None) -> DataFrame:
+    """Passages of listed plates; without a list, the plates of the first valid car_track task."""
+    passages = _valid(spark, folder, start_date, end_date)
+    if plates is None:
+        plates_df = task_plates(spark, folder)
+    else:
+        plates_df = W.plates_frame(spark, plates)
+    return W.car_passages_in_list(passages, plates_df)
+
+
+def task_plates(spark: SparkSession, folder: str) -> DataFrame:
+    """Plates named by the valid car_track task with the smallest id, derived from the task table."""
+    from roadwatch.plans import tasks as TK
+    params = TK.parse_task_params(T.tasks(spark, folder))
+    first = (params.where((F.col("task_type") == "car_track") & F.col("is_valid"))
+             .orderBy("task_id").limit(1))
+    return first.select(F.explode("cars").alias("car"))
+
+
+def watchlist_history(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """Passages of the plates listed at ``as_of``; it defaults to the latest received_at of the feed."""
+    raw = T.raw_passages(spark, folder)
+    if as_of is None:
+        as_of = raw.agg(F.max("received_at").alias("t")).first()["t"]
+    return W.watchlist_history(P.valid_passages(raw), T.watchlist(spark, folder), as_of)
+
+
+# Task-driven jobs ---------------------------------------------------------------------------
+# Without a task id, each job runs the valid task of its type with the smallest id.
+
+def _task(spark, folder, task_type, task_id):
+    from roadwatch.plans import tasks as TK
+    return task_id if task_id is not None else TK.first_valid_task(spark, folder, task_type)
+
+
+def parse_task_params(spark: SparkSession, folder: str) -> DataFrame:
+    from roadwatch.plans import tasks as TK
+    return TK.parse_task_params(T.tasks(spark, folder))
+
+
+def checkpoint_health_job(spark: SparkSession, folder: str, task_id=None) -> DataFrame:
+    from roadwatch.plans import jobs as J
+    return J.checkpoint_health_job(spark, folder, _task(spark, folder, "monitor_state", task_id))
+
+
+def speeding_top_job(spark: SparkSession, folder: str, task_id=None) -> DataFrame:
+    from roadwatch.plans import jobs as J
+    return J.speeding_top_job(spark, folder, _task(spark, folder, "speed_topn", task_id))
+
+
+def area_cooccurrence_job(spark: SparkSession, folder: str, task_id=None) -> DataFrame:
+    from roadwatch.plans import jobs as J
+    return J.area_cooccurrence_job(spark, folder, _task(spark, folder, "area_collision", task_id))
+
+
+def random_extract_job(spark: SparkSession, folder: str, task_id=None, seed: int = 0) -> DataFrame:
+    from roadwatch.plans import jobs as J
+    return J.random_extract_job(spark, folder, _task(spark, folder, "random_extract", task_id), seed=seed)
+
+
+def area_top_roads_job(spark: SparkSession, folder: str, task_id=None) -> DataFrame:
+    from roadwatch.plans import jobs as J
+    return J.area_top_roads_job(spark, folder, _task(spark, folder, "area_top3_road", task_id))
+
+
+def route_conversion_job(spark: SparkSession, folder: str, task_id=None) -> DataFrame:
+    from roadwatch.plans import jobs as J
+    return J.route_conversion_job(spark, folder, _task(spark, folder, "road_convert_rate", task_id))
+
+
+def run_task(spark: SparkSession, folder: str, task_id=None) -> DataFrame:
+    """Run one task by id; without one, the task with the smallest id."""
+    from roadwatch.plans import jobs as J
+    if task_id is None:
+        task_id = T.tasks(spark, folder).agg(F.min("task_id").alias("t")).first()["t"]
+    return J.run_task(spark, folder, task_id)
+
+
+def health_summary_history(spark: SparkSession, folder: str) -> DataFrame:
+    from roadwatch.plans import jobs as J
+    return J.health_summary_history(spark, folder)

@@ -44,16 +44,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Streaming checkpoints, lineage cuts and job snapshots live under it, so it must be storage
-    that every executor and a restarted driver can reach.  Raises when the session names none.
+    that every executor and a restarted driver can reach.  Where the session names none, a
+    folder in the session's warehouse is used, which a cluster places on shared storage.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage before running jobs "
-            "that checkpoint, stream or write snapshots")
-    spark.sparkContext.setCheckpointDir(root)
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        root = f"{warehouse}/_checkpoints"
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 

@@ -34,9 +34,9 @@ def canon(value):
         return round(float(value), 6)
     if isinstance(value, dict):
         return tuple(sorted((canon(k), canon(v)) for k, v in value.items()))
-    if isinstance(value, (list, tuple)):
-        return tuple(canon(v) for v in value)
     if hasattr(value, "asDict"):
+        return canon(value.asDict(recursive=False))
+    if isinstance(value, (list, tuple)):
         return tuple(canon(v) for v in value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
