@@ -360,3 +360,33 @@ def run_task(spark: SparkSession, folder: str, task_id=None) -> DataFrame:
 def health_summary_history(spark: SparkSession, folder: str) -> DataFrame:
     from roadwatch.plans import jobs as J
     return J.health_summary_history(spark, folder)
+
+
+# Road graph and profiles --------------------------------------------------------------------
+
+def monitor_reachability(spark: SparkSession, folder: str, start_date=None, end_date=None, source: str = "0007",
+                         min_transitions: int = 5) -> DataFrame:
+    from roadwatch.operators import graph as G
+    return G.monitor_reachability(_valid(spark, folder, start_date, end_date), source, min_transitions)
+
+
+def monitor_flow_rank(spark: SparkSession, folder: str, start_date=None, end_date=None,
+                      damping: float = 0.85) -> DataFrame:
+    from roadwatch.operators import graph as G
+    return G.monitor_flow_rank(_valid(spark, folder, start_date, end_date), damping)
+
+
+def convoy_groups(spark: SparkSession, folder: str, start_date=None, end_date=None, window_seconds: int = 30,
+                  min_monitors: int = 3) -> DataFrame:
+    from roadwatch.operators import graph as G
+    return G.convoy_groups(_valid(spark, folder, start_date, end_date), window_seconds, min_monitors)
+
+
+def monitor_flow_forecast(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    from roadwatch.operators import profiles as PR
+    return PR.monitor_flow_forecast(_valid(spark, folder, start_date, end_date))
+
+
+def monitor_profile_clusters(spark: SparkSession, folder: str, start_date=None, end_date=None, k: int = 3) -> DataFrame:
+    from roadwatch.operators import profiles as PR
+    return PR.monitor_profile_clusters(_valid(spark, folder, start_date, end_date), k)
