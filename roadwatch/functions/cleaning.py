@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 # The unread-plate placeholder the cameras write when recognition fails.
 UNREAD_PLATE = "未识别"
 
-_EDGE_SPACE = r"^\s+|\s+$"
-_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+# White space trimmed from both ends of every text field: space, tab, CR, LF, FF, VT.
+_WHITE_SPACE = " \t\r\n\f\u000b"
+_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} [0-4]\d:[0-5]\d:[0-5]\d$"
 
 
 def clean_text(c: Column) -> Column:
     """Trim white space at both ends; empty text becomes NULL."""
-    trimmed = F.regexp_replace(c, _EDGE_SPACE, "")
+    trimmed = F.trim(c, F.lit(_WHITE_SPACE))
     return F.when(trimmed != "", trimmed)
 
 
@@ -28,23 +29,21 @@ def pad_digits(c: Column, width: int) -> Column:
 
 def parse_date(c: Column) -> Column:
     """'yyyy-MM-dd' text as a date, NULL when it is not a real date in that form."""
-    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}$"), c.try_cast("date"))
 
 
 def parse_action_time(c: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' with hour 00-47 as midnight of its date plus h, m and s.
 
     The feed writes times just after midnight as hour 24 or 25 of the previous day; adding the
-    clock fields to midnight rolls them into the next day.
+    clock fields to midnight rolls them into the next day.  The pattern admits minutes and
+    seconds 00-59 and hours 00-49; hours above 47 are refused separately.
     """
-    day = parse_date(F.regexp_extract(c, _TIME_PATTERN, 1))
-    hour = F.regexp_extract(c, _TIME_PATTERN, 2).cast("int")
-    minute = F.regexp_extract(c, _TIME_PATTERN, 3).cast("int")
-    second = F.regexp_extract(c, _TIME_PATTERN, 4).cast("int")
-    ok = c.rlike(_TIME_PATTERN) & (hour <= 47) & (minute <= 59) & (second <= 59)
-    stamp = day.cast("timestamp_ntz") + F.make_dt_interval(
-        F.lit(0), hour, minute, second.cast("decimal(8,6)"))
-    return F.when(ok & day.isNotNull(), stamp)
+    day = F.substring(c, 1, 10).try_cast("date")
+    hour = F.substring(c, 12, 2).cast("int")
+    seconds = hour * 3600 + F.substring(c, 15, 2).cast("int") * 60 + F.substring(c, 18, 2).cast("int")
+    stamp = F.timestamp_add("SECOND", seconds, day.cast("timestamp_ntz"))
+    return F.when(c.rlike(_TIME_PATTERN) & (hour <= 47), stamp)
 
 
 def parse_speed(c: Column) -> Column:

@@ -76,11 +76,19 @@ def _as_date(value) -> dt.date:
 def valid_passages(raw: DataFrame, start_date=None, end_date=None) -> DataFrame:
     """Valid, de-duplicated passages whose ``date`` lies in the inclusive range.
 
-    ``None`` leaves that end open.  The range and validity filters run before the
-    de-duplication shuffle, which is sound because copies agree on every column.
+    ``None`` leaves that end open.  The range filter runs on the raw rows before anything is
+    shuffled (copies agree on every column, so filtering first is sound).  Raw rows are then
+    hash-partitioned on ``passage_id``: the typing work spreads evenly over all tasks whatever
+    the file layout, and the de-duplication needs no second shuffle because every copy of a
+    passage already sits in the same partition.
     """
-    typed = typed_passages(raw).where(F.col("is_valid"))
-    typed = _date_bounds(typed, start_date, end_date)
+    if start_date is not None or end_date is not None:
+        day = C.parse_date(C.clean_text(F.col("date")))
+        if start_date is not None:
+            raw = raw.where(day >= F.lit(_as_date(start_date)))
+        if end_date is not None:
+            raw = raw.where(day <= F.lit(_as_date(end_date)))
+    typed = typed_passages(raw.repartition("passage_id")).where(F.col("is_valid"))
     return typed.dropDuplicates(["passage_id"]).drop("is_valid")
 
 
