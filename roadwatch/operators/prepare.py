@@ -54,7 +54,7 @@ def is_valid_expr():
 
 def normalize_passages(raw: DataFrame) -> DataFrame:
     """One typed row per distinct passage_id, with the ``is_valid`` flag."""
-    return typed_passages(raw).dropDuplicates(["passage_id"])
+    return typed_passages(raw.repartition("passage_id")).dropDuplicates(["passage_id"])
 
 
 def _date_bounds(df: DataFrame, start_date, end_date) -> DataFrame:
@@ -80,7 +80,8 @@ def valid_passages(raw: DataFrame, start_date=None, end_date=None) -> DataFrame:
     shuffled (copies agree on every column, so filtering first is sound).  Raw rows are then
     hash-partitioned on ``passage_id``: the typing work spreads evenly over all tasks whatever
     the file layout, and the de-duplication needs no second shuffle because every copy of a
-    passage already sits in the same partition.
+    passage already sits in the same partition.  Copies agree on validity, so filtering valid
+    rows after the de-duplication keeps the same rows.
     """
     if start_date is not None or end_date is not None:
         day = C.parse_date(C.clean_text(F.col("date")))
@@ -88,8 +89,10 @@ def valid_passages(raw: DataFrame, start_date=None, end_date=None) -> DataFrame:
             raw = raw.where(day >= F.lit(_as_date(start_date)))
         if end_date is not None:
             raw = raw.where(day <= F.lit(_as_date(end_date)))
-    typed = typed_passages(raw.repartition("passage_id")).where(F.col("is_valid"))
-    return typed.dropDuplicates(["passage_id"]).drop("is_valid")
+    # De-duplicate first and filter on the aggregated flag: a filter below the projection would
+    # make Spark evaluate every parsing expression twice, once for the filter and once for the row.
+    typed = typed_passages(raw.repartition("passage_id")).dropDuplicates(["passage_id"])
+    return typed.where(F.col("is_valid")).drop("is_valid")
 
 
 QUARANTINE_REASONS = ["bad_date", "bad_monitor", "bad_camera", "no_car", "bad_time"]

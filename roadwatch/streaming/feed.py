@@ -59,13 +59,15 @@ def split_value(messages: DataFrame) -> DataFrame:
     """Split each value into the eight raw passage fields, or mark it malformed.
 
     One trailing carriage return and then one trailing tab are removed first; the value must then
-    split on tabs into exactly eight fields.
+    split on tabs into exactly eight fields.  The split is computed once as an array column and
+    the fields are read from it.
     """
     body = F.regexp_replace(F.regexp_replace(F.col("value"), "\r$", ""), "\t$", "")
-    fields = F.split(body, "\t", -1)
-    ok = F.col("value").isNotNull() & (F.size(fields) == 8)
-    cols = [F.when(ok, F.nullif(fields[i], F.lit(""))).alias(name) for i, name in enumerate(T.PASSAGE_TEXT_FIELDS)]
-    return messages.select("*", ok.alias("well_formed"), *cols)
+    parts = messages.select("*", F.split(body, "\t", -1).alias("_fields"))
+    ok = F.col("value").isNotNull() & (F.size("_fields") == 8)
+    cols = [F.when(ok, F.nullif(F.col("_fields")[i], F.lit(""))).alias(name)
+            for i, name in enumerate(T.PASSAGE_TEXT_FIELDS)]
+    return parts.select(*messages.columns, ok.alias("well_formed"), *cols)
 
 
 def typed_records(messages: DataFrame) -> DataFrame:
@@ -105,6 +107,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, dedup_hori
     spark = batch.sparkSession
     records = first_per(batch.where(F.col("topic").isin(*FEED_TOPICS)), IDENTITY, [F.col("received_at")])
     records = records.persist()
+    typed = None
     try:
         bounds = records.agg(F.min("received_at").alias("lo")).first()
         if bounds is None or bounds["lo"] is None:
@@ -116,7 +119,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, dedup_hori
             records = records.join(earlier_passages.select(*IDENTITY), IDENTITY, "left_anti")
         if earlier_quarantine is not None:
             records = records.join(earlier_quarantine.select(*IDENTITY), IDENTITY, "left_anti")
-        typed = typed_records(records)
+        # Both sinks read the typed records, so they are computed once per micro-batch.
+        typed = typed_records(records).persist()
         valid = typed.where(F.col("reason").isNull())
         order = [F.col("received_at"), F.col("topic"), F.col("kafka_partition"), F.col("msg_offset")]
         kept = first_per(valid, ["value"], order)
@@ -131,6 +135,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, dedup_hori
          .partitionBy("batch_id").parquet(paths.quarantine))
     finally:
         records.unpersist()
+        if typed is not None:
+            typed.unpersist()
 
 
 def _stored(spark: SparkSession, path: str, batch_id: int, horizon) -> DataFrame | None:
@@ -172,3 +178,56 @@ def passage_stream(spark: SparkSession, paths: IngestPaths, max_files_per_trigge
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(paths.passages).select(*PASSAGE_OUT)
+
+
+# Reference SQL (DuckDB) of a replay of the stored feed, as one batch, over ``flow_messages``.
+def _typed_messages_sql() -> str:
+    from roadwatch.operators.prepare import TYPED_PASSAGES_SQL
+    source = r"""(
+    SELECT rid AS passage_id,
+           CASE WHEN len(f) = 8 THEN nullif(f[1], '') END AS date,
+           CASE WHEN len(f) = 8 THEN nullif(f[2], '') END AS monitor_id,
+           CASE WHEN len(f) = 8 THEN nullif(f[3], '') END AS camera_id,
+           CASE WHEN len(f) = 8 THEN nullif(f[4], '') END AS car,
+           CASE WHEN len(f) = 8 THEN nullif(f[5], '') END AS action_time,
+           CASE WHEN len(f) = 8 THEN nullif(f[6], '') END AS speed,
+           CASE WHEN len(f) = 8 THEN nullif(f[7], '') END AS road_id,
+           CASE WHEN len(f) = 8 THEN nullif(f[8], '') END AS area_id,
+           received_at
+    FROM split_records)"""
+    return TYPED_PASSAGES_SQL.replace("FROM monitor_flow_action", f"FROM {source}")
+
+
+STREAM_RECORDS_CTE = r"""records AS (
+  SELECT * FROM flow_messages WHERE topic IN ('traffic_east', 'traffic_west')
+  QUALIFY row_number() OVER (PARTITION BY topic, kafka_partition, msg_offset ORDER BY received_at) = 1),
+split_records AS (
+  SELECT row_number() OVER () AS rid, *,
+         string_split(regexp_replace(regexp_replace(value, '\r$', ''), '\t$', ''), chr(9)) AS f
+  FROM records)"""
+
+STREAM_TYPED_CTE = f"""{STREAM_RECORDS_CTE},
+typed AS (
+  SELECT s.topic, s.kafka_partition, s.msg_offset, s.value, s.received_at, len(s.f) = 8 AS well_formed, t.*
+         EXCLUDE (passage_id, received_at, raw_date, raw_monitor_id, raw_camera_id, raw_car, raw_action_time,
+                  raw_speed, raw_road_id, raw_area_id)
+  FROM split_records s JOIN ({_typed_messages_sql()}) t ON s.rid = t.passage_id),
+classified AS (
+  SELECT *, CASE WHEN NOT well_formed THEN 'field_count' WHEN date IS NULL THEN 'bad_date'
+                 WHEN monitor_id IS NULL THEN 'bad_monitor' WHEN camera_id IS NULL THEN 'bad_camera'
+                 WHEN car IS NULL THEN 'no_car' WHEN action_time IS NULL THEN 'bad_time' END AS reason
+  FROM typed),
+kept AS (
+  SELECT * FROM classified WHERE reason IS NULL
+  QUALIFY row_number() OVER (PARTITION BY value ORDER BY received_at, topic, kafka_partition, msg_offset) = 1)"""
+
+STREAM_PARSE_PASSAGES_SQL = f"""
+WITH {STREAM_TYPED_CTE}
+SELECT topic, kafka_partition, msg_offset, date, monitor_id, camera_id, car, action_time, speed, road_id, area_id,
+       received_at FROM kept
+"""
+
+STREAM_QUARANTINE_SQL = f"""
+WITH {STREAM_TYPED_CTE}
+SELECT topic, kafka_partition, msg_offset, reason, value, received_at FROM classified WHERE reason IS NOT NULL
+"""

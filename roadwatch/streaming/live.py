@@ -163,3 +163,55 @@ def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -
     if row is None or row["v"] is None:
         return None
     return spark.read.parquet(f"{root}/snapshot={int(row['v']):012d}")
+
+
+# Reference SQL (DuckDB) of the live jobs over a one-batch replay of the stored feed: with one
+# micro-batch nothing is behind the watermark, so each equals the batch aggregate of kept passages.
+def _with_kept(body: str) -> str:
+    from roadwatch.streaming.feed import STREAM_TYPED_CTE
+    return f"WITH {STREAM_TYPED_CTE}\n{body}"
+
+
+_SPEED_WINDOWS_BODY = """
+, w AS (SELECT monitor_id, speed,
+               unnest(generate_series(time_bucket(INTERVAL 10 SECOND, {time}) - INTERVAL 50 SECOND,
+                                      time_bucket(INTERVAL 10 SECOND, {time}), INTERVAL 10 SECOND)) AS window_start
+        FROM kept WHERE speed >= 0)
+SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, monitor_id, count(*) AS car_count,
+       sum(speed)::BIGINT AS speed_sum, (sum(speed) // count(*))::BIGINT AS avg_speed
+FROM w GROUP BY ALL
+"""
+
+LIVE_MONITOR_SPEED_SQL = _with_kept(_SPEED_WINDOWS_BODY.replace("{time}", "action_time"))
+
+LIVE_MONITOR_SPEED_ARRIVAL_TIME_SQL = _with_kept(_SPEED_WINDOWS_BODY.replace("{time}", "received_at"))
+
+LIVE_AREA_FLOW_5MIN_SQL = _with_kept("""
+SELECT time_bucket(INTERVAL 5 MINUTE, action_time) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, action_time) + INTERVAL 5 MINUTE AS window_end,
+       area_id, count(*) AS passages, count(DISTINCT car) AS cars
+FROM kept GROUP BY ALL
+""")
+
+LIVE_BUSIEST_MONITORS_SQL = _with_kept("""
+, c AS (SELECT time_bucket(INTERVAL 10 MINUTE, received_at) AS window_start, monitor_id, count(*) AS passages
+        FROM kept GROUP BY ALL)
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, rank, monitor_id, passages FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_start ORDER BY passages DESC, monitor_id) AS INTEGER) AS rank
+  FROM c) r
+WHERE rank <= 3
+""")
+
+LIVE_WATCHLIST_HITS_SQL = _with_kept("""
+SELECT topic, kafka_partition, msg_offset, car, monitor_id, camera_id, action_time, received_at FROM kept k
+WHERE EXISTS (SELECT 1 FROM control_cars w WHERE w.plate_line = k.car AND w.listed_at <= k.received_at
+              AND (w.delisted_at IS NULL OR k.received_at < w.delisted_at))
+""")
+
+STREAM_BUCKET_INDEX_SQL = _with_kept("""
+, b AS (SELECT DISTINCT monitor_id, time_bucket(INTERVAL 5 MINUTE, action_time) AS range_start, car, action_time FROM kept)
+SELECT monitor_id, range_start,
+       strftime(range_start, '%Y-%m-%d %H:%M') || '~' || strftime(range_start + INTERVAL 5 MINUTE, '%Y-%m-%d %H:%M') AS range_time,
+       list({'car': car, 'action_time': action_time} ORDER BY action_time, car) AS cars
+FROM b GROUP BY monitor_id, range_start
+""")

@@ -14,8 +14,11 @@ from roadwatch.operators import sampling as SA
 from roadwatch.operators import speed as S
 from roadwatch.operators import traffic as TR
 from roadwatch.operators import trajectories as TJ
+from roadwatch.plans import live_runs as LR
 from roadwatch.plans import reports as R
 from roadwatch.plans import tasks as TK
+from roadwatch.streaming import feed as FD
+from roadwatch.streaming import live as LV
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -61,6 +64,14 @@ CASES = {
     "cars_in_both_monitor_groups": (R.cars_in_both_monitor_groups, CO.CARS_IN_BOTH_MONITOR_GROUPS_SQL),
     "monitor_bucket_index": (R.monitor_bucket_index, B.MONITOR_BUCKET_INDEX_SQL),
     "parse_task_params": (R.parse_task_params, TK.PARSE_TASK_PARAMS_SQL),
+    "stream_parse_passages": (LR.stream_parse_passages, FD.STREAM_PARSE_PASSAGES_SQL),
+    "stream_quarantine": (LR.stream_quarantine, FD.STREAM_QUARANTINE_SQL),
+    "live_monitor_speed": (LR.live_monitor_speed, LV.LIVE_MONITOR_SPEED_SQL),
+    "live_monitor_speed_arrival_time": (LR.live_monitor_speed_arrival_time, LV.LIVE_MONITOR_SPEED_ARRIVAL_TIME_SQL),
+    "live_area_flow_5min": (LR.live_area_flow_5min, LV.LIVE_AREA_FLOW_5MIN_SQL),
+    "live_busiest_monitors": (LR.live_busiest_monitors, LV.LIVE_BUSIEST_MONITORS_SQL),
+    "live_watchlist_hits": (LR.live_watchlist_hits, LV.LIVE_WATCHLIST_HITS_SQL),
+    "stream_bucket_index": (LR.stream_bucket_index, LV.STREAM_BUCKET_INDEX_SQL),
 }
 
 FOLDERS = ["sf0.001", "odd"]
@@ -80,4 +91,5 @@ def test_ranges_push_down(spark):
     """A date range reaches the raw rows before the de-duplicating shuffle."""
     path = os.path.join(data_root(), "sf0.001")
     plan = R.speed_bands(spark, path, "2026-06-10", "2026-06-12")._jdf.queryExecution().executedPlan().toString()
-    assert plan.index("Filter") > plan.index("Exchange hashpartitioning(passage_id")
+    below_shuffle = plan[plan.index("Exchange hashpartitioning(passage_id"):]
+    assert "Filter" in below_shuffle
