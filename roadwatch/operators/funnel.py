@@ -1,8 +1,8 @@
 """Route funnel: how often vehicles pass each prefix of a route consecutively, and conversion rates.
 
 Each car's passages are ordered in time with all monitors kept (filtering to the route's
-monitors first would make passages adjacent that were not).  ``lead`` looks ahead m-1 passages,
-and one conditional count per prefix adds up the occurrences, overlaps included.
+monitors first would make passages adjacent that were not).  Each passage looks back m-1
+passages, and one conditional count per prefix adds up the occurrences, overlaps included.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.prepare import VALID_CTE
+from roadwatch.operators.sequences import with_previous
 
 
 def parse_route(route) -> list[str]:
@@ -23,21 +24,25 @@ def parse_route(route) -> list[str]:
 
 
 def route_prefix_counts(passages: DataFrame, route) -> DataFrame:
-    """Per step i of the route: occurrences of its first i monitors as consecutive passages."""
+    """Per step i of the route: occurrences of its first i monitors as consecutive passages.
+
+    An occurrence of r1..ri is counted at its last passage: a passage at ri whose i-1 previous
+    passages are at r(i-1)..r1.  Looking back uses ``with_previous``, so a busy car is spread
+    over its days.
+    """
     route = parse_route(route)
     m = len(route)
-    w = Window.partitionBy("car").orderBy("action_time", "passage_id")
-    ahead = passages.select(F.col("monitor_id").alias("m0"),
-                            *[F.lead("monitor_id", i).over(w).alias(f"m{i}") for i in range(1, m)])
-    conds, counts = None, []
-    for i, monitor in enumerate(route):
-        hit = F.col(f"m{i}") == F.lit(monitor)
-        conds = hit if conds is None else conds & hit
-        counts.append(F.count_if(F.coalesce(conds, F.lit(False))).alias(f"c{i + 1}"))
-    totals = ahead.agg(*counts)
-    rows = F.array(*[F.struct(F.lit(i + 1).alias("step"), F.lit(",".join(route[:i + 1])).alias("prefix"),
-                              F.col(f"c{i + 1}").alias("matches")) for i in range(m)])
-    return totals.select(F.explode(rows).alias("r")).select("r.step", "r.prefix", "r.matches")
+    rows = with_previous(passages, ["car"], ["monitor_id"], m - 1) if m > 1 else passages
+    counts = []
+    for i in range(1, m + 1):
+        cond = F.col("monitor_id") == F.lit(route[i - 1])
+        for back in range(1, i):
+            cond = cond & (F.col(f"prev{back}_monitor_id") == F.lit(route[i - 1 - back]))
+        counts.append(F.count_if(F.coalesce(cond, F.lit(False))).alias(f"c{i}"))
+    totals = rows.agg(*counts)
+    steps = F.array(*[F.struct(F.lit(i + 1).alias("step"), F.lit(",".join(route[:i + 1])).alias("prefix"),
+                               F.col(f"c{i + 1}").alias("matches")) for i in range(m)])
+    return totals.select(F.explode(steps).alias("r")).select("r.step", "r.prefix", "r.matches")
 
 
 def half_up_ratio(num: str, den: str) -> F.Column:

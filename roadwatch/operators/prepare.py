@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.functions import cleaning as C
+from roadwatch.operators.sequences import with_previous
 from roadwatch.sources.tables import PASSAGE_TEXT_FIELDS
 
 NORMALIZED_COLUMNS = ["passage_id", "date", "monitor_id", "camera_id", "car", "action_time",
@@ -127,15 +128,12 @@ def quarantine_counts(quarantined: DataFrame) -> DataFrame:
 def dedup_double_captures(passages: DataFrame) -> DataFrame:
     """Drop captures of the same car at the same monitor at most one second after the previous.
 
-    A window over (car, monitor_id) ordered by time compares each passage with the one just
-    before it, so a burst one second apart collapses to its first passage.
+    Each passage is compared with the one just before it in its (car, monitor_id) order, so a
+    burst one second apart collapses to its first passage.
     """
-    w = Window.partitionBy("car", "monitor_id").orderBy("action_time", "passage_id")
-    prev = F.lag("action_time").over(w)
-    flagged = passages.withColumn(
-        "redundant",
-        F.coalesce(F.timestamp_diff("SECOND", prev, F.col("action_time")) <= 1, F.lit(False)))
-    return (flagged.where(~F.col("redundant"))
+    prev = with_previous(passages, ["car", "monitor_id"], ["action_time"], 1)
+    gap = F.timestamp_diff("SECOND", F.col("prev1_action_time"), F.col("action_time"))
+    return (prev.where(gap.isNull() | (gap > 1))
             .select("passage_id", "car", "monitor_id", "camera_id", "action_time"))
 
 

@@ -2,7 +2,8 @@
 
 A car's passages are ordered by ``action_time`` then ``passage_id``.  Tracks are assembled in
 two levels, per (car, day) and then per car from the day segments, so no single aggregation
-buffer holds a car's whole history.
+buffer holds a car's whole history.  Looking back along a car's order uses
+``sequences.with_previous``, which windows per (car, day) and carries the boundary rows over.
 """
 
 from __future__ import annotations
@@ -11,14 +12,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.prepare import VALID_CTE
+from roadwatch.operators.sequences import running_count, with_previous
 
 ORDER = ["action_time", "passage_id"]
 
 
-def car_order() -> Window:
-    return Window.partitionBy("car").orderBy(*ORDER)
-
-
 def _ordered_ids(col: str):
     entries = F.array_sort(F.collect_list(F.struct(*[F.col(c) for c in ORDER], F.col(col).alias("v"))))
     return F.transform(entries, lambda e: e["v"])
@@ -57,13 +55,12 @@ def cohort_trajectories(passages: DataFrame, monitor_id: str = "0001", sep: str
 
 def passage_gaps(passages: DataFrame) -> DataFrame:
     """Each passage with the car's previous monitor, the seconds since it and whether time moved on."""
-    w = car_order()
-    prev_time = F.lag("action_time").over(w)
-    return passages.select(
+    prev = with_previous(passages, ["car"], ["monitor_id", "action_time"], 1)
+    return prev.select(
         "passage_id", "car", "monitor_id", "action_time",
-        F.lag("monitor_id").over(w).alias("prev_monitor_id"),
-        F.timestamp_diff("SECOND", prev_time, F.col("action_time")).alias("gap_seconds"),
-        (F.col("action_time") > prev_time).alias("is_after_prev"))
+        F.col("prev1_monitor_id").alias("prev_monitor_id"),
+        F.timestamp_diff("SECOND", F.col("prev1_action_time"), F.col("action_time")).alias("gap_seconds"),
+        (F.col("action_time") > F.col("prev1_action_time")).alias("is_after_prev"))
 
 
 def monitor_transition_counts(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
@@ -76,28 +73,26 @@ def monitor_transition_counts(passages: DataFrame, max_gap: int = 1800) -> DataF
 
 def frequent_monitor_triples(passages: DataFrame, k: int = 20, max_gap: int = 1800) -> DataFrame:
     """The k most travelled three-monitor sequences within ``max_gap`` per step, with rank."""
-    w = car_order()
-    t0, t1 = F.lag("action_time", 2).over(w), F.lag("action_time", 1).over(w)
-    seq = passages.select(
-        "car", F.lag("monitor_id", 2).over(w).alias("a"), F.lag("monitor_id", 1).over(w).alias("b"),
-        F.col("monitor_id").alias("c"),
-        F.timestamp_diff("SECOND", t0, t1).alias("g1"),
-        F.timestamp_diff("SECOND", t1, F.col("action_time")).alias("g2"))
+    prev = with_previous(passages, ["car"], ["monitor_id", "action_time"], 2)
+    seq = prev.select(
+        "car", F.col("prev2_monitor_id").alias("a"), F.col("prev1_monitor_id").alias("b"), F.col("monitor_id").alias("c"),
+        F.timestamp_diff("SECOND", F.col("prev2_action_time"), F.col("prev1_action_time")).alias("g1"),
+        F.timestamp_diff("SECOND", F.col("prev1_action_time"), F.col("action_time")).alias("g2"))
     routes = (seq.where((F.col("g1") <= max_gap) & (F.col("g2") <= max_gap))
               .groupBy(F.concat_ws(",", "a", "b", "c").alias("route"))
               .agg(F.count(F.lit(1)).alias("occurrences"), F.countDistinct("car").alias("cars")))
     order = [F.desc("occurrences"), F.asc("route")]
     top = routes.orderBy(*order).limit(int(k))
+    # At most k rows reach this window.
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "route", "occurrences", "cars")
 
 
 def trip_passages(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
     """Passages with ``trip_no``: a new trip starts at a car's first passage and after long pauses."""
-    w = car_order()
-    gap = F.timestamp_diff("SECOND", F.lag("action_time").over(w), F.col("action_time"))
-    starts = passages.withColumn("new_trip", F.when(gap.isNull() | (gap > max_gap), 1).otherwise(0))
-    return starts.withColumn("trip_no", F.sum("new_trip").over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int"))
+    prev = with_previous(passages, ["car"], ["action_time"], 1)
+    gap = F.timestamp_diff("SECOND", F.col("prev1_action_time"), F.col("action_time"))
+    starts = prev.withColumn("new_trip", F.when(gap.isNull() | (gap > max_gap), 1).otherwise(0)).drop("prev1_action_time")
+    return running_count(starts, ["car"], "new_trip", "trip_no")
 
 
 def car_trip_segments(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
@@ -124,21 +119,20 @@ def area_od_matrix(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
 
 def plate_clone_suspects(passages: DataFrame, min_gap: int = 60) -> DataFrame:
     """Consecutive passages of a plate in two different areas less than ``min_gap`` seconds apart."""
-    w = car_order()
-    pairs = passages.select(
-        "car", F.lag("passage_id").over(w).alias("passage_id_1"), F.col("passage_id").alias("passage_id_2"),
-        F.lag("area_id").over(w).alias("area_1"), F.col("area_id").alias("area_2"),
-        F.timestamp_diff("SECOND", F.lag("action_time").over(w), F.col("action_time")).alias("gap_seconds"))
+    prev = with_previous(passages, ["car"], ["passage_id", "area_id", "action_time"], 1)
+    pairs = prev.select(
+        "car", F.col("prev1_passage_id").alias("passage_id_1"), F.col("passage_id").alias("passage_id_2"),
+        F.col("prev1_area_id").alias("area_1"), F.col("area_id").alias("area_2"),
+        F.timestamp_diff("SECOND", F.col("prev1_action_time"), F.col("action_time")).alias("gap_seconds"))
     return pairs.where(F.col("area_1").isNotNull() & F.col("area_2").isNotNull()
                        & (F.col("area_1") != F.col("area_2")) & (F.col("gap_seconds") < min_gap))
 
 
 def camera_silence_periods(passages: DataFrame, min_silence: int = 21600) -> DataFrame:
     """Gaps longer than ``min_silence`` seconds between consecutive passages of one camera."""
-    w = Window.partitionBy("monitor_id", "camera_id").orderBy(*ORDER)
-    prev = F.lag("action_time").over(w)
-    gaps = passages.select("monitor_id", "camera_id", prev.alias("silent_from"),
-                           F.col("action_time").alias("silent_to"))
+    prev = with_previous(passages, ["monitor_id", "camera_id"], ["action_time"], 1)
+    gaps = prev.select("monitor_id", "camera_id", F.col("prev1_action_time").alias("silent_from"),
+                       F.col("action_time").alias("silent_to"))
     return (gaps.withColumn("seconds", F.timestamp_diff("SECOND", F.col("silent_from"), F.col("silent_to")))
             .where(F.col("seconds") > min_silence))
 
