@@ -80,3 +80,8 @@ def watchlist(spark: SparkSession, folder: str) -> DataFrame:
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, MESSAGES)
+
+
+def scan_catalog_table(spark: SparkSession, database: str | None, name: str) -> DataFrame:
+    """A table registered in the session catalog (a database table, or a temporary view)."""
+    return spark.table(f"{database}.{name}" if database else name)

@@ -161,3 +161,14 @@ def test_normalize_odd_rows(spark):
     assert norm[2].speed is None and norm[2].road_id == "2"
     reasons = {r.passage_id: r.reason for r in P.quarantine_invalid_passages(FX.raw_frame(spark, rows)).collect()}
     assert reasons == {1: "no_car", 2: "bad_time"}
+
+
+def test_filters(spark):
+    from roadwatch.operators import filters as FL
+    valid = _valid(spark)
+    plates = spark.createDataFrame([("A",), ("A",), ("D",)], "car string")
+    assert FL.filter_cars(valid, plates).count() == 6
+    assert FL.filter_area(valid, "02").count() == 2
+    assert FL.filter_monitors(valid, ["0001", "0005"], "2024-01-01", "2024-01-01").count() == 4
+    assert FL.filter_date_range(valid, "2024-01-02").count() == 0
+    assert FL.filter_date_range(valid, columns=["car"]).columns == ["car"]
