@@ -1,6 +1,6 @@
 """Task-driven jobs: read a task's parameters, run its analysis, store the rows under its id.
 
-Every job collects only its task's one parameter row to the driver; the date range then
+Every job collects only its task's one parameter row to the Spark driver; the date range then
 becomes a literal filter that reaches the scan.  Results go to per-task result tables (see
 ``roadwatch.sources.results``), where a rerun replaces the task's earlier rows.
 """

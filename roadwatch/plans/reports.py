@@ -249,7 +249,7 @@ def cars_in_both_monitor_groups(spark: SparkSession, folder: str, start_date=Non
 
 
 def busiest_car(passages: DataFrame) -> str | None:
-    """The plate with most passages (ties by plate); one value brought to the driver."""
+    """The plate with most passages (ties by plate); one value brought to the Spark driver."""
     top = TR.most_frequent_cars(passages, 1).first()
     return top["car"] if top else None
 

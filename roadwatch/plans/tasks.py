@@ -58,7 +58,7 @@ def parse_task_params(tasks: DataFrame) -> DataFrame:
 
 
 def task_params(spark: SparkSession, folder: str, task_id: int) -> Row:
-    """The parsed parameters of one task, brought to the driver; fails on an unknown task id."""
+    """The parsed parameters of one task, brought to the Spark driver; fails on an unknown task id."""
     rows = parse_task_params(T.tasks(spark, folder).where(F.col("task_id") == int(task_id))).collect()
     if not rows:
         raise KeyError(f"unknown task id {task_id}")
