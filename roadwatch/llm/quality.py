@@ -85,7 +85,9 @@ def measures(text: Column) -> dict[str, Column]:
 def cascade_order(docs: DataFrame, rules: Mapping[str, Rule] = RULES, text: str = "text",
                   sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names, the one with the most rejections per second on ``sample_rows`` rows first."""
-    sample = docs.select(F.col(text).alias("text")).limit(sample_rows).persist()
+    # Collecting reads only as many partitions as hold the sample.
+    rows = docs.select(F.col(text).alias("text")).limit(sample_rows).collect()
+    sample = docs.sparkSession.createDataFrame(rows, "text string").persist()
     found = measures(F.col("text"))
     total = max(sample.count(), 1)
     gain = {}
