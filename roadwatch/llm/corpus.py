@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +35,23 @@ def texts(column: pa.Array, rows: int = 256) -> Iterator[str]:
             yield value or ""
 
 
+def batches(items: Iterable[str], chars: int = 1 << 20) -> Iterator[list[str]]:
+    """Lists of consecutive texts with about ``chars`` characters each."""
+    part, size = [], 0
+    for text in items:
+        part.append(text)
+        size += len(text)
+        if size >= chars:
+            yield part
+            part, size = [], 0
+    if part:
+        yield part
+
+
+def text_batches(column: pa.Array, chars: int = 1 << 20) -> Iterator[list[str]]:
+    return batches(texts(column), chars)
+
+
 def joined_spans(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined in the order given."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
