@@ -67,10 +67,10 @@ def _worded_lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
 
 
-def measures(text: Column) -> dict[str, Column]:
-    """What the rules look at, each computed from the text alone."""
+def measures(text: Column, words: Column | None = None) -> dict[str, Column]:
+    """What the rules look at, each computed from the text; ``words`` are its words, if at hand."""
     text = F.coalesce(text, F.lit(""))
-    words = words_of(text)
+    words = words_of(text) if words is None else words
     return {
         "n_words": F.size(words).cast("long"),
         "word_chars": F.aggregate(words, F.lit(0), lambda total, w: total + F.length(w)).cast("long"),
@@ -110,7 +110,7 @@ def rejected_by(order: list[str], rules: Mapping[str, Rule], found: Measures) ->
 def filter_quality(docs: DataFrame, rules: Mapping[str, Rule] = RULES, text: str = "text") -> DataFrame:
     """The documents that no rule rejects, with their columns unchanged."""
     order = cascade_order(docs, rules, text)
-    return docs.where(rejected_by(order, rules, measures(F.col(text))).isNull())
+    return docs.where(let(words_of(F.col(text)), lambda words: rejected_by(order, rules, measures(F.col(text), words)).isNull()))
 
 
 def quality_report(docs: DataFrame, text: str = "text") -> DataFrame:
