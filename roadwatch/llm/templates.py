@@ -177,19 +177,27 @@ def parse(template: str, filters: Mapping[str, Callable[[Any], Any]]) -> tuple:
         nodes: list[Any] = []
         while pieces:
             kind, source = pieces.pop()
-            if kind != "block":
-                value = Constant(source) if kind == "text" else expression(source)
-                if isinstance(value, Constant) and nodes and isinstance(nodes[-1], Output) and isinstance(nodes[-1].value, Constant):
-                    value = Constant(_text(nodes.pop().value.value) + _text(value.value))
-                nodes.append(Output(value))
-                continue
             word, _, rest = source.partition(" ")
-            if word in ends:
-                return tuple(nodes), source
-            nodes.extend(block(word, rest))
+            if kind == "block" and word in ends:
+                return joined(nodes), source
+            nodes.extend(block(word, rest) if kind == "block" else [Output(Constant(source) if kind == "text" else expression(source))])
         if ends:
             raise TemplateError(f"missing {ends[-1]}")
-        return tuple(nodes), ""
+        return joined(nodes), ""
+
+    def joined(nodes: list[Any]) -> tuple:
+        """The nodes with constant text in one piece, and without empty text."""
+        found: list[Any] = []
+        for node in nodes:
+            if isinstance(node, Output) and isinstance(node.value, Constant):
+                text = _text(node.value.value)
+                if found and isinstance(found[-1], Output) and isinstance(found[-1].value, Constant):
+                    text = found.pop().value.value + text
+                node = Output(Constant(text))
+                if not text:
+                    continue
+            found.append(node)
+        return tuple(found)
 
     def block(word: str, rest: str) -> tuple:
         if word == "generation":
