@@ -60,6 +60,12 @@ def merge_bucket_index(existing: DataFrame, delta: DataFrame, minutes: int = 5)
                          "cars")
 
 
+def merge_index_parts(parts: DataFrame, minutes: int = 5) -> DataFrame:
+    """One entry from all parts of each (monitor_id, range_start)."""
+    merged = parts.groupBy(*INDEX_KEYS).agg(_sorted_pairs(F.flatten(F.collect_list("cars"))).alias("cars"))
+    return merged.select("monitor_id", "range_start", K.range_label(F.col("range_start"), minutes).alias("range_time"), "cars")
+
+
 MONITOR_BUCKET_INDEX_SQL = f"""
 WITH {VALID_CTE},
 b AS (SELECT DISTINCT monitor_id, time_bucket(INTERVAL 5 MINUTE, action_time) AS range_start, car, action_time FROM valid)

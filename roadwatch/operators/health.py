@@ -77,7 +77,7 @@ def monitor_health(passages: DataFrame, registry: DataFrame) -> DataFrame:
 
 def missing_cameras(passages: DataFrame, registry: DataFrame) -> DataFrame:
     """Registered pairs with no passage at that same monitor and camera."""
-    seen = passages.select("monitor_id", "camera_id")
+    seen = passages.select("monitor_id", "camera_id").distinct()
     return distinct_registry(registry).join(seen, ["monitor_id", "camera_id"], "left_anti")
 
 

@@ -74,12 +74,9 @@ def stratified_car_sample(passages: DataFrame, n: int = 50, seed: int = 0,
 
 
 def sampled_car_details(passages: DataFrame, sample: DataFrame) -> DataFrame:
-    """Every passage of each sampled car, once, whatever hour it was drawn in.
-
-    The sample holds at most n rows, so broadcasting its plates is bounded by n.
-    """
+    """Every passage of each sampled car, once, whatever hour it was drawn in."""
     cars = sample.select("car").distinct()
-    return passages.join(F.broadcast(cars), "car", "left_semi").select(*DETAIL_COLUMNS)
+    return passages.join(cars, "car", "left_semi").select(*DETAIL_COLUMNS)
 
 
 HOURLY_DISTINCT_CARS_SQL = f"""

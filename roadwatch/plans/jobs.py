@@ -103,7 +103,7 @@ def random_extract_job(spark: SparkSession, folder: str, task_id: int, root: str
     sample = RS.read_task_results(spark, "random_extract_car", root).where(F.col("task_id") == task_id)
     details = SA.sampled_car_details(passages, sample)
     RS.write_task_results(details, task_id, "random_extract_car_detail_info", root)
-    tracks = TJ.car_trajectories(passages.join(F.broadcast(sample.select("car").distinct()), "car", "left_semi"))
+    tracks = TJ.car_trajectories(passages.join(sample.select("car").distinct(), "car", "left_semi"))
     RS.write_task_results(tracks.select("date", "car", "track"), task_id, "car_track", root)
     return sample.select("task_id", "car", "date", "date_hour")
 

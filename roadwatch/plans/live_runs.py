@@ -41,16 +41,22 @@ def _windows(spark, folder, job, agg_of, keys):
     return LV.latest_windows(spark, f"{run}/windows", keys)
 
 
+def _counts(spark, folder, job, count, keys, sums):
+    run = run_folder(spark, job)
+    paths = _ingest(spark, folder, run)
+    LV.start_partial_counts(FD.passage_stream(spark, paths), count, f"{run}/counts", f"{run}/checkpoints/counts",
+                            available_now=True).awaitTermination()
+    return LV.total_counts(spark, f"{run}/counts", keys, sums)
+
+
 def live_monitor_speed(spark: SparkSession, folder: str) -> DataFrame:
-    return _windows(spark, folder, "live_monitor_speed",
-                    lambda s: LV.monitor_speed_windows(s, "action_time", watermark="2 minutes"),
-                    ["window_start", "monitor_id"])
+    return _windows(spark, folder, "live_monitor_speed", LV.monitor_speed_windows, ["window_start", "monitor_id"])
 
 
 def live_monitor_speed_arrival_time(spark: SparkSession, folder: str) -> DataFrame:
-    return _windows(spark, folder, "live_monitor_speed_arrival_time",
-                    lambda s: LV.monitor_speed_windows(s, "received_at", watermark="1 minute"),
-                    ["window_start", "monitor_id"])
+    sums = _counts(spark, folder, "live_monitor_speed_arrival_time", lambda s: LV.speed_sums(s, "received_at"),
+                   ["window_start", "window_end", "monitor_id"], ["car_count", "speed_sum"])
+    return LV.with_mean_speed(sums)
 
 
 def live_area_flow_5min(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,10 +64,8 @@ def live_area_flow_5min(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_busiest_monitors(spark: SparkSession, folder: str) -> DataFrame:
-    counts = _windows(spark, folder, "live_busiest_monitors",
-                      LV.monitor_arrival_counts,
-                      ["window_start", "monitor_id"])
-    return LV.busiest_per_window(counts)
+    return LV.busiest_per_window(_counts(spark, folder, "live_busiest_monitors", LV.monitor_arrival_counts,
+                                         ["window_start", "window_end", "monitor_id"], ["passages"]))
 
 
 def live_watchlist_hits(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,4 +81,4 @@ def stream_bucket_index(spark: SparkSession, folder: str) -> DataFrame:
     paths = _ingest(spark, folder, run)
     LV.start_bucket_index(FD.passage_stream(spark, paths), f"{run}/index", f"{run}/checkpoints/index",
                           available_now=True).awaitTermination()
-    return LV.latest_snapshot(spark, f"{run}/index")
+    return LV.read_bucket_index(spark, f"{run}/index")

@@ -22,7 +22,7 @@ from roadwatch.sources import tables as T
 def build_clean_passages(spark: SparkSession, folder: str, target: str, start_date=None, end_date=None) -> str:
     """Write the valid passages of ``folder`` (optionally one date range) to ``target`` by date."""
     valid = P.valid_passages(T.raw_passages(spark, folder), start_date, end_date)
-    (valid.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (valid.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(target))
     return target
 

@@ -45,11 +45,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Streaming checkpoints, lineage cuts and job snapshots live under it, so it must be storage
     that every executor and a restarted driver can reach.  Where the session names none, a
-    folder in the session's warehouse is used, which a cluster places on shared storage.
+    folder in the session's warehouse is used; on a cluster that must not be a local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        if not spark.sparkContext.master.startswith("local[") and warehouse.startswith(("/", "file:")):
+            raise ValueError("set spark.checkpoint.dir to storage that the whole cluster shares")
         root = f"{warehouse}/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
@@ -59,9 +61,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the checkpoint root for one run of ``job``."""
     return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-
-
-def session_conf_default(spark: SparkSession, key: str, value: str) -> None:
-    """Set a session setting only where the session leaves it unset."""
-    if spark.conf.get(key, None) in (None, ""):
-        spark.conf.set(key, value)

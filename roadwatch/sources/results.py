@@ -1,9 +1,7 @@
 """Per-task result tables: rows are stored under their task id, and a rerun replaces them.
 
-Each result table is a Parquet dataset partitioned by ``task_id``.  Writing uses dynamic
-partition overwrite, so a rerun of one task rewrites only that task's partition and leaves the
-other tasks' rows untouched.  A JDBC target is supported for relational stores, written in
-batches with a delete of the task's earlier rows left to the store's own tooling.
+Each task has a folder of its own in a result table, which its run writes as a whole.  A rerun
+leaves other tasks' rows alone, and one without rows leaves none behind.
 """
 
 from __future__ import annotations
@@ -21,11 +19,9 @@ def results_root(spark: SparkSession) -> str:
 
 
 def write_task_results(df: DataFrame, task_id: int, table: str, root: str) -> str:
-    """Prefix every row with ``task_id`` and replace that task's partition of ``table``."""
+    """Replace the rows of ``task_id`` in ``table`` by those of ``df``, which may have none."""
     path = f"{root}/{table}"
-    (df.select(F.lit(int(task_id)).cast("bigint").alias("task_id"), *df.columns)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("task_id").parquet(path))
+    df.write.mode("overwrite").parquet(f"{path}/task_id={int(task_id)}")
     return path
 
 
@@ -33,11 +29,3 @@ def read_task_results(spark: SparkSession, table: str, root: str) -> DataFrame:
     """A stored result table with ``task_id`` first."""
     df = spark.read.parquet(f"{root}/{table}")
     return df.select(F.col("task_id").cast("bigint").alias("task_id"), *[c for c in df.columns if c != "task_id"])
-
-
-def write_task_results_jdbc(df: DataFrame, task_id: int, url: str, table: str, properties: dict | None = None,
-                            batch_size: int = 500) -> None:
-    """Append task rows to a relational table in batches of ``batch_size`` rows."""
-    (df.select(F.lit(int(task_id)).cast("bigint").alias("task_id"), *df.columns)
-     .write.format("jdbc").option("url", url).option("dbtable", table)
-     .option("batchsize", batch_size).options(**(properties or {})).mode("append").save())

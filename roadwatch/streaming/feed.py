@@ -6,19 +6,21 @@ query in 5-second micro-batches whose ``foreachBatch`` sink:
 
 * keeps only the feed's topics and drops repeated records (same topic, partition and offset),
 * splits and types the value, holding malformed or invalid records apart with a reason,
-* drops values resent under a new offset, keeping the earliest copy,
+* drops values resent under a new offset, however much later, keeping the earliest copy,
 * appends kept passages to a table partitioned by date, and quarantined records to their own.
 
 Every write of micro-batch N replaces exactly the ``batch_id=N`` partitions it owns, so a batch
 replayed after a failure rewrites the same rows: the sinks are idempotent and, with the query's
-checkpoint, a restart neither loses nor doubles rows.  Repeats are looked up only among stored
-rows received within ``dedup_horizon`` before the batch, which bounds that lookup.
+checkpoint, a restart neither loses nor doubles rows.  Equal values have the same date and copies of
+a record the same arrival day, so repeats are looked up in exactly those partitions.  A copy that
+arrived earlier but is processed later is stored as a correction, which ``stored_passages`` applies.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,16 +32,23 @@ FEED_TOPICS = ["traffic_east", "traffic_west"]
 IDENTITY = ["topic", "kafka_partition", "msg_offset"]
 PASSAGE_OUT = ["topic", "kafka_partition", "msg_offset", "date", "monitor_id", "camera_id", "car", "action_time",
                "speed", "road_id", "area_id", "received_at"]
+ARRIVAL = ["received_at", "topic", "kafka_partition", "msg_offset"]
+PASSAGE_SCHEMA = ("topic string, kafka_partition int, msg_offset bigint, monitor_id string, camera_id string, "
+                  "car string, action_time timestamp_ntz, speed int, road_id string, area_id string, "
+                  "received_at timestamp_ntz, value string, correction boolean, date date, batch_id int")
+QUARANTINE_SCHEMA = ("topic string, kafka_partition int, msg_offset bigint, reason string, value string, "
+                     "received_at timestamp_ntz, received_date date, batch_id int")
 QUARANTINE_OUT = ["topic", "kafka_partition", "msg_offset", "reason", "value", "received_at"]
 
 
 def read_feed_files(spark: SparkSession, folder: str, table: str = T.MESSAGES,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stored message records as a stream: the Parquet files named ``<table>.parquet`` in ``folder``."""
-    reader = spark.readStream.schema(T.MESSAGE_SCHEMA).option("pathGlobFilter", f"{table}.parquet")
+    """Stored message records as a stream, from ``<table>.parquet`` in ``folder``: a file or a directory of part files."""
+    reader = spark.readStream.schema(T.MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Spark follows a plain path only if it is a directory; a pattern may also name a single file.
+    return reader.parquet(T.table_path(folder, f"{table[:-1]}[{table[-1]}]"))
 
 
 def read_feed_kafka(spark: SparkSession, bootstrap_servers: str, topics=FEED_TOPICS,
@@ -62,7 +71,7 @@ def split_value(messages: DataFrame) -> DataFrame:
     split on tabs into exactly eight fields.  The split is computed once as an array column and
     the fields are read from it.
     """
-    body = F.regexp_replace(F.regexp_replace(F.col("value"), "\r$", ""), "\t$", "")
+    body = F.regexp_replace(F.regexp_replace(F.col("value"), r"\r\z", ""), r"\t\z", "")
     parts = messages.select("*", F.split(body, "\t", -1).alias("_fields"))
     ok = F.col("value").isNotNull() & (F.size("_fields") == 8)
     cols = [F.when(ok, F.nullif(F.col("_fields")[i], F.lit(""))).alias(name)
@@ -102,82 +111,81 @@ class IngestPaths:
     checkpoint: str
 
 
-def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths, dedup_horizon: str = "10 minutes") -> None:
+def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     """Process one micro-batch into the passage and quarantine tables, idempotently by batch id."""
     spark = batch.sparkSession
     records = first_per(batch.where(F.col("topic").isin(*FEED_TOPICS)), IDENTITY, [F.col("received_at")])
-    records = records.persist()
-    typed = None
+    # Both sinks and the days to look up come from the typed records, computed once per micro-batch.
+    typed = typed_records(records).withColumn("received_date", F.to_date("received_at")).persist()
     try:
-        bounds = records.agg(F.min("received_at").alias("lo")).first()
-        if bounds is None or bounds["lo"] is None:
-            return
-        horizon = F.lit(bounds["lo"]) - F.expr(f"INTERVAL {dedup_horizon}")
-        earlier_passages = _stored(spark, paths.passages, batch_id, horizon)
-        earlier_quarantine = _stored(spark, paths.quarantine, batch_id, horizon)
-        if earlier_passages is not None:
-            records = records.join(earlier_passages.select(*IDENTITY), IDENTITY, "left_anti")
-        if earlier_quarantine is not None:
-            records = records.join(earlier_quarantine.select(*IDENTITY), IDENTITY, "left_anti")
-        # Both sinks read the typed records, so they are computed once per micro-batch.
-        typed = typed_records(records).persist()
-        valid = typed.where(F.col("reason").isNull())
-        order = [F.col("received_at"), F.col("topic"), F.col("kafka_partition"), F.col("msg_offset")]
-        kept = first_per(valid, ["value"], order)
-        if earlier_passages is not None:
-            kept = kept.join(earlier_passages.select("value"), "value", "left_anti")
-        quarantined = typed.where(F.col("reason").isNotNull())
-        (kept.select(*PASSAGE_OUT, "value", F.lit(int(batch_id)).alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date", "batch_id").parquet(paths.passages))
-        (quarantined.select(*QUARANTINE_OUT, F.lit(int(batch_id)).alias("batch_id"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(paths.quarantine))
+        is_valid = F.col("reason").isNull()
+        days = typed.agg(F.collect_set(F.when(is_valid, F.col("date"))).alias("passages"),
+                         F.collect_set(F.when(~is_valid, F.col("received_date"))).alias("quarantine")).first()
+        arrival = F.struct(*ARRIVAL)
+        kept = first_per(typed.where(is_valid), ["value"], [F.col(c) for c in ARRIVAL])
+        earlier = _stored(spark, paths.passages, PASSAGE_SCHEMA, "date", days["passages"], batch_id)
+        if earlier is not None:
+            first = earlier.groupBy("value").agg(F.min(arrival).alias("first_arrival"))
+            kept = kept.join(first, "value", "left").where(F.col("first_arrival").isNull() | (arrival < F.col("first_arrival")))
+            kept = kept.withColumn("correction", F.col("first_arrival").isNotNull())
+        else:
+            kept = kept.withColumn("correction", F.lit(False))
+        quarantined = typed.where(~is_valid)
+        earlier = _stored(spark, paths.quarantine, QUARANTINE_SCHEMA, "received_date", days["quarantine"], batch_id)
+        if earlier is not None:
+            quarantined = quarantined.join(earlier.select(*IDENTITY), IDENTITY, "left_anti")
+        _write(kept.select(*PASSAGE_OUT, "value", "correction"), batch_id, "date", paths.passages)
+        _write(quarantined.select(*QUARANTINE_OUT, "received_date"), batch_id, "received_date", paths.quarantine)
     finally:
-        records.unpersist()
-        if typed is not None:
-            typed.unpersist()
+        typed.unpersist()
 
 
-def _stored(spark: SparkSession, path: str, batch_id: int, horizon) -> DataFrame | None:
-    """Rows stored by earlier batches and received after ``horizon``; None before the first write."""
+def _write(rows: DataFrame, batch_id: int, day: str, path: str) -> None:
+    (rows.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(day, "batch_id").parquet(path))
+
+
+def _stored(spark: SparkSession, path: str, schema: str, day: str, days: list, batch_id: int) -> DataFrame | None:
+    """Rows that earlier batches stored for the given days, listing only those days; None if there are none."""
+    if not days:
+        return None
     try:
-        stored = spark.read.parquet(path)
-    except Exception as err:  # the table does not exist before the first batch writes it
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+        stored = spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{day}={{{','.join(map(str, sorted(days)))}}}")
+    except AnalysisException as err:
+        if err.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    return stored.where((F.col("batch_id") < int(batch_id)) & (F.col("received_at") >= horizon))
+    return stored.where(F.col("batch_id") < int(batch_id))
 
 
-def start_ingest(messages: DataFrame, paths: IngestPaths, trigger_seconds: int = 5,
-                 available_now: bool = False, dedup_horizon: str = "10 minutes"):
+def start_ingest(messages: DataFrame, paths: IngestPaths, trigger_seconds: int = 5, available_now: bool = False):
     """Start the ingest query; ``available_now`` processes what is there and stops."""
+    # The tables exist from the start, so they can be read and followed before a row is kept.
+    for path, schema, day in ((paths.passages, PASSAGE_SCHEMA, "date"), (paths.quarantine, QUARANTINE_SCHEMA, "received_date")):
+        messages.sparkSession.createDataFrame([], schema).write.mode("append").partitionBy(day, "batch_id").parquet(path)
     writer = (messages.writeStream.option("checkpointLocation", paths.checkpoint)
-              .foreachBatch(lambda df, bid: ingest_batch(df, bid, paths, dedup_horizon)))
+              .foreachBatch(lambda df, bid: ingest_batch(df, bid, paths)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{int(trigger_seconds)} seconds")
     return writer.start()
 
 
 def stored_passages(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    """Kept passages written by the ingest, with their record identity."""
-    return spark.read.parquet(paths.passages).select(*PASSAGE_OUT)
+    """Kept passages written by the ingest, with the record identity of each value's earliest copy."""
+    stored = spark.read.schema(PASSAGE_SCHEMA).parquet(paths.passages)
+    return first_per(stored, ["date", "value"], [F.col(c) for c in ARRIVAL]).select(*PASSAGE_OUT)
 
 
 def stored_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return spark.read.parquet(paths.quarantine).select(*QUARANTINE_OUT)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(paths.quarantine).select(*QUARANTINE_OUT)
 
 
 def passage_stream(spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The kept passages as a stream, for the live jobs that follow the ingest."""
-    schema = ("topic string, kafka_partition int, msg_offset bigint, monitor_id string, camera_id string, "
-              "car string, action_time timestamp_ntz, speed int, road_id string, area_id string, "
-              "received_at timestamp_ntz, value string, date date, batch_id int")
-    reader = spark.readStream.schema(schema)
+    """The kept passages as a stream, each value once, for the live jobs that follow the ingest."""
+    reader = spark.readStream.schema(PASSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(paths.passages).select(*PASSAGE_OUT)
+    return reader.parquet(paths.passages).where("NOT correction").select(*PASSAGE_OUT)
 
 
 # Reference SQL (DuckDB) of a replay of the stored feed, as one batch, over ``flow_messages``.

@@ -1,33 +1,44 @@
-"""Live windowed jobs over the stream of kept passages, and the watch-list alert.
+"""Live jobs over the stream of kept passages: windows, the watch-list alert and the vehicle index.
 
-Windowed aggregates run in update mode: each micro-batch emits the windows it changed, and the
-``foreachBatch`` sink stores them under ``batch_id=N`` (replaced on replay, so a restart does
-not double rows).  The current value of a window is its row from the latest batch that touched
-it (``latest_windows``).  Event-time jobs bound their state with a watermark, so windows are
-dropped from state once the watermark passes their end and late passages behind it are ignored.
+Every ``foreachBatch`` sink stores its rows in a folder of its own for each micro-batch, replaced on
+replay, so a restart doubles nothing.  Windows on event time run as streaming aggregates in update
+mode: the current value of a window is its row from the latest batch that touched it, and a
+watermark bounds their state.  Windows on arrival time, which no passage may miss, need neither
+state nor watermark: each micro-batch stores its own counts and sums, which are added up on reading.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadwatch.operators import buckets as B
+
 
 def _store_batch(df: DataFrame, batch_id: int, path: str) -> None:
-    (df.withColumn("batch_id", F.lit(int(batch_id)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+    """Store a micro-batch's rows; one without rows leaves an empty file that has the columns."""
+    df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
-def start_update_sink(agg: DataFrame, path: str, checkpoint: str, trigger_seconds: int = 5,
-                      available_now: bool = False):
-    """Run a streaming aggregate in update mode into a batch-versioned Parquet log."""
-    writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: _store_batch(df, bid, path)))
+def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], columns: DataFrame, path: str, checkpoint: str,
+           trigger_seconds: int, available_now: bool, mode: str = "append"):
+    """Start a query with the given sink, whose log can be read at once: it begins with an empty batch."""
+    _store_batch(stream.sparkSession.createDataFrame([], columns.schema), -1, path)
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{int(trigger_seconds)} seconds")
     return writer.start()
 
 
+def start_update_sink(agg: DataFrame, path: str, checkpoint: str, trigger_seconds: int = 5,
+                      available_now: bool = False):
+    """Run a streaming aggregate in update mode into a batch-versioned Parquet log."""
+    return _start(agg, lambda df, bid: _store_batch(df, bid, path), agg, path, checkpoint, trigger_seconds,
+                  available_now, "update")
+
+
 def latest_windows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """The latest emitted row of every key in a batch-versioned log."""
     log = spark.read.parquet(path)
@@ -35,6 +46,18 @@ def latest_windows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return log.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn", "batch_id")
 
 
+def start_partial_counts(passages: DataFrame, count: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
+                         trigger_seconds: int = 5, available_now: bool = False):
+    """Store ``count(micro-batch)`` for every micro-batch, to be added up by ``total_counts``."""
+    return _start(passages, lambda df, bid: _store_batch(count(df), bid, path), count(passages), path, checkpoint,
+                  trigger_seconds, available_now)
+
+
+def total_counts(spark: SparkSession, path: str, keys: list[str], sums: list[str]) -> DataFrame:
+    """Counts and sums of all micro-batches, added up for each key."""
+    return spark.read.parquet(path).groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+
+
 def _event_time(df: DataFrame, time_col: str, watermark: str | None) -> DataFrame:
     """Add ``_t``, the zone-less time read as a session-zone timestamp, watermarked if asked.
 
@@ -50,18 +73,24 @@ def _bounds(w: str = "w"):
             F.col(f"{w}.end").cast("timestamp_ntz").alias("window_end")]
 
 
-def monitor_speed_windows(passages: DataFrame, time_col: str = "action_time", size: str = "1 minute",
-                          slide: str = "10 seconds", watermark: str | None = "2 minutes") -> DataFrame:
-    """Per (sliding window, monitor): passages with a known speed, their speed sum and integer mean.
-
-    ``time_col`` is ``action_time`` (event time, late rows bounded by ``watermark``) or
-    ``received_at`` (arrival time, nothing is late).
-    """
+def speed_sums(passages: DataFrame, time_col: str, size: str = "1 minute", slide: str = "10 seconds",
+               watermark: str | None = None) -> DataFrame:
+    """Per (sliding window, monitor): passages with a known speed and their speed sum."""
     rows = _event_time(passages.where(F.col("speed") >= 0), time_col, watermark)
     agg = rows.groupBy(F.window("_t", size, slide).alias("w"), "monitor_id").agg(
         F.count(F.lit(1)).alias("car_count"), F.sum("speed").cast("bigint").alias("speed_sum"))
-    return agg.select(*_bounds(), "monitor_id",
-                      "car_count", "speed_sum", F.expr("speed_sum DIV car_count").alias("avg_speed"))
+    return agg.select(*_bounds(), "monitor_id", "car_count", "speed_sum")
+
+
+def with_mean_speed(sums: DataFrame) -> DataFrame:
+    """Add the integer mean speed of each window."""
+    return sums.withColumn("avg_speed", F.expr("speed_sum DIV car_count"))
+
+
+def monitor_speed_windows(passages: DataFrame, size: str = "1 minute", slide: str = "10 seconds",
+                          watermark: str | None = "2 minutes") -> DataFrame:
+    """Speeds in windows of event time; passages later than ``watermark`` may be left out."""
+    return with_mean_speed(speed_sums(passages, "action_time", size, slide, watermark))
 
 
 def area_flow_windows(passages: DataFrame, size: str = "5 minutes", watermark: str = "2 minutes") -> DataFrame:
@@ -76,16 +105,11 @@ def area_flow_windows(passages: DataFrame, size: str = "5 minutes", watermark: s
                       "passages", F.size("plates").cast("bigint").alias("cars"))
 
 
-def monitor_arrival_counts(passages: DataFrame, size: str = "10 minutes",
-                           watermark: str | None = "1 minute") -> DataFrame:
-    """Per (tumbling arrival-time window, monitor): passages.
-
-    Arrival times only grow, so the watermark just lets finished windows leave the state.
-    """
-    agg = _event_time(passages, "received_at", watermark).groupBy(
+def monitor_arrival_counts(passages: DataFrame, size: str = "10 minutes") -> DataFrame:
+    """Per (tumbling arrival-time window, monitor): passages."""
+    agg = _event_time(passages, "received_at", None).groupBy(
         F.window("_t", size).alias("w"), "monitor_id").agg(F.count(F.lit(1)).alias("passages"))
-    return agg.select(*_bounds(), "monitor_id",
-                      "passages")
+    return agg.select(*_bounds(), "monitor_id", "passages")
 
 
 def busiest_per_window(counts: DataFrame, k: int = 3) -> DataFrame:
@@ -112,57 +136,43 @@ def start_watchlist_alerts(passages: DataFrame, read_watchlist, path: str, check
     cannot be read fails the batch loudly.  Hits are written under ``batch_id=N``, so a replayed
     batch replaces its own hits.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        current = read_watchlist(batch.sparkSession)
-        _store_batch(watchlist_hits(batch, current), batch_id, path)
+    def hits(batch: DataFrame) -> DataFrame:
+        return watchlist_hits(batch, read_watchlist(batch.sparkSession))
 
-    writer = passages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=f"{int(trigger_seconds)} seconds")
-    return writer.start()
+    return start_partial_counts(passages, hits, path, checkpoint, trigger_seconds, available_now)
 
 
 def start_bucket_index(passages: DataFrame, root: str, checkpoint: str, trigger_seconds: int = 5,
                        available_now: bool = False):
-    """Merge every micro-batch into the five-minute index, as a new snapshot per batch.
+    """Add every micro-batch to the five-minute index, which is kept in parts by day.
 
-    Snapshot N is snapshot N-1 merged with batch N, written to its own folder, so the snapshot
-    being read is never overwritten and a replayed batch rebuilds the same snapshot.
+    A micro-batch writes only the entries it has passages for, into the days they belong to, so no
+    stored day is written again however late a passage arrives.
     """
-    from roadwatch.operators import buckets as B
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        delta = B.monitor_bucket_index(batch)
-        previous = latest_snapshot(spark, root, before=batch_id)
-        merged = delta if previous is None else B.merge_bucket_index(previous, delta)
-        merged.write.mode("overwrite").parquet(f"{root}/snapshot={int(batch_id):012d}")
-        _store_batch(spark.range(1).select(F.lit(True).alias("complete")), batch_id, f"{root}/_log")
+        part = B.monitor_bucket_index(batch).select("monitor_id", "range_start", "cars", F.to_date("range_start").alias("day"))
+        (part.withColumn("batch_id", F.lit(int(batch_id))).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(root))
 
+    passages.sparkSession.createDataFrame([], INDEX_SCHEMA).write.mode("append").partitionBy("day", "batch_id").parquet(root)
     writer = passages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{int(trigger_seconds)} seconds")
     return writer.start()
 
 
-def latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete index snapshot, optionally only among those of batches before ``before``.
+INDEX_SCHEMA = ("monitor_id string, range_start timestamp_ntz, cars array<struct<car:string,action_time:timestamp_ntz>>, "
+                "day date, batch_id int")
 
-    A snapshot counts once its batch id is recorded in the ``_log`` table, which happens after the
-    snapshot is fully written.
-    """
-    try:
-        log = spark.read.parquet(f"{root}/_log")
-    except Exception as err:  # no snapshot has been completed yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    if before is not None:
-        log = log.where(F.col("batch_id") < int(before))
-    row = log.agg(F.max("batch_id").alias("v")).first()
-    if row is None or row["v"] is None:
-        return None
-    return spark.read.parquet(f"{root}/snapshot={int(row['v']):012d}")
+
+def read_bucket_index(spark: SparkSession, root: str, start_date=None, end_date=None) -> DataFrame:
+    """The index with the parts of all micro-batches merged, optionally for a range of days."""
+    parts = spark.read.schema(INDEX_SCHEMA).parquet(root)
+    if start_date is not None:
+        parts = parts.where(F.col("day") >= F.lit(str(start_date)).cast("date"))
+    if end_date is not None:
+        parts = parts.where(F.col("day") <= F.lit(str(end_date)).cast("date"))
+    return B.merge_index_parts(parts)
 
 
 # Reference SQL (DuckDB) of the live jobs over a one-batch replay of the stored feed: with one

@@ -56,7 +56,7 @@ def test_ingest_quarantine_restart_and_windows(spark, scratch_dir):
     assert FD.stored_passages(spark, paths).count() == 3
     assert FD.stored_quarantine(spark, paths).count() == 2
 
-    windows = LV.monitor_speed_windows(FD.passage_stream(spark, paths), "action_time")
+    windows = LV.monitor_speed_windows(FD.passage_stream(spark, paths))
     LV.start_update_sink(windows, f"{run}/w", f"{run}/wck", available_now=True).awaitTermination()
     got = LV.latest_windows(spark, f"{run}/w", ["window_start", "monitor_id"])
     per_monitor = {r.monitor_id: r for r in got.groupBy("monitor_id").agg(
@@ -71,3 +71,64 @@ def test_ingest_quarantine_restart_and_windows(spark, scratch_dir):
                               f"{run}/hits", f"{run}/hck", available_now=True).awaitTermination()
     hits = spark.read.parquet(f"{run}/hits").collect()
     assert [(h.car, h.msg_offset) for h in hits] == [("沪B00002", 4)]
+
+
+# Made-up feed in three micro-batches: a value resent an hour later, whose earliest copy comes last
+# from a lagging partition, and a value with one trailing tab too many.
+BATCHES = [
+    [_msg("traffic_east", 0, 0, _value("0001", "沪A00001", "08:00:00"), 3600),
+     _msg("traffic_east", 0, 1, _value("0002", "沪B00002", "08:00:10") + "\r", 3601),
+     _msg("traffic_east", 0, 9, _value("0002", "沪B00002", "08:00:20") + "\t\t", 3602)],
+    [_msg("traffic_east", 0, 2, _value("0001", "沪C00003", "08:59:00", "90"), 3660),
+     _msg("traffic_east", 0, 3, _value("0001", "沪A00001", "08:00:00"), 7200)],
+    [_msg("traffic_west", 1, 0, _value("0001", "沪A00001", "08:00:00"), 5),
+     _msg("traffic_west", 1, 1, _value("0001", "沪D00004", "08:00:03", "10"), 6)],
+]
+
+
+def test_resent_and_lagging_records_count_once(spark, scratch_dir):
+    feed, run = os.path.join(scratch_dir, "lagging"), os.path.join(scratch_dir, "lagging-run")
+    paths = FD.IngestPaths(f"{run}/passages", f"{run}/quarantine", f"{run}/ck")
+    cached = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for number, rows in enumerate(BATCHES):
+        spark.createDataFrame(rows, T.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{feed}/flow_messages.parquet")
+        FD.start_ingest(FD.read_feed_files(spark, feed), paths, available_now=True).awaitTermination()
+        stream = FD.passage_stream(spark, paths)
+        LV.start_partial_counts(stream, LV.monitor_arrival_counts, f"{run}/counts", f"{run}/cck", available_now=True).awaitTermination()
+        LV.start_bucket_index(stream, f"{run}/index", f"{run}/ick", available_now=True).awaitTermination()
+        if number == 0:
+            before = {f: os.stat(f).st_mtime_ns for d, _, names in os.walk(f"{run}/index") for f in (os.path.join(d, n) for n in names) if "/day=" in f}
+    kept = {r.car: (r.topic, r.msg_offset) for r in FD.stored_passages(spark, paths).collect()}
+    assert kept == {"沪A00001": ("traffic_west", 0), "沪B00002": ("traffic_east", 1), "沪C00003": ("traffic_east", 2), "沪D00004": ("traffic_west", 1)}
+    assert {r.value[-2:]: r.reason for r in FD.stored_quarantine(spark, paths).collect()} == {"\t\t": "field_count"}
+    counts = LV.total_counts(spark, f"{run}/counts", ["window_start", "monitor_id"], ["passages"]).collect()
+    assert sum(r.passages for r in counts if r.monitor_id == "0001") == 3
+    assert {r.window_start.hour for r in counts if r.monitor_id == "0001"} == {8, 9}
+    index = LV.read_bucket_index(spark, f"{run}/index").where("monitor_id = '0001'").collect()
+    assert sorted(len(r.cars) for r in index) == [1, 2]
+    assert all(os.stat(f).st_mtime_ns == t for f, t in before.items())
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == cached
+
+
+def test_feed_without_matches_gives_empty_tables(spark, scratch_dir):
+    feed, run = os.path.join(scratch_dir, "empty-feed"), os.path.join(scratch_dir, "empty-run")
+    paths = FD.IngestPaths(f"{run}/passages", f"{run}/quarantine", f"{run}/ck")
+    _write(spark, [_msg("traffic_debug", 0, 0, "no part of the feed", 1)], f"{feed}/flow_messages.parquet")
+    FD.start_ingest(FD.read_feed_files(spark, feed), paths, available_now=True).awaitTermination()
+    assert FD.stored_passages(spark, paths).count() == 0 and FD.stored_quarantine(spark, paths).count() == 0
+    LV.start_watchlist_alerts(FD.passage_stream(spark, paths), lambda s: s.createDataFrame([], T.WATCHLIST_SCHEMA),
+                              f"{run}/hits", f"{run}/hck", available_now=True).awaitTermination()
+    hits = spark.read.parquet(f"{run}/hits")
+    assert hits.count() == 0 and "car" in hits.columns
+
+
+def test_feed_as_file_and_as_directory(spark, scratch_dir, sf0001):
+    folder = os.path.join(scratch_dir, "feed-directory")
+    T.messages(spark, sf0001).repartition(3).write.parquet(f"{folder}/flow_messages.parquet")
+    found = []
+    for number, source in enumerate((sf0001, folder)):
+        run = f"{scratch_dir}/feed-source-{number}"
+        paths = FD.IngestPaths(f"{run}/passages", f"{run}/quarantine", f"{run}/ck")
+        FD.start_ingest(FD.read_feed_files(spark, source), paths, available_now=True).awaitTermination()
+        found.append(sorted(map(tuple, FD.stored_passages(spark, paths).select(*FD.IDENTITY).collect())))
+    assert found[0] == found[1] and found[0]
