@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadwatch.operators.prepare import DETAIL_COLUMNS, VALID_CTE
+from roadwatch.operators.prepare import DETAIL_COLUMNS, NORMALIZED_PASSAGES_SQL, VALID_CTE
 
 
 def monitor_summary(passages: DataFrame) -> DataFrame:
@@ -81,6 +81,16 @@ def missing_cameras(passages: DataFrame, registry: DataFrame) -> DataFrame:
     return distinct_registry(registry).join(seen, ["monitor_id", "camera_id"], "left_anti")
 
 
+def camera_read_quality(passages: DataFrame) -> DataFrame:
+    """Per camera: typed passages, valid or not, and how many lack a plate, a speed or a time."""
+    known = passages.where("monitor_id IS NOT NULL AND camera_id IS NOT NULL")
+    no_plate, no_time = F.col("car").isNull(), F.col("action_time").isNull()
+    no_speed = F.coalesce(F.col("speed") < 0, F.lit(True))
+    return known.groupBy("monitor_id", "camera_id").agg(
+        F.count(F.lit(1)).alias("passages"), F.count_if(no_plate).alias("no_plate"), F.count_if(no_speed).alias("no_speed"),
+        F.count_if(no_time).alias("no_time"), (F.count_if(no_plate | no_speed | no_time) / F.count(F.lit(1))).alias("faulty_share"))
+
+
 def registered_monitor_traffic(passages: DataFrame, registry: DataFrame) -> DataFrame:
     """Passages per registered monitor, only those with traffic."""
     monitors = registry.select("monitor_id").distinct()
@@ -275,3 +285,11 @@ per AS (SELECT monitor_id, area_id, min(action_time) AS first_seen, max(action_t
                count(*) AS passages FROM valid WHERE area_id IS NOT NULL GROUP BY ALL)
 SELECT * FROM per WHERE monitor_id IN (SELECT monitor_id FROM per GROUP BY monitor_id HAVING count(*) >= 2)
 """
+
+CAMERA_READ_QUALITY_SQL = f"""
+WITH n AS ({NORMALIZED_PASSAGES_SQL})
+SELECT monitor_id, camera_id, count(*) AS passages, count(*) FILTER (car IS NULL) AS no_plate,
+       count(*) FILTER (speed IS NULL OR speed < 0) AS no_speed, count(*) FILTER (action_time IS NULL) AS no_time,
+       count(*) FILTER (car IS NULL OR speed IS NULL OR speed < 0 OR action_time IS NULL) / count(*) AS faulty_share
+FROM n WHERE monitor_id IS NOT NULL AND camera_id IS NOT NULL GROUP BY ALL
+"""

@@ -58,7 +58,8 @@ def normalize_passages(raw: DataFrame) -> DataFrame:
     return typed_passages(raw.repartition("passage_id")).dropDuplicates(["passage_id"])
 
 
-def _date_bounds(df: DataFrame, start_date, end_date) -> DataFrame:
+def in_range(df: DataFrame, start_date, end_date) -> DataFrame:
+    """Rows whose ``date`` lies in the inclusive range; ``None`` leaves that end open."""
     if start_date is not None:
         df = df.where(F.col("date") >= F.lit(_as_date(start_date)))
     if end_date is not None:
@@ -74,6 +75,19 @@ def _as_date(value) -> dt.date:
     return dt.date.fromisoformat(str(value))
 
 
+def _readable_range(start_date, end_date):
+    """A wider filter on the raw text that Parquet files can be skipped by.
+
+    Dates as text sort like dates; those with white space in front sort before every digit.
+    """
+    in_range = F.lit(True)
+    if start_date is not None:
+        in_range &= F.col("date") >= F.lit(_as_date(start_date).isoformat())
+    if end_date is not None:
+        in_range &= F.col("date") < F.lit((_as_date(end_date) + dt.timedelta(days=1)).isoformat())
+    return in_range | (F.col("date") < F.lit("0"))
+
+
 def valid_passages(raw: DataFrame, start_date=None, end_date=None) -> DataFrame:
     """Valid, de-duplicated passages whose ``date`` lies in the inclusive range.
 
@@ -85,6 +99,7 @@ def valid_passages(raw: DataFrame, start_date=None, end_date=None) -> DataFrame:
     rows after the de-duplication keeps the same rows.
     """
     if start_date is not None or end_date is not None:
+        raw = raw.where(_readable_range(start_date, end_date))
         day = C.parse_date(C.clean_text(F.col("date")))
         if start_date is not None:
             raw = raw.where(day >= F.lit(_as_date(start_date)))
@@ -121,20 +136,20 @@ def quarantine_invalid_passages(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_counts(quarantined: DataFrame) -> DataFrame:
-    """Count of quarantined passages per reason."""
+    """Number of quarantined passages per reason."""
     return quarantined.groupBy("reason").agg(F.count(F.lit(1)).alias("passages"))
 
 
-def dedup_double_captures(passages: DataFrame) -> DataFrame:
+def dedup_double_captures(passages: DataFrame, more: list[str] = []) -> DataFrame:
     """Drop captures of the same car at the same monitor at most one second after the previous.
 
     Each passage is compared with the one just before it in its (car, monitor_id) order, so a
-    burst one second apart collapses to its first passage.
+    burst one second apart collapses to its first passage.  ``more`` names further columns to keep.
     """
     prev = with_previous(passages, ["car", "monitor_id"], ["action_time"], 1)
     gap = F.timestamp_diff("SECOND", F.col("prev1_action_time"), F.col("action_time"))
     return (prev.where(gap.isNull() | (gap > 1))
-            .select("passage_id", "car", "monitor_id", "camera_id", "action_time"))
+            .select("passage_id", "car", "monitor_id", "camera_id", "action_time", *more))
 
 
 # Reference SQL (DuckDB) for the cleaning step, over the raw table ``monitor_flow_action``.

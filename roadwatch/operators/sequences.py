@@ -4,9 +4,9 @@
 order (a ``lag`` over the key).  A plain window would gather all of a key's rows into one task;
 a busy plate or camera then becomes a straggler.  Here the order is cut into time slices (days
 by default) and the window runs per (key, slice).  The first rows of a slice get their
-predecessors from the tails of earlier slices: each slice contributes its last k rows to a
-small table (at most k rows per key and slice), which is numbered per key and joined back as
-carried rows.  Every window therefore holds one slice of one key, plus at most k carried rows.
+predecessors from the tails of earlier slices: each slice contributes its last k rows as one array to
+a small table, in which a window per key picks up the k rows before each slice.  Every window over
+whole rows therefore holds one slice of one key, plus at most k carried rows.
 """
 
 from __future__ import annotations
@@ -32,17 +32,16 @@ def with_previous(df: DataFrame, keys: list[str], cols: list[str], k: int = 1, o
     slice_expr = slice_expr if slice_expr is not None else day_slice(order[0])
     carried = list(dict.fromkeys([*order, *cols]))
     rows = df.withColumn("_slice", slice_expr)
-    last_first = Window.partitionBy(*keys, "_slice").orderBy(*[F.col(o).desc() for o in order])
-    tails = (rows.select(*keys, "_slice", *carried)
-             .withColumn("_r", F.row_number().over(last_first)).where(F.col("_r") <= k).drop("_r"))
-    # The tails hold at most k rows per key and slice, so numbering them per key is a small window.
-    tails = tails.withColumn("_idx", F.row_number().over(Window.partitionBy(*keys).orderBy("_slice", *order)))
-    firsts = tails.groupBy(*keys, "_slice").agg(F.min("_idx").alias("_m"))
-    wanted = (firsts.select(*keys, F.col("_slice").alias("_target"),
-                            F.explode(F.sequence(F.col("_m") - k, F.col("_m") - 1)).alias("_idx"))
-              .where(F.col("_idx") >= 1))
-    carry = (wanted.join(tails.drop("_slice"), [*keys, "_idx"])
-             .select(*keys, F.col("_target").alias("_slice"), *carried, F.lit(True).alias("_carry")))
+    last_first = Window.partitionBy(*keys, "_slice").orderBy(*[F.col(f"_row.{o}").desc() for o in order])
+    tails = (rows.select(*keys, "_slice", F.struct(*carried).alias("_row"))
+             .withColumn("_r", F.row_number().over(last_first))
+             .where(F.col("_r") <= k).groupBy(*keys, "_slice").agg(F.collect_list("_row").alias("_last")))
+    # One array of at most k rows per key and slice: the k slices before hold the k rows before.
+    before = F.array_sort(F.flatten(F.collect_list("_last").over(
+        Window.partitionBy(*keys).orderBy("_slice").rowsBetween(-k, -1))))
+    carry = (tails.select(*keys, "_slice", before.alias("_before"))
+             .select(*keys, "_slice", F.explode(F.slice("_before", F.greatest(F.size("_before") - k + 1, F.lit(1)), k)).alias("_row"))
+             .select(*keys, "_slice", *[F.col(f"_row.{c}").alias(c) for c in carried if c not in keys], F.lit(True).alias("_carry")))
     both = rows.withColumn("_carry", F.lit(False)).unionByName(carry, allowMissingColumns=True)
     w = Window.partitionBy(*keys, "_slice").orderBy(*order)
     lags = [F.lag(c, j).over(w).alias(f"prev{j}_{c}") for j in range(1, k + 1) for c in cols]

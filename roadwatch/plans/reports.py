@@ -16,13 +16,16 @@ from roadwatch.operators import buckets as B
 from roadwatch.operators import cooccurrence as CO
 from roadwatch.operators import funnel as FU
 from roadwatch.operators import health as H
+from roadwatch.operators import limits as L
 from roadwatch.operators import prepare as P
+from roadwatch.operators import profiles as PR
 from roadwatch.operators import roads as RD
 from roadwatch.operators import sampling as SA
 from roadwatch.operators import speed as S
 from roadwatch.operators import traffic as TR
 from roadwatch.operators import trajectories as TJ
 from roadwatch.operators import watchlist as W
+from roadwatch.session import run_folder
 from roadwatch.sources import tables as T
 
 
@@ -37,9 +40,17 @@ def normalize_passages(spark: SparkSession, folder: str) -> DataFrame:
     return P.normalize_passages(T.raw_passages(spark, folder))
 
 
-def quarantine_invalid_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """Passages that cannot be analysed, with the first rule each breaks."""
-    return P.quarantine_invalid_passages(T.raw_passages(spark, folder))
+def quarantine_invalid_passages(spark: SparkSession, folder: str, show: bool = True) -> DataFrame:
+    """Passages that cannot be analysed, with the first rule each breaks, stored in a table of their own.
+
+    The table is written anew for each run; the number of passages per reason is shown on the console.
+    """
+    path = f"{run_folder(spark, 'quarantine_invalid_passages')}/quarantined_passages"
+    P.quarantine_invalid_passages(T.raw_passages(spark, folder)).write.parquet(path)
+    stored = spark.read.parquet(path)
+    if show:
+        P.quarantine_counts(stored).orderBy("reason").show()
+    return stored
 
 
 def dedup_double_captures(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,11 +361,13 @@ def route_conversion_job(spark: SparkSession, folder: str, task_id=None) -> Data
 
 
 def run_task(spark: SparkSession, folder: str, task_id=None) -> DataFrame:
-    """Run one task by id; without one, the task with the smallest id."""
+    """Run one task: the given id, else the one in the setting ``roadwatch.task.id``, else the smallest."""
     from roadwatch.plans import jobs as J
+    if task_id is None:
+        task_id = spark.conf.get("roadwatch.task.id", None)
     if task_id is None:
         task_id = T.tasks(spark, folder).agg(F.min("task_id").alias("t")).first()["t"]
-    return J.run_task(spark, folder, task_id)
+    return J.run_task(spark, folder, int(task_id))
 
 
 def health_summary_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,6 +375,40 @@ def health_summary_history(spark: SparkSession, folder: str) -> DataFrame:
     return J.health_summary_history(spark, folder)
 
 
+# Limits and camera quality -------------------------------------------------------------------
+
+def speed_limit_compliance(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return L.speed_limit_compliance(_valid(spark, folder, start_date, end_date), T.speed_limits(spark, folder))
+
+
+def section_speed_job(spark: SparkSession, folder: str, start_date=None, end_date=None, max_speed: float = 250.0,
+                      root: str | None = None) -> DataFrame:
+    """Section speeds above the limit, stored with the implausibly fast ones apart; a rerun replaces both tables."""
+    root = root or run_folder(spark, "section_speed_job")
+    sections = L.section_speeds(_valid(spark, folder, start_date, end_date), T.road_links(spark, folder),
+                                T.speed_limits(spark, folder)).where("avg_speed IS NULL OR avg_speed > limit_kmh").persist()
+    plausible = F.coalesce(F.col("avg_speed") <= float(max_speed), F.lit(False))
+    sections.where(~plausible).write.mode("overwrite").parquet(f"{root}/implausible_sections")
+    sections.where(plausible).write.mode("overwrite").parquet(f"{root}/speed_violations")
+    sections.unpersist()
+    return spark.read.parquet(f"{root}/speed_violations")
+
+
+def camera_read_quality(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    return H.camera_read_quality(P.in_range(P.normalize_passages(T.raw_passages(spark, folder)), start_date, end_date))
+
+
+def monitor_peak_hours(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    # Captures are compared across the range's first midnight, so the range is cut afterwards.
+    passages = _valid(spark, folder)
+    single = P.dedup_double_captures(passages, ["date"])
+    return PR.monitor_peak_hours(P.in_range(single, start_date, end_date), start_date, end_date)
+
+
+def monitor_hour_anomalies(spark: SparkSession, folder: str, start_date=None, end_date=None, k: float = 4.0) -> DataFrame:
+    return PR.monitor_hour_anomalies(_valid(spark, folder, start_date, end_date), start_date, end_date, k)
+
+
 # Road graph and profiles --------------------------------------------------------------------
 
 def monitor_reachability(spark: SparkSession, folder: str, start_date=None, end_date=None, source: str = "0007",
@@ -383,10 +430,8 @@ def convoy_groups(spark: SparkSession, folder: str, start_date=None, end_date=No
 
 
 def monitor_flow_forecast(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
-    from roadwatch.operators import profiles as PR
     return PR.monitor_flow_forecast(_valid(spark, folder, start_date, end_date))
 
 
 def monitor_profile_clusters(spark: SparkSession, folder: str, start_date=None, end_date=None, k: int = 3) -> DataFrame:
-    from roadwatch.operators import profiles as PR
     return PR.monitor_profile_clusters(_valid(spark, folder, start_date, end_date), k)

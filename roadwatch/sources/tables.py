@@ -15,6 +15,8 @@ REGISTRY = "monitor_camera_info"
 AREAS = "area_info"
 TASKS = "analysis_task"
 WATCHLIST = "control_cars"
+SPEED_LIMITS = "road_speed_limit"
+ROAD_LINKS = "road_link"
 
 # The eight text fields of a raw passage, in feed order.
 PASSAGE_TEXT_FIELDS = ["date", "monitor_id", "camera_id", "car", "action_time", "speed",
@@ -82,6 +84,14 @@ def messages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, MESSAGES)
 
 
+def speed_limits(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, SPEED_LIMITS)
+
+
+def road_links(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, ROAD_LINKS)
+
+
 def scan_catalog_table(spark: SparkSession, database: str | None, name: str) -> DataFrame:
     """A table registered in the session catalog (a database table, or a temporary view)."""
     return spark.table(f"{database}.{name}" if database else name)

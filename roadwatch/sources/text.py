@@ -66,8 +66,9 @@ def load_catalog_tables(spark: SparkSession, passage_path: str, registry_path: s
     registry = read_tsv(spark, registry_path, REGISTRY_FILE_SCHEMA)
     for name, df, parts in ((passages_table, passages, ["date"]), (registry_table, registry, [])):
         spark.sql(f"DROP TABLE IF EXISTS {database}.{name}")
-        writer = df.write.mode("overwrite").format("parquet").option("path", f"{location}/{name}")
+        # Each date goes to a few tasks, by its size, so no task opens a file for every date.
+        writer = (df.hint("rebalance", *parts) if parts else df).write.mode("overwrite").format("parquet").option("path", f"{location}/{name}")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.saveAsTable(f"{database}.{name}")
-    return spark.table(f"{database}.{passages_table}").select(*[f.name for f in PASSAGE_LOAD_SCHEMA.fields])
+    return scan_catalog_table(spark, database, passages_table).select(*[f.name for f in PASSAGE_LOAD_SCHEMA.fields])

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["monitor_flow_action", "flow_messages", "monitor_camera_info", "area_info",
-          "analysis_task", "control_cars"]
+          "analysis_task", "control_cars", "road_speed_limit", "road_link"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

@@ -8,7 +8,9 @@ from roadwatch.operators import buckets as B
 from roadwatch.operators import cooccurrence as CO
 from roadwatch.operators import funnel as FU
 from roadwatch.operators import health as H
+from roadwatch.operators import limits as L
 from roadwatch.operators import prepare as P
+from roadwatch.operators import profiles as PR
 from roadwatch.operators import roads as RD
 from roadwatch.operators import sampling as SA
 from roadwatch.operators import speed as S
@@ -63,6 +65,11 @@ CASES = {
     "route_prefix_counts": (R.route_prefix_counts, FU.route_prefix_counts_sql(R.DEFAULT_ROUTE)),
     "cars_in_both_monitor_groups": (R.cars_in_both_monitor_groups, CO.CARS_IN_BOTH_MONITOR_GROUPS_SQL),
     "monitor_bucket_index": (R.monitor_bucket_index, B.MONITOR_BUCKET_INDEX_SQL),
+    "speed_limit_compliance": (R.speed_limit_compliance, L.SPEED_LIMIT_COMPLIANCE_SQL),
+    "section_speed_job": (R.section_speed_job, L.SECTION_VIOLATIONS_SQL),
+    "camera_read_quality": (R.camera_read_quality, H.CAMERA_READ_QUALITY_SQL),
+    "monitor_peak_hours": (R.monitor_peak_hours, PR.MONITOR_PEAK_HOURS_SQL),
+    "monitor_hour_anomalies": (R.monitor_hour_anomalies, PR.MONITOR_HOUR_ANOMALIES_SQL),
     "parse_task_params": (R.parse_task_params, TK.PARSE_TASK_PARAMS_SQL),
     "stream_parse_passages": (LR.stream_parse_passages, FD.STREAM_PARSE_PASSAGES_SQL),
     "stream_quarantine": (LR.stream_quarantine, FD.STREAM_QUARANTINE_SQL),
@@ -93,3 +100,5 @@ def test_ranges_push_down(spark):
     plan = R.speed_bands(spark, path, "2026-06-10", "2026-06-12")._jdf.queryExecution().executedPlan().toString()
     below_shuffle = plan[plan.index("Exchange hashpartitioning(passage_id"):]
     assert "Filter" in below_shuffle
+    pushed = plan[plan.index("PushedFilters:"):]
+    assert "GreaterThanOrEqual(date,2026-06-10)" in pushed and "LessThan(date,2026-06-13)" in pushed
