@@ -147,17 +147,14 @@ def daily_camera_health(passages: DataFrame, registry: DataFrame, start_date=Non
     reg_per_monitor = reg.groupBy("monitor_id").agg(F.count(F.lit(1)).alias("monitor_cameras"))
     totals = reg.agg(F.count(F.lit(1)).alias("cameras_registered"),
                      F.countDistinct("monitor_id").alias("monitors_registered"))
-    daily_pairs = passages.groupBy("date", "monitor_id", "camera_id").agg(F.count(F.lit(1)).alias("n"))
-    marked = daily_pairs.join(reg.withColumn("registered", F.lit(True)), ["monitor_id", "camera_id"], "left")
-    per_monitor_day = (marked.where(F.col("registered"))
-                       .groupBy("date", "monitor_id").agg(F.count(F.lit(1)).alias("seen"))
-                       .join(reg_per_monitor, "monitor_id")
-                       .groupBy("date").agg(F.count_if(F.col("seen") == F.col("monitor_cameras"))
-                                            .alias("monitors_normal")))
-    per_day = marked.groupBy("date").agg(
-        F.count_if(F.col("registered").isNotNull()).alias("cameras_seen"),
-        F.coalesce(F.sum(F.when(F.col("registered").isNull(), F.col("n"))), F.lit(0))
-        .cast("bigint").alias("unregistered_passages"))
+    # One count per day and camera, then per day and monitor, then per day: the passages are read once.
+    pairs = passages.groupBy("date", "monitor_id", "camera_id").agg(F.count(F.lit(1)).alias("n"))
+    marked = pairs.join(reg.withColumn("registered", F.lit(True)), ["monitor_id", "camera_id"], "left")
+    per_monitor = marked.groupBy("date", "monitor_id").agg(
+        F.count("registered").alias("seen"), F.sum(F.when(F.col("registered").isNull(), F.col("n"))).alias("unregistered"))
+    per_day = per_monitor.join(reg_per_monitor, "monitor_id", "left").groupBy("date").agg(
+        F.sum("seen").alias("cameras_seen"), F.count_if(F.col("seen") == F.col("monitor_cameras")).alias("monitors_normal"),
+        F.sum("unregistered").alias("unregistered_passages"))
     if start_date is None or end_date is None:
         bounds = passages.agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
         lo = F.lit(start_date).cast("date") if start_date is not None else F.col("lo")
@@ -169,7 +166,7 @@ def daily_camera_health(passages: DataFrame, registry: DataFrame, start_date=Non
     # ``totals`` is a single row; joining it on a constant key is a broadcast hash join.
     one = F.lit(1).alias("one")
     return (spine.select("*", one).join(F.broadcast(totals.select("*", one)), "one").drop("one")
-            .join(per_day, "date", "left").join(per_monitor_day, "date", "left")
+            .join(per_day, "date", "left")
             .select("date", "cameras_registered",
                     F.coalesce("cameras_seen", F.lit(0)).cast("bigint").alias("cameras_seen"),
                     "monitors_registered",

@@ -98,7 +98,7 @@ def test_area_top_roads_job(spark, folder, store):
 def test_route_conversion_job(spark, folder, store):
     rows = R.route_conversion_job(spark, folder, 7).collect()
     # Of three passages at 0001, two go on to 0002 and one of those to 0003.
-    assert any(1 / 2 in r or 2 / 3 in [round(v, 12) for v in r if isinstance(v, float)] or "0.5" in str(r) for r in rows)
+    assert sorted((r.task_id, r.step, r.prev_matches, r.matches) for r in rows) == [(7, 2, 3, 2), (7, 3, 2, 1)]
 
 
 def test_run_task_finishes_with_and_without_rows(spark, folder, store):
