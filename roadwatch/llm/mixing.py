@@ -8,7 +8,8 @@ documents, and from one more pass, in an order drawn from the seed and the pass,
 documents whose tokens come closest to the rest of the budget.
 
 Tokens are words.  Texts without words are never taken.  A null domain, language or source
-counts as ``unknown``.  Repeated rows are separate documents, and an empty table gives an empty result.
+counts as ``unknown``.  Repeated rows are separate documents in the budget, and an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -101,8 +102,9 @@ def mix_sources(docs: DataFrame, budget: int | None = None, weights: Mapping[str
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` as the mix takes them: a row for each time, numbered by ``epoch``."""
-    taken = mix_sources(docs, **options).select("doc_id", "epoch").distinct()
-    return docs.join(taken, "doc_id").select(*[c for c in docs.columns if c != "epoch"], "epoch")
+    taken = mix_sources(docs, **options).select(F.col("doc_id").alias("_taken"), "epoch").distinct()
+    docs = docs.drop("epoch")
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("_taken"))).drop("_taken")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:

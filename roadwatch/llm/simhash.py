@@ -10,8 +10,8 @@ of their own.  *Pivot tables.*  Each candidate carries its Hamming distances to
 fingerprints; by the triangle inequality, a pair whose distances to any reference differ by more
 than ``MAX_BITS`` cannot be linked and is discarded.  The survivors are verified bit by bit.
 
-Null and blank texts have fingerprint zero and are linked like any other.  Repeated rows share
-their fingerprint.  An empty table gives an empty result.
+Null and blank texts have fingerprint zero and are linked like any other.  Repeated rows share their
+fingerprint, and documents without an id are never dropped.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
