@@ -68,6 +68,11 @@ def live_busiest_monitors(spark: SparkSession, folder: str) -> DataFrame:
                                          ["window_start", "window_end", "monitor_id"], ["passages"]))
 
 
+def live_road_congestion(spark: SparkSession, folder: str) -> DataFrame:
+    counts = _counts(spark, folder, "live_road_congestion", LV.road_speed_counts, ["road_id", "window_start"], ["passages", "speed_sum"])
+    return LV.congestion_spells(counts, T.speed_limits(spark, folder))
+
+
 def live_watchlist_hits(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "live_watchlist_hits")
     paths = _ingest(spark, folder, run)

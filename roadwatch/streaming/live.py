@@ -14,7 +14,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadwatch.functions import timekeys as K
 from roadwatch.operators import buckets as B
+from roadwatch.operators.limits import known_limits
 
 
 def _store_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -175,6 +177,29 @@ def read_bucket_index(spark: SparkSession, root: str, start_date=None, end_date=
     return B.merge_index_parts(parts)
 
 
+def road_speed_counts(passages: DataFrame, minutes: int = 5) -> DataFrame:
+    """Per (road, event-time window): passages with a known speed and their speed sum."""
+    return passages.where("speed >= 0 AND road_id IS NOT NULL").groupBy(
+        "road_id", K.bucket_start(F.col("action_time"), minutes).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("passages"), F.sum("speed").cast("bigint").alias("speed_sum"))
+
+
+def congestion_spells(counts: DataFrame, limits: DataFrame, minutes: int = 5, min_passages: int = 3, share: float = 0.5) -> DataFrame:
+    """Unbroken runs of windows in which a road's mean speed is below ``share`` of its limit.
+
+    A spell shows as soon as its first window does, and grows while it lasts.
+    """
+    slow = (counts.where(F.col("passages") >= min_passages).join(known_limits(limits), "road_id")
+            .where(F.col("speed_sum") < F.lit(float(share)) * F.col("limit_kmh") * F.col("passages")))
+    # Windows that directly follow each other have the same distance to their number in the road's order.
+    width = F.make_dt_interval(mins=F.lit(int(minutes)))
+    number = F.row_number().over(Window.partitionBy("road_id").orderBy("window_start"))
+    run = F.timestamp_diff("MINUTE", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("window_start")) - number * int(minutes)
+    return slow.withColumn("run", run).groupBy("road_id", "run").agg(
+        F.min("window_start").alias("congested_from"), (F.max("window_start") + width).alias("congested_to"),
+        F.sum("passages").alias("passages"), (F.sum("speed_sum") / F.sum("passages")).alias("avg_speed")).drop("run")
+
+
 # Reference SQL (DuckDB) of the live jobs over a one-batch replay of the stored feed: with one
 # micro-batch nothing is behind the watermark, so each equals the batch aggregate of kept passages.
 def _with_kept(body: str) -> str:
@@ -225,3 +250,12 @@ SELECT monitor_id, range_start,
        list({'car': car, 'action_time': action_time} ORDER BY action_time, car) AS cars
 FROM b GROUP BY monitor_id, range_start
 """)
+
+LIVE_ROAD_CONGESTION_SQL = _with_kept("""
+, slow AS (SELECT k.road_id, time_bucket(INTERVAL 5 MINUTE, action_time) AS w, count(*) AS n, sum(speed) AS s
+           FROM kept k JOIN road_speed_limit l ON k.road_id = l.road_id WHERE speed >= 0 AND limit_kmh > 0
+           GROUP BY k.road_id, w, limit_kmh HAVING count(*) >= 3 AND avg(speed) < limit_kmh / 2),
+runs AS (SELECT *, w - row_number() OVER (PARTITION BY road_id ORDER BY w) * INTERVAL 5 MINUTE AS run FROM slow)
+SELECT road_id, min(w) AS congested_from, max(w) + INTERVAL 5 MINUTE AS congested_to, sum(n)::BIGINT AS passages, sum(s) / sum(n) AS avg_speed
+FROM runs GROUP BY road_id, run
+""")

@@ -77,6 +77,7 @@ CASES = {
     "live_monitor_speed_arrival_time": (LR.live_monitor_speed_arrival_time, LV.LIVE_MONITOR_SPEED_ARRIVAL_TIME_SQL),
     "live_area_flow_5min": (LR.live_area_flow_5min, LV.LIVE_AREA_FLOW_5MIN_SQL),
     "live_busiest_monitors": (LR.live_busiest_monitors, LV.LIVE_BUSIEST_MONITORS_SQL),
+    "live_road_congestion": (LR.live_road_congestion, LV.LIVE_ROAD_CONGESTION_SQL),
     "live_watchlist_hits": (LR.live_watchlist_hits, LV.LIVE_WATCHLIST_HITS_SQL),
     "stream_bucket_index": (LR.stream_bucket_index, LV.STREAM_BUCKET_INDEX_SQL),
 }
