@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roadwatch.sources.tables import scan_catalog_table
+
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Lines of ``path`` with exactly ``len(schema)`` tab-separated fields, typed by ``schema``.
