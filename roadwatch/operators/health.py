@@ -245,16 +245,6 @@ SELECT passage_id, date, monitor_id, camera_id, car, action_time, speed, road_id
 FROM valid WHERE monitor_id IN (SELECT monitor_id FROM top)
 """
 
-HEALTH_SUMMARY_SQL = f"""
-WITH {_PAIRS_CTE}
-SELECT count(*) FILTER (WHERE len(abnormal_cameras) = 0) AS normal_monitor_count,
-       coalesce(sum(len(normal_cameras)), 0)::BIGINT AS normal_camera_count,
-       count(*) FILTER (WHERE len(abnormal_cameras) > 0) AS abnormal_monitor_count,
-       coalesce(sum(len(abnormal_cameras)), 0)::BIGINT AS abnormal_camera_count,
-       coalesce(string_agg(monitor_id || ':' || array_to_string(abnormal_cameras, ','), '~' ORDER BY monitor_id)
-                FILTER (WHERE len(abnormal_cameras) > 0), '') AS abnormal_monitor_camera_infos
-FROM health WHERE is_registered
-"""
 
 DAILY_CAMERA_HEALTH_SQL = f"""
 WITH {VALID_CTE},

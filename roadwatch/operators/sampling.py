@@ -93,14 +93,3 @@ SELECT date, hour, cars, day_total::BIGINT AS day_total,
        least(cars, CAST(floor(CAST(cars AS DOUBLE) / CAST(day_total AS DOUBLE) * CAST(per_day AS DOUBLE)) AS BIGINT)) AS quota
 FROM t
 """
-
-STRATIFIED_CAR_SAMPLE_SQL = f"""
-WITH {VALID_CTE},
-hc AS (SELECT DISTINCT CAST(action_time AS DATE) AS date, CAST(hour(action_time) AS INTEGER) AS hour, car FROM valid),
-q AS ({SAMPLE_QUOTAS_SQL.replace(f"WITH h AS ({HOURLY_DISTINCT_CARS_SQL}),", "WITH h AS (SELECT date, hour, count(*) AS cars FROM hc GROUP BY ALL),")}),
-k AS (SELECT hc.*, q.quota, md5(concat_ws('|', '{{seed}}', strftime(hc.date, '%Y-%m-%d'), CAST(hc.hour AS VARCHAR), hc.car)) AS k
-      FROM hc JOIN q USING (date, hour) WHERE q.quota > 0)
-SELECT car, date, strftime(date, '%Y-%m-%d') || '_' || lpad(CAST(hour AS VARCHAR), 2, '0') AS date_hour
-FROM (SELECT *, row_number() OVER (PARTITION BY date, hour ORDER BY k, car) AS r FROM k) s
-WHERE r <= quota
-"""

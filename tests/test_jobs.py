@@ -14,7 +14,6 @@ from roadwatch.operators import cooccurrence as CO
 from roadwatch.operators import prepare as P
 from roadwatch.operators import profiles as PR
 from roadwatch.operators import watchlist as W
-from roadwatch.plans import jobs as J
 from roadwatch.plans import reports as R
 from roadwatch.plans import tasks as TK
 from roadwatch.sources import results as RS
