@@ -3,7 +3,8 @@
 Patterns report assignments (``password=...``), cloud access keys and long hexadecimal strings.
 Other candidates are reported only once their structure is confirmed: a signed token's header must
 decode to JSON that names an algorithm, and base64 or hexadecimal data must hold a private key
-whose nested lengths add up, or text that itself holds a credential.
+whose nested lengths add up, or text that itself holds a credential.  Such data may be wrapped over
+lines, whose ends may be written as escapes, as in JSON and source code.
 
 A null or empty text has no credentials.  Repeated rows get equal results, an empty table gives an
 empty result, and a column named like a result column is replaced by it.
@@ -15,6 +16,8 @@ import base64
 import binascii
 import json
 import re
+from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,9 +35,17 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])([A-Za-z0-9_-]{16,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
-_ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}={0,2}")
+# Encoded data starts after any other character; the letter of an escape such as \n isn't part of it.
+_START = r"(?:(?<![A-Za-z0-9+/_\\-])|(?<=\\)(?![nrt])|(?<=\\[nrt]))"
+_ENCODED = re.compile(_START + r"[A-Za-z0-9+/_-]{24,}={0,2}")
+_LINE_END = r"[\x20\t]*(?:\r?\n|\r|\\+r\\+n|\\+[nr])[\x20\t]*"
+_BREAK = re.compile(_LINE_END)
+_WRAPPED = re.compile(_START + rf"[A-Za-z0-9+/_-]{{20,}}+(?:{_LINE_END}[A-Za-z0-9+/_-]++)+={{0,2}}")
 _ARMOUR = "-----BEGIN "
 _ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----")
+_ESCAPED_CHAR = re.compile(r"\\+u00([0-9A-Fa-f]{2})")
+_ESCAPED_BREAK = re.compile(r"\\+r\\+n|\\+[nr]")
+_LITERAL_JOINT = re.compile(r"""["']\s*[+.,]?\s*["']""")
 
 # Every access key, hexadecimal string, token and encoded run has this many of these characters in a row.
 _RUN = b"x" * 20
@@ -118,6 +129,12 @@ def _holds_credential(data: bytes, depth: int) -> bool:
     return readable and any(kind != "hex" for kind, _, _ in find_secrets(text, depth - 1))
 
 
+def _unescaped(text: str) -> str:
+    """Text of string literals in JSON or source code, with real line ends."""
+    text = _ESCAPED_CHAR.sub(lambda m: chr(int(m[1], 16)), text)
+    return _LITERAL_JOINT.sub("", _ESCAPED_BREAK.sub("\n", text)).replace("\\", "")
+
+
 def _armoured_keys(text: str) -> list[tuple[str, int, int]]:
     found = []
     for begin in _ARMOURED.finditer(text):
@@ -126,7 +143,7 @@ def _armoured_keys(text: str) -> list[tuple[str, int, int]]:
         if end < 0 or not text.startswith(close, end):
             continue
         # Header lines such as "DEK-Info: ..." end with an empty line.
-        body = re.split(r"\r?\n\r?\n", text[begin.end():end].strip())[-1]
+        body = re.split(r"\r?\n\r?\n", _unescaped(text[begin.end():end]).strip())[-1]
         data = _from_base64("".join(body.split()))
         encrypted = "ENCRYPTED" in text[begin.start():end]
         if data and (encrypted or is_private_key(data)):
@@ -134,6 +151,22 @@ def _armoured_keys(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _joined_lines(text: str) -> Iterator[tuple[str, int, int]]:
+    """Consecutive encoded lines as one string, with their start and end in the text; long ones first.
+
+    Wrapped data has lines of one length; only its first line, after a name, and its last may be
+    shorter.  Other lines next to it can look encoded too, so it is also tried without them.
+    """
+    for run in _WRAPPED.finditer(text):
+        edges = [run.start(), *(at for m in _BREAK.finditer(text, *run.span()) for at in m.span()), run.end()]
+        lines = list(zip(edges[::2], edges[1::2]))
+        sizes = [end - start for start, end in lines]
+        changes = [0, *(i for i in range(1, len(lines)) if sizes[i] != sizes[i - 1]), len(lines)]
+        parts = {(a, b) for i, j in pairwise(changes) for a in (i - 1, i) for b in (j, j + 1) if a >= 0 and b <= len(lines) and b - a > 1}
+        for a, b in sorted(parts | {(0, len(lines))}, key=lambda part: (part[0] - part[1], part)):
+            yield "".join(text[start:end] for start, end in lines[a:b]), lines[a][0], lines[b - 1][1]
+
+
 def find_secrets(text: str, depth: int = DECODE_DEPTH) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of each credential, by start and then by the order of ``KINDS``."""
     found = []
@@ -146,15 +179,16 @@ def find_secrets(text: str, depth: int = DECODE_DEPTH) -> list[tuple[str, int, i
         found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
         found += [("hex", *m.span()) for m in _HEX.finditer(text)]
         found += [("signed_token", *m.span()) for m in _TOKEN.finditer(text) if _is_token_header(m[1])]
-        armoured = [(start, end) for kind, start, end in found if kind == "private_key"]
-        for m in _ENCODED.finditer(text):
-            if any(start <= m.start() < end for start, end in armoured):
+        whole = [(start, end) for kind, start, end in found if kind == "private_key"]
+        for value, start, end in chain(_joined_lines(text), ((m[0], *m.span()) for m in _ENCODED.finditer(text))):
+            if any(a < end and start < b for a, b in whole):
                 continue
-            for data in _decoded(m[0]):
-                if is_private_key(data):
-                    found.append(("private_key", *m.span()))
-                elif depth > 0 and _holds_credential(data, depth):
-                    found.append(("encoded", *m.span()))
+            for data in _decoded(value):
+                kind = "private_key" if is_private_key(data) else "encoded" if depth > 0 and _holds_credential(data, depth) else None
+                if kind:
+                    found.append((kind, start, end))
+                    whole.append((start, end))
+                    break
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 

@@ -58,6 +58,30 @@ def test_secrets_are_confirmed_by_structure():
     assert kinds(once) == ["encoded"] and kinds(b64(f"again {once}".encode())) == ["encoded"]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\\n", "\\r\\n", "\\\\n", '\\n" +\n  "'])
+def test_armoured_keys_in_string_literals(end):
+    lines = re.findall(".{1,64}", base64.b64encode(PRIVATE_KEY).decode())
+    armoured = end.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+    text = f'{{"type": "made up", "private_key": "{armoured}{end}", "id": 1}}'
+    assert [text[a:b] for kind, a, b in secret_scan.find_secrets(text) if kind == "private_key"] == [armoured]
+    slashes = text.replace("/", "\\/").replace("=", "\\u003d")
+    assert kinds(slashes) == ["private_key"]
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\n    ", "\\n"])
+def test_wrapped_data_without_armour(end):
+    def wrapped(data, first=64):
+        value = base64.b64encode(data).decode()
+        return end.join([value[:first], *re.findall(".{1,64}", value[first:])])
+
+    made_up = "these made-up settings are long enough for several lines; " * 2 + "password=made-up-1 " + "and so on " * 9
+    for kind, data in (("private_key", PRIVATE_KEY), ("encoded", made_up.encode())):
+        for value in (wrapped(data), wrapped(data, 50)):
+            for text in (f"key: {value}", f"Backup{end}{value}{end}Regards{end}Ann", f'"{end}{value}"'):
+                assert [(k, text[a:b].removesuffix(end + "Regards")) for k, a, b in secret_scan.find_secrets(text)] == [(kind, value)], text
+    assert kinds(wrapped(PRIVATE_KEY[:-1])) == [] and kinds(f"x{end}{b64(PRIVATE_KEY)}") == ["private_key"]
+
+
 def test_secrets_in_documents(spark):
     texts = [*odd_texts(), f"a {TOKEN} b password=abcdef c"]
     docs = documents(spark, texts).withColumn("secrets", F.lit("an older column"))
