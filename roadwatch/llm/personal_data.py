@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections.abc import Iterable
 from functools import cache
 
 import numpy as np
@@ -197,11 +198,17 @@ def training_line(rng: random.Random) -> tuple[str, str | None, int, int]:
     return left + value + rng.choice([" ", ". ", ", "]) + word(), kind, len(left), len(left) + len(value)
 
 
-def _stretches(text: str) -> list[tuple[int, int]]:
-    found = [m.span() for m in _NUMBERS.finditer(text)]
+def _stretches(text: str, taken: Iterable[tuple[int, int]] = ()) -> list[tuple[int, int]]:
+    """Stretches for the model, none of which reaches into a ``taken`` place."""
+    free, done = [], 0
+    for start, end in sorted(taken):
+        free.append((done, start))
+        done = max(done, end)
+    free.append((done, len(text)))
+    found = [m.span() for a, b in free for m in _NUMBERS.finditer(text, a, b)]
     lower = text.lower()
     if any(dot in lower for dot in (" dot ", "(dot)", "[dot]")):
-        found += [m.span() for m in _SPELLED.finditer(text)]
+        found += [m.span() for a, b in free for m in _SPELLED.finditer(text, a, b)]
     return found
 
 
@@ -226,10 +233,7 @@ def trained_model(lines: int = TRAINING_LINES, seed: int = 11) -> SegmentModel:
 def find_personal_data(text: str, model: SegmentModel) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of each piece of personal data, by the order of ``KINDS`` and then by start."""
     found = pattern_spans(text)
-    added = []
-    for start, end in _stretches(text):
-        if not any(a < end and start < b for _, a, b in found):
-            added += model.best(text, start, end)
+    added = [s for start, end in _stretches(text, [(a, b) for _, a, b in found]) for s in model.best(text, start, end)]
     return sorted(found + added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
 

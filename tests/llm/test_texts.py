@@ -108,6 +108,16 @@ def test_segment_model_on_unseen_lines():
     assert right >= 950
 
 
+def test_numbers_beside_pattern_matches():
+    # Made up: numbers reserved for fiction.
+    for text, expected in {
+        "+1 415-555-0171 / 415-555-0172": [("phone", "+1 415-555-0171"), ("local_phone", "415-555-0172")],
+        "10.0.0.1 415-555-0172": [("ip", "10.0.0.1"), ("local_phone", "415-555-0172")],
+        "415-555-0170 / +1 415-555-0171 / (415) 555-0172": [("phone", "+1 415-555-0171"), ("local_phone", "415-555-0170"), ("local_phone", "(415) 555-0172")],
+    }.items():
+        assert [(k, text[a:b]) for k, a, b in personal_data.find_personal_data(text, personal_data.trained_model())] == expected
+
+
 def test_personal_data_in_documents(spark):
     # Made up: numbers reserved for fiction and an address that doesn't exist.
     texts = [*odd_texts(), "call (389) 555-5010 or +1 (389) 555-5010", "ann (at) mail (dot) example writes", "on 2024-05-01 at 10:00"]
