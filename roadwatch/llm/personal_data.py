@@ -6,7 +6,8 @@ digits or a spelled-out address, it scores whole candidate spans by their featur
 separators, brackets, neighbouring words) and chooses boundaries and types together with dynamic
 programming over segments of at most ``SEGMENT_TOKENS`` tokens that have the digits of a number or a
 spelled-out dot.  It adds phone numbers without a country
-code, identity numbers and addresses such as ``ann (at) mail (dot) org``; what a pattern found stays.
+code or with 00 before it, identity numbers and addresses such as ``ann (at) mail (dot) org``; what a
+pattern found stays.
 
 The model is trained on lines drawn from a seeded generator of number and address formats, so it
 doesn't depend on the texts it is applied to.
@@ -30,12 +31,13 @@ from pyspark.sql import functions as F
 from roadwatch.llm.corpus import count_kind, joined_spans, read_table, sha256_hex, texts
 
 PATTERN_KINDS = ["email", "ip", "card", "phone"]
-MODEL_KINDS = ["local_phone", "id_number", "spelled_email"]
+# dialled_phone: an international number that starts with 00 instead of +.
+MODEL_KINDS = ["local_phone", "id_number", "spelled_email", "dialled_phone"]
 KINDS = PATTERN_KINDS + MODEL_KINDS
 SEGMENT_TOKENS = 24
-SEGMENT_DIGITS = (9, 12)
-SEGMENT_GROUPS = 5       # of digits
-TRAINING_LINES = 3000
+SEGMENT_DIGITS = (9, 18)  # 00 and the 15 digits of an international number, and a 0 in brackets
+SEGMENT_GROUPS = 9       # of digits
+TRAINING_LINES = 4000
 PASSES = 4
 
 _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -47,6 +49,7 @@ _DIGITS = re.compile(r"[^0-9]+")
 # Stretches that the model looks at: seven digits or more with little between them, or a spelled-out dot.
 _NUMBERS = re.compile(r"(?:\(\x20?)?[0-9](?:[\x20().+/-]{0,3}[0-9]){6,}")
 _SPELLED = re.compile(r"[\w.-]+\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?[\w-]+(?:\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?\w+)+", re.I)
+_DIALLED = re.compile(r"00\x20?[1-9]")
 _TOKENS = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.S)
 
 
@@ -86,6 +89,10 @@ def span_features(tokens: list[str], start: int, end: int, before: str, after: s
     found = [f"groups {groups}", f"signs {signs}", f"groups {groups} signs {signs}", f"first {span[0] if not span[0].isalnum() else 'word' if span[0].isalpha() else 'number'}",
              f"path {path}", f"path {path} goes on {'dot' in more}", f"letters {bool(words)} digits {bool(groups)}",
              f"balanced {text.count('(') == text.count(')')}", f"word before {context[-1] if context else ''}"]
+    if _DIALLED.match(text):
+        size = sum(len(t) for t in span if t[0].isdigit())
+        goes_on = len(more) > 1 and more[1][0].isdigit() and not _DIALLED.match("".join(more[1:]))
+        found += ["dialled", f"dialled signs {signs}", f"dialled digits {size}", f"dialled goes on {goes_on}"]
     found += [f"touches {side}" for side, c in (("left", left[-1:]), ("right", right[:1])) if c.isalnum() or c in ("_", "=", "+", "#", "@", "$")]
     return found
 
@@ -173,6 +180,19 @@ class SegmentModel:
                 self.weights[numbers] -= rate * slope / np.sqrt(past[numbers])
 
 
+def dialled_number(rng: random.Random) -> str:
+    """A made-up international number that starts with 00, in one of the usual groupings."""
+    digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
+    country = rng.choice(["1", "7", *[rng.choice("23456789") + digits(n) for n in (1, 1, 1, 2)]])
+    sign = rng.choice("   -.")
+    area = rng.choice("123456789") + digits(2 if country == "1" else rng.randint(0, 5 - len(country)))
+    groups = rng.choice([[4, 4], [3, 4], [3, 3], [2, 2, 2, 2], [2, 2, 2], [6], [7], [8], [3, 2, 2], [3, 3, 3]])
+    if rng.random() < 0.15:
+        return f"00{country}{area}{digits(sum(groups))}"
+    trunk = "(0)" if sign == " " and rng.random() < 0.15 else ""
+    return f"00{rng.choice(['', '', '', ' '])}{country}{sign}{trunk}{area}{sign}{sign.join(map(digits, groups))}"
+
+
 def training_line(rng: random.Random) -> tuple[str, str | None, int, int]:
     """A made-up line with one piece of personal data, or with a number or phrase that is none."""
     digits = lambda n: "".join(rng.choice("0123456789") for _ in range(n))
@@ -187,8 +207,11 @@ def training_line(rng: random.Random) -> tuple[str, str | None, int, int]:
     elif pick < 0.55:
         at, dot = rng.choice([("(at)", "(dot)"), ("[at]", "[dot]"), ("at", "dot")])
         kind, value = "spelled_email", f" {dot} ".join([f"{word()}{rng.choice(['', '.' + word()])} {at} {word()}", *[word() for _ in range(rng.randint(1, 2))]])
+    elif pick < 0.7:
+        kind, value = "dialled_phone", dialled_number(rng)
     else:
         value = rng.choice([
+            f"{rng.randint(1900, 2099)}-{digits(2)}-{digits(2)} {digits(2)}:{digits(2)}", f"000{digits(rng.randint(6, 14))}",
             f"{rng.randint(1900, 2099)}-{digits(2)}-{digits(2)}", f"{digits(2)}/{digits(2)}/{digits(4)}", digits(rng.randint(7, 20)),
             f"{digits(4)}-{digits(4)}", f"{digits(1)}.{digits(2)}.{digits(3)}.{digits(3)}", f"{digits(3)}.{digits(3)}.{digits(3)}",
             f"{digits(4)} {digits(4)} {digits(4)} {digits(4)}", f"{digits(3)} {digits(3)} {digits(3)}",

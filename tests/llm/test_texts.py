@@ -118,6 +118,14 @@ def test_numbers_beside_pattern_matches():
         assert [(k, text[a:b]) for k, a, b in personal_data.find_personal_data(text, personal_data.trained_model())] == expected
 
 
+@pytest.mark.parametrize("number", ["0044 20 7946 0958", "0033 1 99 00 12 34", "00 33 1 99 00 12 34", "0049 (0)30 2312 5123", "001-415-555-0171", "00442079460958"])
+def test_international_numbers_without_plus(number):
+    # Made up: numbers reserved for fiction.
+    for text in (number, f"call {number} now", f"+1 415-555-0171 / {number}", f"{number}, {number}"):
+        found = [(k, text[a:b]) for k, a, b in personal_data.find_personal_data(text, personal_data.trained_model()) if k != "phone"]
+        assert found == [("dialled_phone", number)] * text.count(number)
+
+
 def test_personal_data_in_documents(spark):
     # Made up: numbers reserved for fiction and an address that doesn't exist.
     texts = [*odd_texts(), "call (389) 555-5010 or +1 (389) 555-5010", "ann (at) mail (dot) example writes", "on 2024-05-01 at 10:00"]
