@@ -3,7 +3,7 @@
 Each language has a probability for every piece of a fixed public vocabulary.  A word's probability is
 the sum over all ways to cut it into pieces, which a forward pass computes; a text's is the product
 over its words.  The piece probabilities are fitted by expectation maximisation on a bounded sample of
-texts whose language is known.
+the texts of every known language.
 
 Words are runs of letters, lower-cased; a word begins with the vocabulary's word mark.  A letter that
 no piece covers is one unknown piece.  Texts that are null or have no letter are ``und`` with score 0,
@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from roadwatch.llm.corpus import read_table, text_batches
 
 MAX_PER_LANGUAGE = 500   # texts of each language that the pieces are fitted on
-MAX_LANGUAGES = 200
+LANGUAGE_BLOCK = 32      # languages that are fitted or scored at a time, which bounds the memory
 HELD_OUT_OF, HELD_OUT = 4, 2
 PIECE_CHARS = 8          # longer pieces of the vocabulary aren't used
 WORD_CHARS = 48          # longer words are cut into stretches of this length
@@ -35,6 +35,7 @@ ROUNDS = 4
 SMOOTHING = 0.1
 CHAR_SCALE = 16.0        # keeps products over long words within the range of a double
 KNOWN_WORDS = 400_000    # words whose probabilities a task remembers at a time
+KNOWN_SCORES = 20_000_000  # fewer words, if they have more probabilities than this
 
 WORD_MARK = "▁"
 _WORDS = re.compile(r"[^\W\d_]+")
@@ -88,7 +89,7 @@ class Model:
     def forward(self, cells: np.ndarray, scaled: np.ndarray) -> np.ndarray:
         """Summed probability of every prefix of each word, in each language."""
         size, _, words = cells.shape
-        reached = np.zeros((size + 1, words, len(self.languages)))
+        reached = np.zeros((size + 1, words, scaled.shape[2]))
         reached[0] = 1
         for start in range(size):
             for k in range(min(PIECE_CHARS, size - start)):
@@ -97,16 +98,17 @@ class Model:
                     reached[start + k + 1, some] += reached[start, some] * scaled[k, cells[start, k, some]]
         return reached
 
-    def scaled(self) -> np.ndarray:
-        return self.share[None] * (CHAR_SCALE ** np.arange(1, PIECE_CHARS + 1))[:, None, None]
+    def scaled(self, block: slice = slice(None)) -> np.ndarray:
+        return self.share[None, :, block] * (CHAR_SCALE ** np.arange(1, PIECE_CHARS + 1))[:, None, None]
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log probability of each word in each language."""
-        found = np.zeros((len(words), len(self.languages)))
-        scaled = self.scaled()
-        for at, stretch in _by_length(words):
-            total = self.forward(self.cells(stretch), scaled)[-1]
-            np.add.at(found, at, np.log(total) - len(stretch[0]) * np.log(CHAR_SCALE))
+        found = np.zeros((len(words), len(self.languages)), dtype=np.float64 if len(self.languages) <= LANGUAGE_BLOCK else np.float32)
+        for block in _blocks(len(self.languages)):
+            scaled = self.scaled(block)
+            for at, stretch in _by_length(words):
+                total = self.forward(self.cells(stretch), scaled)[-1]
+                np.add.at(found[:, block], at, np.log(total) - len(stretch[0]) * np.log(CHAR_SCALE))
         return found
 
     def text_scores(self, batch: list[str]) -> np.ndarray:
@@ -117,14 +119,18 @@ class Model:
         if self.scores is None or len(self.known) + len(fresh) > len(self.scores):
             fresh = list(distinct)
             self.known.clear()
-            self.scores = np.zeros((max(KNOWN_WORDS, len(fresh)), len(self.languages)), dtype=np.float32)
+            most = min(KNOWN_WORDS, KNOWN_SCORES // len(self.languages))
+            self.scores = np.zeros((max(most, len(fresh)), len(self.languages)), dtype=np.float32)
         start = len(self.known)
         self.scores[start:start + len(fresh)] = self.word_scores(fresh)
         self.known.update(zip(fresh, range(start, start + len(fresh))))
         sizes = [len(w) for w in words]
-        of_word = self.scores[np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=sum(sizes))]
-        text = np.repeat(np.arange(len(batch)), sizes)
-        return np.stack([np.bincount(text, of_word[:, k], len(batch)) for k in range(len(self.languages))], axis=1)
+        places = np.fromiter(map(self.known.__getitem__, chain.from_iterable(words)), dtype=np.int64, count=sum(sizes))
+        text, found = np.repeat(np.arange(len(batch)), sizes), []
+        for block in _blocks(len(self.languages)):
+            of_word = self.scores[:, block][places]
+            found += [np.bincount(text, of_word[:, k], len(batch)) for k in range(of_word.shape[1])]
+        return np.stack(found, axis=1)
 
     def predict(self, batch: list[str]) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each text and its probability."""
@@ -135,6 +141,10 @@ class Model:
         return [self.languages[k] if known else "und" for k, known in zip(best, lettered)], np.where(lettered, score, 0.0)
 
 
+def _blocks(languages: int) -> list[slice]:
+    return [slice(at, min(at + LANGUAGE_BLOCK, languages)) for at in range(0, languages, LANGUAGE_BLOCK)]
+
+
 def _by_length(words: list[str], most: int = 1 << 14) -> list[tuple[list[int], list[str]]]:
     """Marked words, long ones in stretches, in groups of one length with their places in ``words``."""
     groups: dict[int, list[tuple[int, str]]] = {}
@@ -198,23 +208,27 @@ def held_out(doc_id: Column) -> Column:
 
 
 def fit_on_documents(docs: DataFrame, pieces: list[str], per_language: int = MAX_PER_LANGUAGE) -> Model | None:
-    """A model from at most ``per_language`` documents of each language, none of them held out.
+    """A model of every language, from at most ``per_language`` documents of each, none of them held out.
 
-    The sample is the documents with the smallest hashed ids, so it is the same in every run.  At most
-    ``MAX_LANGUAGES`` languages are learned: those that come first by name.
+    The sample is the documents with the smallest hashed ids, so it is the same in every run.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    names = [r["lang"] for r in known.select("lang").distinct().orderBy("lang").limit(MAX_LANGUAGES).collect()]
-    picked = None
-    for name in names:
-        part = known.where(F.col("lang") == name).select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_language)
-        picked = part if picked is None else picked.union(part)
-    if picked is None:
+    known = known.select("lang", "text", "doc_id", F.xxhash64("doc_id").alias("place"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("doc_id", 0.02).alias("n")).orderBy("lang").collect()
+    # Hashes are spread evenly, so that the documents up to this one are surely enough, and few more.
+    enough = 1.5 * per_language + 50
+    last = [(r["lang"], int(enough / r["n"] * 2**64) - 2**63 if r["n"] > enough else 2**63 - 1) for r in sizes]
+    models = []
+    for block in _blocks(len(last)):
+        upto = docs.sparkSession.createDataFrame(last[block], "lang string, last long")
+        near: dict[str, dict[tuple, set[str]]] = {}
+        for row in known.join(F.broadcast(upto), "lang").where("place <= last").select("lang", "place", "doc_id", "text").distinct().collect():
+            near.setdefault(row["lang"], {}).setdefault((row["place"], row["doc_id"]), set()).add(row["text"])
+        samples = {lang: sorted(set().union(*(found[k] for k in sorted(found)[:per_language]))) for lang, found in near.items()}
+        models.append(train(samples, pieces))
+    if not models:
         return None
-    samples: dict[str, list[str]] = {}
-    for row in known.join(F.broadcast(picked.distinct()), "doc_id").select("lang", "text").distinct().collect():
-        samples.setdefault(row["lang"], []).append(row["text"])
-    return train(samples, pieces)
+    return Model([k for m in models for k in m.languages], models[0].hashes, np.concatenate([m.share for m in models], axis=1))
 
 
 def document_languages(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

@@ -173,6 +173,20 @@ def test_language_of_held_out_texts(spark):
     assert language_id.fit_on_documents(docs.limit(0), ["a"]) is None
 
 
+def test_every_language_is_learned(spark):
+    # Made-up languages, each with a few syllables of its own; the last by name has most documents.
+    rng, rows = random.Random(9), []
+    parts = {f"l{k:03}": ["".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(3)) for _ in range(4)] for k in range(230)}
+    for lang in [*parts] * 8 + ["l229"] * 100:
+        rows.append((len(rows), " ".join("".join(rng.choices(parts[lang], k=2)) for _ in range(12)), lang, "made up", None))
+    docs = spark.createDataFrame(rows, SCHEMA)
+    model = language_id.fit_on_documents(docs, language_id.read_pieces(), 20)
+    assert model.languages == sorted(parts)
+    names, scores = model.predict([r[1] for r in rows])
+    assert np.mean([name == r[2] for name, r in zip(names, rows)]) >= 0.98 and scores.min() > 0
+    assert {name for name, r in zip(names, rows) if r[2] == "l229"} == {"l229"}
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces = [language_id.WORD_MARK, language_id.WORD_MARK + "a", "a", "b", "ab", "ba", "aba"]
     model = language_id.train({"x": ["abab ba a"], "y": ["bb ab"]}, pieces)
