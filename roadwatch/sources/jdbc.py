@@ -1,7 +1,7 @@
-"""Relational stores: the area dimension and result tables over JDBC.
+"""Relational stores: the area dimension over JDBC.
 
-Spark's JDBC source and writer do the work; the driver jar of the store must be on the
-classpath.
+Spark's JDBC source does the work; the driver jar of the store must be on the classpath.
+Results are stored as Parquet only.
 """
 
 from __future__ import annotations
