@@ -14,6 +14,7 @@ benchmark leaves every document clean, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.llm.corpus import read_table, sha256_hex, texts
+from roadwatch.session import run_folder
 
 WINDOW_WORDS = 10
 SHARD_WORDS = 1 << 20
@@ -167,31 +169,38 @@ def _prepared(items: list[tuple[int, str]], width: int) -> Suffixes | None:
     return _last[1]
 
 
-def match_columns(text: Column, benchmark: DataFrame, width: int = WINDOW_WORDS) -> dict[str, Column]:
-    """``n_words`` of a text and ``matches``, its longest verbatim matches with benchmark items.
+def _search_blocks(docs: DataFrame, benchmark: DataFrame, text: str, width: int,
+                   keep: Callable[[DataFrame, Column, bool], DataFrame]) -> DataFrame:
+    """``docs`` after ``keep(docs, found, first)`` for each block of the benchmark.
 
-    The items go to the executors in blocks of about ``BLOCK_CHARS`` characters, so no more than
-    a block is ever read by the Spark driver at once; every block is searched in all documents.
+    The items go to the executors in blocks of about ``BLOCK_CHARS`` characters.  Each block's outcome is
+    written to the shared checkpoint folder before the next block is read, so the Spark driver never
+    holds more than one.
     """
     items = benchmark.select("item_id", F.coalesce("text", F.lit("")).alias("text")).distinct()
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + chars // BLOCK_CHARS
-    found = []
+    folder = run_folder(docs.sparkSession, "benchmark_matches") if blocks > 1 else None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = [(NO_ID if r["item_id"] is None else r["item_id"], r["text"]) for r in part.toLocalIterator()]
-        found.append(_matches_column(text, rows, width))
-    return {"n_words": found[0]["n_words"], "matches": F.concat(*[f["matches"] for f in found])}
+        docs = keep(docs, _matches_column(F.col(text), rows, width), block == 0)
+        del rows
+        if block < blocks - 1:
+            docs.write.parquet(f"{folder}/{block}")
+            docs = docs.sparkSession.read.schema(docs.schema).parquet(f"{folder}/{block}")
+    return docs
 
 
 def find_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", width: int = WINDOW_WORDS) -> DataFrame:
-    """``docs`` with the columns ``n_words`` and ``matches``."""
-    return docs.withColumns(match_columns(F.col(text), benchmark, width))
+    """``docs`` with ``n_words`` of the text and ``matches``, its longest verbatim matches with benchmark items."""
+    return _search_blocks(docs, benchmark, text, width, lambda some, found, first: some.withColumns({
+        "n_words": found["n_words"], "matches": found["matches"] if first else F.concat("matches", found["matches"])}))
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", width: int = WINDOW_WORDS) -> DataFrame:
     """The documents that share no window of words with a benchmark item, with their columns unchanged."""
-    return docs.where(F.size(match_columns(F.col(text), benchmark, width)["matches"]) == 0)
+    return _search_blocks(docs, benchmark, text, width, lambda some, found, first: some.where(F.size(found["matches"]) == 0))
 
 
 def words_in_matches(matches: Column) -> Column:

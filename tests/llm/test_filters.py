@@ -134,8 +134,15 @@ def test_benchmark_in_several_blocks(spark, monkeypatch):
     docs = documents(spark, [prose(s, 40) for s in range(6)])
     bench = spark.createDataFrame([(s, prose(s, 15)) for s in range(0, 12, 2)], "item_id long, text string")
     monkeypatch.setattr(decontamination, "BLOCK_CHARS", 100)
-    found = decontamination.find_matches(docs, bench).collect()
+    matches = decontamination.find_matches(docs, bench)
+    found = matches.collect()
     assert {r["doc_id"]: [m["item_id"] for m in r["matches"]] for r in found} == {1: [0], 2: [], 3: [2], 4: [], 5: [4], 6: []}
+    left = decontamination.remove_contaminated(docs, bench)
+    assert sorted(r["doc_id"] for r in left.collect()) == [2, 4, 6] and left.columns == docs.columns
+    # The plan has one function, so the items of only one block are held.
+    for table in (matches, left):
+        functions = re.findall(r"\bof\(text#\d+\)#\d+", table._jdf.queryExecution().optimizedPlan().toString())
+        assert len(set(functions)) == 1
 
 
 def test_source_budgets_fill_siblings_first(spark):
