@@ -40,15 +40,17 @@ SEGMENT_GROUPS = 9       # of digits
 TRAINING_LINES = 4000
 PASSES = 4
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# A run of characters that leads to no match is consumed as a whole, so that long runs are read once:
+# only matches with a group are addresses.
+_EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+)?")
+_IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGITS = re.compile(r"[^0-9]+")
 
 # Stretches that the model looks at: seven digits or more with little between them, or a spelled-out dot.
 _NUMBERS = re.compile(r"(?:\(\x20?)?[0-9](?:[\x20().+/-]{0,3}[0-9]){6,}")
-_SPELLED = re.compile(r"[\w.-]+\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?[\w-]+(?:\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?\w+)+", re.I)
+_SPELLED = re.compile(r"[\w.-]++(\x20?(?:\(at\)|\[at\]|\x20at\x20)\x20?[\w-]++(?:\x20?(?:\(dot\)|\[dot\]|\x20dot\x20)\x20?\w++)+)?", re.I)
 _DIALLED = re.compile(r"00\x20?[1-9]")
 _TOKENS = re.compile(r"[0-9]+|[^\W\d_]+|\s+|.", re.S)
 
@@ -63,7 +65,7 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     """Matches of the four patterns, by kind and then by start."""
     found = []
     if "@" in text:
-        found += [("email", *m.span()) for m in _EMAIL.finditer(text)]
+        found += [("email", *m.span()) for m in _EMAIL.finditer(text) if m[1]]
     if not any(d in text for d in "0123456789"):
         return found
     found += [("ip", *m.span()) for m in _IP.finditer(text) if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split(".")))]
@@ -231,7 +233,7 @@ def _stretches(text: str, taken: Iterable[tuple[int, int]] = ()) -> list[tuple[i
     found = [m.span() for a, b in free for m in _NUMBERS.finditer(text, a, b)]
     lower = text.lower()
     if any(dot in lower for dot in (" dot ", "(dot)", "[dot]")):
-        found += [m.span() for a, b in free for m in _SPELLED.finditer(text, a, b)]
+        found += [m.span() for a, b in free for m in _SPELLED.finditer(text, a, b) if m[1]]
     return found
 
 

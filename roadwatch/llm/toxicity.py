@@ -25,6 +25,7 @@ from roadwatch.llm.corpus import batches, read_table, text_batches
 
 MAX_PER_CLASS = 3000   # labelled documents of each class that a model is fitted on
 HELD_OUT_OF = 5        # one document in five, by checksum of its id, is never learned from
+LEAST_KEPT_OUT = 50     # labelled documents from which on some are kept out of training for the curve
 PASSAGE_CHARS = 120
 NGRAMS = (3, 4, 5)
 BUCKET_BITS = 17
@@ -126,7 +127,8 @@ def train(items: list[str], toxic: np.ndarray, toxic_share: float | None = None,
     past = np.full(1 << BUCKET_BITS, DAMPING, dtype=np.float32)
     past_softmax = 1e-3
     order = rng.permutation(len(items))
-    kept_out, learned = order[:len(order) // 5], order[len(order) // 5:]
+    # Too few labels to keep any out: the curve is then fitted on the documents learned from.
+    kept_out, learned = (order[:len(order) // 5], order[len(order) // 5:]) if len(order) >= LEAST_KEPT_OUT else (order, order)
     for epoch in range(EPOCHS):
         weight = vectors @ (softmax[:, 1] - softmax[:, 0])
         for at in np.array_split(rng.permutation(learned), max(1, len(learned) // BATCH)):
