@@ -21,6 +21,7 @@ from roadwatch.llm.corpus import let, read_table, words_of
 
 WINDOW_WORDS = 8
 SAMPLE_ROWS = 1000
+REPORTED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 Measures = Mapping[str, Column]
 Rule = Callable[[Measures], Column]
@@ -114,16 +115,21 @@ def filter_quality(docs: DataFrame, rules: Mapping[str, Rule] = RULES, text: str
 
 
 def quality_report(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Each document with its measures, whether a base rule fails, and the cascade's verdict."""
+    """Each document with the ``REPORTED`` measures, whether a base rule fails, and the cascade's verdict.
+
+    What only the rules look at is measured within the cascade, for texts that get as far.
+    """
     order = cascade_order(docs, RULES, text)
-    names = list(measures(F.col(text)))
-    measured = docs.withColumns(measures(F.col(text)))
-    found = {name: F.col(name) for name in names}
+    of_words = let(words_of(F.col(text)), lambda words: F.struct(*[
+        measures(F.col(text), words)[name].alias(name) for name in ("n_words", "word_chars", "n_repeat_words")]))
+    found = measures(F.col(text))
+    measured = docs.withColumn("of_words", of_words).withColumns({
+        name: F.col(f"of_words.{name}") if name in ("n_words", "word_chars", "n_repeat_words") else found[name] for name in REPORTED})
+    found |= {name: F.col(name) for name in REPORTED}
     base_failed = BASE_RULES["too_short"](found) | BASE_RULES["repetitive"](found)
-    return measured.withColumns({"base_failed": base_failed, "kept": rejected_by(order, RULES, found).isNull()})
+    return measured.withColumns({"base_failed": base_failed, "kept": rejected_by(order, RULES, found).isNull()}).drop("of_words")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality measures and verdict of every document."""
-    return quality_report(read_table(spark, folder, "documents").select("doc_id", "text")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+    return quality_report(read_table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", *REPORTED, "base_failed", "kept")

@@ -35,7 +35,7 @@ from roadwatch.session import checkpoint_root
 LEAST_DOCUMENTS = 10
 TOP_TERMS = 10
 SHARE_OF = 1_000_000_000
-SHARD_TERMS = 1 << 17
+SHARD_TERMS = 1 << 14
 BLOCK_BYTES = 64 << 20
 HELD_TERMS = 1 << 18      # distinct terms that a task holds before it passes its counts on
 HELD_SLOTS = 1 << 23      # dense slots, likewise

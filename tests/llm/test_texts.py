@@ -8,6 +8,7 @@ import io
 import json
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -99,6 +100,23 @@ def test_personal_data_patterns():
     assert personal_data.pattern_spans("9" * 10_000 + ".1.1.1") == []
 
 
+@pytest.mark.parametrize("text,kinds", [
+    ("9" * 1_000_000, []), ("a" * 1_000_000 + " x@example.org", ["email"]), ("0f" * 500_000 + " dot ", []), ("1." * 300_000, ["ip"] * 75_000)])
+def test_long_runs_of_characters_are_read_once(text, kinds):
+    began = time.perf_counter()
+    assert [kind for kind, _, _ in personal_data.find_personal_data(text, personal_data.trained_model())] == kinds
+    assert time.perf_counter() - began < 10
+
+
+def test_addresses_in_random_text():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(?:\.[0-9]+){3}"}
+    rng = random.Random(2)
+    for _ in range(20_000):
+        text = "".join(rng.choice("12..a@-_ é") for _ in range(rng.randint(1, 30)))
+        found = personal_data.pattern_spans(text)
+        assert [(k, text[a:b]) for k, a, b in found] == [(k, m) for k, pattern in plain.items() for m in re.findall(pattern, text)], text
+
+
 def test_segment_model_on_unseen_lines():
     model, rng, right = personal_data.trained_model(), random.Random(12345), 0
     for _ in range(1000):
@@ -157,6 +175,14 @@ def test_toxicity_knows_unseen_spellings(spark):
     assert one_class.score(["anything", ""]).max() < 0.01
 
 
+@pytest.mark.parametrize("toxic,other", [(0, 0), (0, 1), (1, 0), (1, 1), (1, 3), (3, 2), (12, 12)])
+def test_toxicity_with_few_labels(toxic, other):
+    # Made-up insults.
+    items = [f"you grubbel{i}" for i in range(toxic)] + [prose(i, 9) for i in range(other)]
+    scores = toxicity.train(items, np.array([1.0] * toxic + [0.0] * other)).score(["you grubbel", "", prose(99, 9)])
+    assert np.isfinite(scores).all() and scores.min() >= 0 and scores.max() <= 1
+
+
 def test_language_of_held_out_texts(spark):
     parts = {"aa": ["the", "ing", "and", "er", "ed", "wh"], "bb": ["der", "sch", "ung", "ein", "lich"], "cc": ["que", "ción", "los", "ado"]}
     rng, rows = random.Random(8), []
