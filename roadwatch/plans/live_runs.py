@@ -41,10 +41,10 @@ def _windows(spark, folder, job, agg_of, keys):
     return LV.latest_windows(spark, f"{run}/windows", keys)
 
 
-def _counts(spark, folder, job, count, keys, sums):
+def _counts(spark, folder, job, count, keys, sums, follow=FD.passage_changes):
     run = run_folder(spark, job)
     paths = _ingest(spark, folder, run)
-    LV.start_partial_counts(FD.passage_stream(spark, paths), count, f"{run}/counts", f"{run}/checkpoints/counts",
+    LV.start_partial_counts(follow(spark, paths), count, f"{run}/counts", f"{run}/checkpoints/counts",
                             available_now=True).awaitTermination()
     return LV.total_counts(spark, f"{run}/counts", keys, sums)
 
@@ -69,16 +69,16 @@ def live_busiest_monitors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_road_congestion(spark: SparkSession, folder: str) -> DataFrame:
-    counts = _counts(spark, folder, "live_road_congestion", LV.road_speed_counts, ["road_id", "window_start"], ["passages", "speed_sum"])
+    counts = _counts(spark, folder, "live_road_congestion", LV.road_speed_counts, ["road_id", "window_start"], ["passages", "speed_sum"], FD.passage_stream)
     return LV.congestion_spells(counts, T.speed_limits(spark, folder))
 
 
 def live_watchlist_hits(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "live_watchlist_hits")
     paths = _ingest(spark, folder, run)
-    LV.start_watchlist_alerts(FD.passage_stream(spark, paths), lambda s: T.watchlist(s, folder),
+    LV.start_watchlist_alerts(FD.passage_changes(spark, paths), lambda s: T.watchlist(s, folder),
                               f"{run}/hits", f"{run}/checkpoints/hits", available_now=True).awaitTermination()
-    return spark.read.parquet(f"{run}/hits").drop("batch_id")
+    return LV.current_hits(spark, f"{run}/hits")
 
 
 def stream_bucket_index(spark: SparkSession, folder: str) -> DataFrame:

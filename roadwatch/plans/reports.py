@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadwatch.operators import buckets as B
 from roadwatch.operators import cooccurrence as CO
+from roadwatch.operators import detours as D
 from roadwatch.operators import funnel as FU
 from roadwatch.operators import health as H
 from roadwatch.operators import limits as L
@@ -429,6 +430,12 @@ def convoy_groups(spark: SparkSession, folder: str, start_date=None, end_date=No
     return G.convoy_groups(_valid(spark, folder, start_date, end_date), window_seconds, min_monitors)
 
 
+def road_closure_detours(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
+    """For each road link, the shortest way round if it closes, and the extra distance for the range's traffic."""
+    transitions = TJ.monitor_transition_counts(_valid(spark, folder, start_date, end_date))
+    return D.road_closure_detours(T.road_links(spark, folder), transitions)
+
+
 def monitor_flow_forecast(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     return PR.monitor_flow_forecast(_valid(spark, folder, start_date, end_date))
 

@@ -13,7 +13,9 @@ Every write of micro-batch N replaces exactly the ``batch_id=N`` partitions it o
 replayed after a failure rewrites the same rows: the sinks are idempotent and, with the query's
 checkpoint, a restart neither loses nor doubles rows.  Equal values have the same date and copies of
 a record the same arrival day, so repeats are looked up in exactly those partitions.  A copy that
-arrived earlier but is processed later is stored as a correction, which ``stored_passages`` applies.
+arrived earlier but is processed later is stored as a correction, with the identity and arrival of the copy
+it replaces: ``stored_passages`` applies corrections, and ``passage_changes`` streams them to the live
+jobs that depend on the arrival.
 """
 
 from __future__ import annotations
@@ -35,7 +37,9 @@ PASSAGE_OUT = ["topic", "kafka_partition", "msg_offset", "date", "monitor_id", "
 ARRIVAL = ["received_at", "topic", "kafka_partition", "msg_offset"]
 PASSAGE_SCHEMA = ("topic string, kafka_partition int, msg_offset bigint, monitor_id string, camera_id string, "
                   "car string, action_time timestamp_ntz, speed int, road_id string, area_id string, "
-                  "received_at timestamp_ntz, value string, correction boolean, date date, batch_id int")
+                  "received_at timestamp_ntz, value string, "
+                  "replaces struct<received_at:timestamp_ntz,topic:string,kafka_partition:int,msg_offset:bigint>, "
+                  "date date, batch_id int")
 QUARANTINE_SCHEMA = ("topic string, kafka_partition int, msg_offset bigint, reason string, value string, "
                      "received_at timestamp_ntz, received_date date, batch_id int")
 QUARANTINE_OUT = ["topic", "kafka_partition", "msg_offset", "reason", "value", "received_at"]
@@ -127,14 +131,14 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
         if earlier is not None:
             first = earlier.groupBy("value").agg(F.min(arrival).alias("first_arrival"))
             kept = kept.join(first, "value", "left").where(F.col("first_arrival").isNull() | (arrival < F.col("first_arrival")))
-            kept = kept.withColumn("correction", F.col("first_arrival").isNotNull())
+            kept = kept.withColumn("replaces", F.col("first_arrival"))
         else:
-            kept = kept.withColumn("correction", F.lit(False))
+            kept = kept.withColumn("replaces", F.when(F.lit(False), arrival))
         quarantined = typed.where(~is_valid)
         earlier = _stored(spark, paths.quarantine, QUARANTINE_SCHEMA, "received_date", days["quarantine"], batch_id)
         if earlier is not None:
             quarantined = quarantined.join(earlier.select(*IDENTITY), IDENTITY, "left_anti")
-        _write(kept.select(*PASSAGE_OUT, "value", "correction"), batch_id, "date", paths.passages)
+        _write(kept.select(*PASSAGE_OUT, "value", "replaces"), batch_id, "date", paths.passages)
         _write(quarantined.select(*QUARANTINE_OUT, "received_date"), batch_id, "received_date", paths.quarantine)
     finally:
         typed.unpersist()
@@ -180,12 +184,31 @@ def stored_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(paths.quarantine).select(*QUARANTINE_OUT)
 
 
-def passage_stream(spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The kept passages as a stream, each value once, for the live jobs that follow the ingest."""
+def _follow_passages(spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int | None) -> DataFrame:
     reader = spark.readStream.schema(PASSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(paths.passages).where("NOT correction").select(*PASSAGE_OUT)
+    return reader.parquet(paths.passages)
+
+
+def passage_stream(spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The kept passages as a stream, each value once, for live jobs that look at the passage and not at its arrival."""
+    return _follow_passages(spark, paths, max_files_per_trigger).where("replaces IS NULL").select(*PASSAGE_OUT)
+
+
+def passage_changes(spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The kept passages as a stream of changes, for live jobs that depend on identity or arrival.
+
+    ``change`` is 1 for a passage that is new and -1 for one that an earlier copy replaces; the copy follows
+    with 1.  Whatever is added up over ``change`` agrees with ``stored_passages``, however the feed is cut
+    into micro-batches.
+    """
+    rows = _follow_passages(spark, paths, max_files_per_trigger)
+    own = F.struct(*[F.col(c) for c in ARRIVAL], F.lit(1).alias("change"))
+    old = F.struct(*[F.col(f"replaces.{c}").alias(c) for c in ARRIVAL], F.lit(-1).alias("change"))
+    changes = F.explode(F.when(F.col("replaces").isNull(), F.array(own)).otherwise(F.array(old, own)))
+    return rows.select(*[c for c in PASSAGE_OUT if c not in ARRIVAL], changes.alias("_of")).select(
+        *[F.col(f"_of.{c}") if c in ARRIVAL else F.col(c) for c in PASSAGE_OUT], "_of.change")
 
 
 # Reference SQL (DuckDB) of a replay of the stored feed, as one batch, over ``flow_messages``.

@@ -5,13 +5,14 @@ replay, so a restart doubles nothing.  Windows on event time run as streaming ag
 mode: the current value of a window is its row from the latest batch that touched it, and a
 watermark bounds their state.  Windows on arrival time, which no passage may miss, need neither
 state nor watermark: each micro-batch stores its own counts and sums, which are added up on reading.
+They follow the stream of changes, so a passage leaves its old window when an earlier copy turns up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions import timekeys as K
@@ -56,8 +57,9 @@ def start_partial_counts(passages: DataFrame, count: Callable[[DataFrame], DataF
 
 
 def total_counts(spark: SparkSession, path: str, keys: list[str], sums: list[str]) -> DataFrame:
-    """Counts and sums of all micro-batches, added up for each key."""
-    return spark.read.parquet(path).groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+    """Counts and sums of all micro-batches, added up for each key that still counts something; the count comes first."""
+    totals = spark.read.parquet(path).groupBy(*keys).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums])
+    return totals.where(F.col(sums[0]) != 0)
 
 
 def _event_time(df: DataFrame, time_col: str, watermark: str | None) -> DataFrame:
@@ -70,6 +72,11 @@ def _event_time(df: DataFrame, time_col: str, watermark: str | None) -> DataFram
     return out.withWatermark("_t", watermark) if watermark else out
 
 
+def _change(passages: DataFrame) -> Column:
+    """What a row adds to a count: its ``change`` in a stream of changes, else 1."""
+    return F.col("change") if "change" in passages.columns else F.lit(1)
+
+
 def _bounds(w: str = "w"):
     return [F.col(f"{w}.start").cast("timestamp_ntz").alias("window_start"),
             F.col(f"{w}.end").cast("timestamp_ntz").alias("window_end")]
@@ -80,7 +87,7 @@ def speed_sums(passages: DataFrame, time_col: str, size: str = "1 minute", slide
     """Per (sliding window, monitor): passages with a known speed and their speed sum."""
     rows = _event_time(passages.where(F.col("speed") >= 0), time_col, watermark)
     agg = rows.groupBy(F.window("_t", size, slide).alias("w"), "monitor_id").agg(
-        F.count(F.lit(1)).alias("car_count"), F.sum("speed").cast("bigint").alias("speed_sum"))
+        F.sum(_change(passages)).cast("bigint").alias("car_count"), F.sum(F.col("speed") * _change(passages)).cast("bigint").alias("speed_sum"))
     return agg.select(*_bounds(), "monitor_id", "car_count", "speed_sum")
 
 
@@ -110,7 +117,7 @@ def area_flow_windows(passages: DataFrame, size: str = "5 minutes", watermark: s
 def monitor_arrival_counts(passages: DataFrame, size: str = "10 minutes") -> DataFrame:
     """Per (tumbling arrival-time window, monitor): passages."""
     agg = _event_time(passages, "received_at", None).groupBy(
-        F.window("_t", size).alias("w"), "monitor_id").agg(F.count(F.lit(1)).alias("passages"))
+        F.window("_t", size).alias("w"), "monitor_id").agg(F.sum(_change(passages)).cast("bigint").alias("passages"))
     return agg.select(*_bounds(), "monitor_id", "passages")
 
 
@@ -130,18 +137,28 @@ def watchlist_hits(batch: DataFrame, watchlist: DataFrame) -> DataFrame:
         "topic", "kafka_partition", "msg_offset", "car", "monitor_id", "camera_id", "action_time", "received_at")
 
 
-def start_watchlist_alerts(passages: DataFrame, read_watchlist, path: str, checkpoint: str,
+def start_watchlist_alerts(changes: DataFrame, read_watchlist, path: str, checkpoint: str,
                            trigger_seconds: int = 5, available_now: bool = False):
-    """Alert on listed plates; the watch-list is read afresh for every micro-batch.
+    """Alert on listed plates in a stream of changes; the watch-list is read afresh for every micro-batch.
 
     ``read_watchlist`` is a function of the session returning the current list; a list that
     cannot be read fails the batch loudly.  Hits are written under ``batch_id=N``, so a replayed
-    batch replaces its own hits.
+    batch replaces its own hits.  A passage that an earlier copy replaces is taken back with ``change`` -1,
+    whether or not it was a hit, and the copy is judged by its own arrival; see ``current_hits``.
     """
     def hits(batch: DataFrame) -> DataFrame:
-        return watchlist_hits(batch, read_watchlist(batch.sparkSession))
+        added = watchlist_hits(batch.where("change = 1"), read_watchlist(batch.sparkSession)).withColumn("change", F.lit(1))
+        return added.union(batch.where("change = -1").select(added.columns))
+
+    return start_partial_counts(changes, hits, path, checkpoint, trigger_seconds, available_now)
 
-    return start_partial_counts(passages, hits, path, checkpoint, trigger_seconds, available_now)
+
+def current_hits(spark: SparkSession, path: str) -> DataFrame:
+    """The hits of all micro-batches, without those taken back."""
+    log = spark.read.parquet(path)
+    identity = ["topic", "kafka_partition", "msg_offset"]
+    taken_back = log.where("change = -1").select(*identity)
+    return log.where("change = 1").join(taken_back, identity, "left_anti").drop("change", "batch_id")
 
 
 def start_bucket_index(passages: DataFrame, root: str, checkpoint: str, trigger_seconds: int = 5,

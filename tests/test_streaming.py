@@ -66,10 +66,10 @@ def test_ingest_quarantine_restart_and_windows(spark, scratch_dir):
 
     # Watch-list: the plate is listed from 08:00:40, so only the later passage alerts.
     listed = [("沪B00002", dt.datetime(2026, 6, 27, 8, 0, 40), None), ("沪B00002 ", dt.datetime(2026, 6, 1), None)]
-    LV.start_watchlist_alerts(FD.passage_stream(spark, paths),
+    LV.start_watchlist_alerts(FD.passage_changes(spark, paths),
                               lambda s: s.createDataFrame(listed, T.WATCHLIST_SCHEMA),
                               f"{run}/hits", f"{run}/hck", available_now=True).awaitTermination()
-    hits = spark.read.parquet(f"{run}/hits").collect()
+    hits = LV.current_hits(spark, f"{run}/hits").collect()
     assert [(h.car, h.msg_offset) for h in hits] == [("沪B00002", 4)]
 
 
@@ -85,6 +85,9 @@ BATCHES = [
      _msg("traffic_west", 1, 1, _value("0001", "沪D00004", "08:00:03", "10"), 6)],
 ]
 
+# Listed after the earliest copy of the first passage arrived, but before the one that was processed first.
+LISTED = [(car, dt.datetime(2026, 6, 27, 8, 30), None) for car in ("沪A00001", "沪C00003", "沪D00004")]
+
 
 def test_resent_and_lagging_records_count_once(spark, scratch_dir):
     feed, run = os.path.join(scratch_dir, "lagging"), os.path.join(scratch_dir, "lagging-run")
@@ -93,17 +96,25 @@ def test_resent_and_lagging_records_count_once(spark, scratch_dir):
     for number, rows in enumerate(BATCHES):
         spark.createDataFrame(rows, T.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{feed}/flow_messages.parquet")
         FD.start_ingest(FD.read_feed_files(spark, feed), paths, available_now=True).awaitTermination()
-        stream = FD.passage_stream(spark, paths)
-        LV.start_partial_counts(stream, LV.monitor_arrival_counts, f"{run}/counts", f"{run}/cck", available_now=True).awaitTermination()
+        stream, changes = FD.passage_stream(spark, paths), FD.passage_changes(spark, paths)
+        LV.start_partial_counts(changes, LV.monitor_arrival_counts, f"{run}/counts", f"{run}/cck", available_now=True).awaitTermination()
+        LV.start_partial_counts(changes, lambda s: LV.speed_sums(s, "received_at"), f"{run}/speeds", f"{run}/sck", available_now=True).awaitTermination()
+        LV.start_watchlist_alerts(changes, lambda s: s.createDataFrame(LISTED, T.WATCHLIST_SCHEMA), f"{run}/hits", f"{run}/hck", available_now=True).awaitTermination()
         LV.start_bucket_index(stream, f"{run}/index", f"{run}/ick", available_now=True).awaitTermination()
         if number == 0:
             before = {f: os.stat(f).st_mtime_ns for d, _, names in os.walk(f"{run}/index") for f in (os.path.join(d, n) for n in names) if "/day=" in f}
     kept = {r.car: (r.topic, r.msg_offset) for r in FD.stored_passages(spark, paths).collect()}
     assert kept == {"沪A00001": ("traffic_west", 0), "沪B00002": ("traffic_east", 1), "沪C00003": ("traffic_east", 2), "沪D00004": ("traffic_west", 1)}
     assert {r.value[-2:]: r.reason for r in FD.stored_quarantine(spark, paths).collect()} == {"\t\t": "field_count"}
-    counts = LV.total_counts(spark, f"{run}/counts", ["window_start", "monitor_id"], ["passages"]).collect()
-    assert sum(r.passages for r in counts if r.monitor_id == "0001") == 3
-    assert {r.window_start.hour for r in counts if r.monitor_id == "0001"} == {8, 9}
+    # However the feed is cut into micro-batches, live results are those of the stored passages.
+    stored, window = FD.stored_passages(spark, paths), ["window_start", "window_end", "monitor_id"]
+    for log, sums, count in (("counts", ["passages"], LV.monitor_arrival_counts), ("speeds", ["car_count", "speed_sum"], lambda s: LV.speed_sums(s, "received_at"))):
+        live = LV.total_counts(spark, f"{run}/{log}", window, sums)
+        assert sorted(map(tuple, live.collect())) == sorted(map(tuple, count(stored).collect()))
+    counts = LV.total_counts(spark, f"{run}/counts", window, ["passages"]).where("monitor_id = '0001'")
+    assert {r.window_start.hour: r.passages for r in counts.collect()} == {8: 2, 9: 1}
+    hits = {(r.car, r.received_at.hour) for r in LV.current_hits(spark, f"{run}/hits").collect()}
+    assert hits == {("沪C00003", 9)}
     index = LV.read_bucket_index(spark, f"{run}/index").where("monitor_id = '0001'").collect()
     assert sorted(len(r.cars) for r in index) == [1, 2]
     assert all(os.stat(f).st_mtime_ns == t for f, t in before.items())
@@ -116,9 +127,9 @@ def test_feed_without_matches_gives_empty_tables(spark, scratch_dir):
     _write(spark, [_msg("traffic_debug", 0, 0, "no part of the feed", 1)], f"{feed}/flow_messages.parquet")
     FD.start_ingest(FD.read_feed_files(spark, feed), paths, available_now=True).awaitTermination()
     assert FD.stored_passages(spark, paths).count() == 0 and FD.stored_quarantine(spark, paths).count() == 0
-    LV.start_watchlist_alerts(FD.passage_stream(spark, paths), lambda s: s.createDataFrame([], T.WATCHLIST_SCHEMA),
+    LV.start_watchlist_alerts(FD.passage_changes(spark, paths), lambda s: s.createDataFrame([], T.WATCHLIST_SCHEMA),
                               f"{run}/hits", f"{run}/hck", available_now=True).awaitTermination()
-    hits = spark.read.parquet(f"{run}/hits")
+    hits = LV.current_hits(spark, f"{run}/hits")
     assert hits.count() == 0 and "car" in hits.columns
 
 
