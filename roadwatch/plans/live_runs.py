@@ -9,9 +9,11 @@ Kafka source and a processing-time trigger instead.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadwatch.session import run_folder
 from roadwatch.sources import tables as T
+from roadwatch.streaming import compaction as CP
 from roadwatch.streaming import feed as FD
 from roadwatch.streaming import live as LV
 
@@ -87,3 +89,20 @@ def stream_bucket_index(spark: SparkSession, folder: str) -> DataFrame:
     LV.start_bucket_index(FD.passage_stream(spark, paths), f"{run}/index", f"{run}/checkpoints/index",
                           available_now=True).awaitTermination()
     return LV.read_bucket_index(spark, f"{run}/index")
+
+
+def compact_live_stores(spark: SparkSession, paths: FD.IngestPaths, index_root: str, as_of=None, close_after_hours: int = 36) -> DataFrame:
+    """Merge the parts of closed days in the passage store and the vehicle index.
+
+    ``as_of`` defaults to the latest arrival of a kept passage.  One row for each store and closed day: the
+    rows that readers find, and the files they open before and after.
+    """
+    if as_of is None:
+        as_of = FD.stored_passages(spark, paths).agg(F.max("received_at")).first()[0]
+    merged = CP.merge_closed_days(spark, paths.passage_store, as_of, close_after_hours)
+    entries = CP.merge_closed_days(spark, LV.index_store(index_root), as_of, close_after_hours, LV.whole_entries)
+    found = {"passages": (merged, FD.stored_passages(spark, paths).select(F.col("date").alias("day"))),
+             "index": (entries, LV.read_bucket_index(spark, index_root).select(F.to_date("range_start").alias("day")))}
+    report = [days.join(rows.groupBy("day").agg(F.count("*").alias("row_count")), "day").select(
+        F.lit(store).alias("store"), F.col("day").alias("date"), "row_count", "parts_before", "parts_after") for store, (days, rows) in found.items()]
+    return report[0].union(report[1])

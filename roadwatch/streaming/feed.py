@@ -22,13 +22,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadwatch.functions import cleaning as C
 from roadwatch.operators import prepare as P
 from roadwatch.sources import tables as T
+from roadwatch.streaming.compaction import Store, read_parts
 
 FEED_TOPICS = ["traffic_east", "traffic_west"]
 IDENTITY = ["topic", "kafka_partition", "msg_offset"]
@@ -114,6 +114,14 @@ class IngestPaths:
     quarantine: str
     checkpoint: str
 
+    @property
+    def passage_store(self) -> Store:
+        return Store(self.passages, PASSAGE_SCHEMA, "date")
+
+    @property
+    def quarantine_store(self) -> Store:
+        return Store(self.quarantine, QUARANTINE_SCHEMA, "received_date")
+
 
 def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
     """Process one micro-batch into the passage and quarantine tables, idempotently by batch id."""
@@ -127,7 +135,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
                          F.collect_set(F.when(~is_valid, F.col("received_date"))).alias("quarantine")).first()
         arrival = F.struct(*ARRIVAL)
         kept = first_per(typed.where(is_valid), ["value"], [F.col(c) for c in ARRIVAL])
-        earlier = _stored(spark, paths.passages, PASSAGE_SCHEMA, "date", days["passages"], batch_id)
+        earlier = _stored(spark, paths.passage_store, days["passages"], batch_id)
         if earlier is not None:
             first = earlier.groupBy("value").agg(F.min(arrival).alias("first_arrival"))
             kept = kept.join(first, "value", "left").where(F.col("first_arrival").isNull() | (arrival < F.col("first_arrival")))
@@ -135,7 +143,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, paths: IngestPaths) -> None:
         else:
             kept = kept.withColumn("replaces", F.when(F.lit(False), arrival))
         quarantined = typed.where(~is_valid)
-        earlier = _stored(spark, paths.quarantine, QUARANTINE_SCHEMA, "received_date", days["quarantine"], batch_id)
+        earlier = _stored(spark, paths.quarantine_store, days["quarantine"], batch_id)
         if earlier is not None:
             quarantined = quarantined.join(earlier.select(*IDENTITY), IDENTITY, "left_anti")
         _write(kept.select(*PASSAGE_OUT, "value", "replaces"), batch_id, "date", paths.passages)
@@ -149,24 +157,17 @@ def _write(rows: DataFrame, batch_id: int, day: str, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy(day, "batch_id").parquet(path))
 
 
-def _stored(spark: SparkSession, path: str, schema: str, day: str, days: list, batch_id: int) -> DataFrame | None:
+def _stored(spark: SparkSession, store: Store, days: list, batch_id: int) -> DataFrame | None:
     """Rows that earlier batches stored for the given days, listing only those days; None if there are none."""
-    if not days:
-        return None
-    try:
-        stored = spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{day}={{{','.join(map(str, sorted(days)))}}}")
-    except AnalysisException as err:
-        if err.getCondition() == "PATH_NOT_FOUND":
-            return None
-        raise
-    return stored.where(F.col("batch_id") < int(batch_id))
+    stored = read_parts(spark, store, days) if days else None
+    return stored.where(F.col("batch_id") < int(batch_id)) if stored is not None else None
 
 
 def start_ingest(messages: DataFrame, paths: IngestPaths, trigger_seconds: int = 5, available_now: bool = False):
     """Start the ingest query; ``available_now`` processes what is there and stops."""
     # The tables exist from the start, so they can be read and followed before a row is kept.
-    for path, schema, day in ((paths.passages, PASSAGE_SCHEMA, "date"), (paths.quarantine, QUARANTINE_SCHEMA, "received_date")):
-        messages.sparkSession.createDataFrame([], schema).write.mode("append").partitionBy(day, "batch_id").parquet(path)
+    for store in (paths.passage_store, paths.quarantine_store):
+        messages.sparkSession.createDataFrame([], store.schema).write.mode("append").partitionBy(store.day, "batch_id").parquet(store.path)
     writer = (messages.writeStream.option("checkpointLocation", paths.checkpoint)
               .foreachBatch(lambda df, bid: ingest_batch(df, bid, paths)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
@@ -176,12 +177,11 @@ def start_ingest(messages: DataFrame, paths: IngestPaths, trigger_seconds: int =
 
 def stored_passages(spark: SparkSession, paths: IngestPaths) -> DataFrame:
     """Kept passages written by the ingest, with the record identity of each value's earliest copy."""
-    stored = spark.read.schema(PASSAGE_SCHEMA).parquet(paths.passages)
-    return first_per(stored, ["date", "value"], [F.col(c) for c in ARRIVAL]).select(*PASSAGE_OUT)
+    return first_per(read_parts(spark, paths.passage_store), ["date", "value"], [F.col(c) for c in ARRIVAL]).select(*PASSAGE_OUT)
 
 
 def stored_quarantine(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(paths.quarantine).select(*QUARANTINE_OUT)
+    return read_parts(spark, paths.quarantine_store).select(*QUARANTINE_OUT)
 
 
 def _follow_passages(spark: SparkSession, paths: IngestPaths, max_files_per_trigger: int | None) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions import timekeys as K
 from roadwatch.operators import buckets as B
 from roadwatch.operators.limits import known_limits
+from roadwatch.streaming.compaction import Store, read_parts
 
 
 def _store_batch(df: DataFrame, batch_id: int, path: str) -> None:
@@ -184,9 +185,18 @@ INDEX_SCHEMA = ("monitor_id string, range_start timestamp_ntz, cars array<struct
                 "day date, batch_id int")
 
 
+def index_store(root: str) -> Store:
+    return Store(root, INDEX_SCHEMA, "day")
+
+
+def whole_entries(parts: DataFrame) -> DataFrame:
+    """The index's parts with one row for each entry, which then belongs to no single micro-batch."""
+    return B.merge_index_parts(parts).select("monitor_id", "range_start", "cars", F.to_date("range_start").alias("day"), F.lit(0).alias("batch_id"))
+
+
 def read_bucket_index(spark: SparkSession, root: str, start_date=None, end_date=None) -> DataFrame:
     """The index with the parts of all micro-batches merged, optionally for a range of days."""
-    parts = spark.read.schema(INDEX_SCHEMA).parquet(root)
+    parts = read_parts(spark, index_store(root))
     if start_date is not None:
         parts = parts.where(F.col("day") >= F.lit(str(start_date)).cast("date"))
     if end_date is not None:
