@@ -23,16 +23,16 @@ def parse_route(route) -> list[str]:
     return items
 
 
-def route_prefix_counts(passages: DataFrame, route) -> DataFrame:
+def route_prefix_counts(passages: DataFrame, route, lies_together: bool = False) -> DataFrame:
     """Per step i of the route: occurrences of its first i monitors as consecutive passages.
 
     An occurrence of r1..ri is counted at its last passage: a passage at ri whose i-1 previous
     passages are at r(i-1)..r1.  Looking back uses ``with_previous``, so a busy car is spread
-    over its days.
+    over its days; ``lies_together`` says that the passages are stored by car.
     """
     route = parse_route(route)
     m = len(route)
-    rows = with_previous(passages, ["car"], ["monitor_id"], m - 1) if m > 1 else passages
+    rows = with_previous(passages, ["car"], ["monitor_id"], m - 1, lies_together=lies_together) if m > 1 else passages
     counts = []
     for i in range(1, m + 1):
         cond = F.col("monitor_id") == F.lit(route[i - 1])

@@ -53,9 +53,12 @@ def cohort_trajectories(passages: DataFrame, monitor_id: str = "0001", sep: str
     return car_trajectories(cohort_passages(passages, monitor_id), sep).select("car", "track")
 
 
-def passage_gaps(passages: DataFrame) -> DataFrame:
-    """Each passage with the car's previous monitor, the seconds since it and whether time moved on."""
-    prev = with_previous(passages, ["car"], ["monitor_id", "action_time"], 1)
+def passage_gaps(passages: DataFrame, lies_together: bool = False) -> DataFrame:
+    """Each passage with the car's previous monitor, the seconds since it and whether time moved on.
+
+    ``lies_together`` says that the passages are stored by car, as in the clean store.
+    """
+    prev = with_previous(passages, ["car"], ["monitor_id", "action_time"], 1, lies_together=lies_together)
     return prev.select(
         "passage_id", "car", "monitor_id", "action_time",
         F.col("prev1_monitor_id").alias("prev_monitor_id"),
@@ -63,9 +66,9 @@ def passage_gaps(passages: DataFrame) -> DataFrame:
         (F.col("action_time") > F.col("prev1_action_time")).alias("is_after_prev"))
 
 
-def monitor_transition_counts(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
+def monitor_transition_counts(passages: DataFrame, max_gap: int = 1800, lies_together: bool = False) -> DataFrame:
     """Direct moves from one monitor to the next within ``max_gap`` seconds: the road graph."""
-    moves = passage_gaps(passages).where(F.col("gap_seconds") <= max_gap)
+    moves = passage_gaps(passages, lies_together).where(F.col("gap_seconds") <= max_gap)
     return moves.groupBy(F.col("prev_monitor_id").alias("from_monitor"), F.col("monitor_id").alias("to_monitor")).agg(
         F.count(F.lit(1)).alias("transitions"), F.countDistinct("car").alias("cars"),
         F.avg("gap_seconds").alias("avg_gap_seconds"))

@@ -7,6 +7,9 @@ becomes a literal filter that reaches the scan.  Results go to per-task result t
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,21 +42,31 @@ def _passages(spark: SparkSession, folder: str, params) -> DataFrame:
     return P.valid_passages(T.raw_passages(spark, folder), params["start_date"], params["end_date"])
 
 
+@contextmanager
+def _kept_passages(spark: SparkSession, folder: str, params) -> Iterator[DataFrame]:
+    """The task's passages, cleaned once for all result tables of a job."""
+    passages = _passages(spark, folder, params).persist()
+    try:
+        yield passages
+    finally:
+        passages.unpersist()
+
+
 def checkpoint_health_job(spark: SparkSession, folder: str, task_id: int, root: str | None = None) -> DataFrame:
     """Health summary, busiest monitors and their passages for one monitor_state task."""
     params = TK.task_params(spark, folder, task_id)
     _require_valid(params)
     root = root or RS.results_root(spark)
-    passages = _passages(spark, folder, params)
     registry = T.registry(spark, folder)
-    health = H.monitor_health(passages, registry)
-    summary = H.health_summary(health)
-    top = H.top_monitors(passages, registry, params["top_num"])
-    RS.write_task_results(summary, task_id, "monitor_state", root)
-    RS.write_task_results(top.select("monitor_id", "car_count"), task_id, "topn_monitor_car_count", root)
-    stored_top = RS.read_task_results(spark, "topn_monitor_car_count", root).where(F.col("task_id") == task_id)
-    RS.write_task_results(H.top_monitor_details(passages, stored_top),
-                          task_id, "topn_monitor_detail_info", root)
+    with _kept_passages(spark, folder, params) as passages:
+        health = H.monitor_health(passages, registry)
+        summary = H.health_summary(health)
+        top = H.top_monitors(passages, registry, params["top_num"])
+        RS.write_task_results(summary, task_id, "monitor_state", root)
+        RS.write_task_results(top.select("monitor_id", "car_count"), task_id, "topn_monitor_car_count", root)
+        stored_top = RS.read_task_results(spark, "topn_monitor_car_count", root).where(F.col("task_id") == task_id)
+        RS.write_task_results(H.top_monitor_details(passages, stored_top),
+                              task_id, "topn_monitor_detail_info", root)
     return RS.read_task_results(spark, "monitor_state", root).where(F.col("task_id") == task_id)
 
 
@@ -75,9 +88,9 @@ def area_cooccurrence_job(spark: SparkSession, folder: str, task_id: int, root:
     params = TK.task_params(spark, folder, task_id)
     _require_valid(params)
     root = root or RS.results_root(spark)
-    passages = _passages(spark, folder, params)
-    RS.write_task_results(CO.cars_in_both_areas(passages, area_a, area_b), task_id, "area_collision_car", root)
-    RS.write_task_results(CO.cars_in_both_monitor_groups(passages), task_id, "monitor_group_collision_car", root)
+    with _kept_passages(spark, folder, params) as passages:
+        RS.write_task_results(CO.cars_in_both_areas(passages, area_a, area_b), task_id, "area_collision_car", root)
+        RS.write_task_results(CO.cars_in_both_monitor_groups(passages), task_id, "monitor_group_collision_car", root)
     return RS.read_task_results(spark, "area_collision_car", root).where(F.col("task_id") == task_id)
 
 
@@ -97,14 +110,14 @@ def random_extract_job(spark: SparkSession, folder: str, task_id: int, root: str
     params = TK.task_params(spark, folder, task_id)
     _require_valid(params)
     root = root or RS.results_root(spark)
-    passages = _passages(spark, folder, params)
-    RS.write_task_results(SA.stratified_car_sample(passages, params["extract_num"], seed),
-                          task_id, "random_extract_car", root)
-    sample = RS.read_task_results(spark, "random_extract_car", root).where(F.col("task_id") == task_id)
-    details = SA.sampled_car_details(passages, sample)
-    RS.write_task_results(details, task_id, "random_extract_car_detail_info", root)
-    tracks = TJ.car_trajectories(passages.join(sample.select("car").distinct(), "car", "left_semi"))
-    RS.write_task_results(tracks.select("date", "car", "track"), task_id, "car_track", root)
+    with _kept_passages(spark, folder, params) as passages:
+        RS.write_task_results(SA.stratified_car_sample(passages, params["extract_num"], seed),
+                              task_id, "random_extract_car", root)
+        sample = RS.read_task_results(spark, "random_extract_car", root).where(F.col("task_id") == task_id)
+        details = SA.sampled_car_details(passages, sample)
+        RS.write_task_results(details, task_id, "random_extract_car_detail_info", root)
+        tracks = TJ.car_trajectories(passages.join(sample.select("car").distinct(), "car", "left_semi"))
+        RS.write_task_results(tracks.select("date", "car", "track"), task_id, "car_track", root)
     return sample.select("task_id", "car", "date", "date_hour")
 
 

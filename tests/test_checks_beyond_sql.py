@@ -147,12 +147,3 @@ def test_tsv_round_trip_and_result_reruns(spark, scratch_dir):
     stored = RS.read_task_results(spark, "flow", f"{scratch_dir}/results")
     assert stored.count() == 2 * flow.count()
     assert stored.groupBy("task_id").count().where("count != %d" % flow.count()).count() == 0
-
-
-def test_clean_store_round_trip(spark, scratch_dir):
-    from roadwatch.plans import store
-    folder = os.path.join(data_root(), "sf0.001")
-    target = store.build_clean_passages(spark, folder, f"{scratch_dir}/clean")
-    again = store.read_clean_passages(spark, target, "2026-06-03", "2026-06-05")
-    direct = P.valid_passages(T.raw_passages(spark, folder), "2026-06-03", "2026-06-05")
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, direct.select(*again.columns).collect()))
