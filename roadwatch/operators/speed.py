@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.prepare import DETAIL_COLUMNS, VALID_CTE
@@ -17,11 +17,14 @@ def _in_band(lo, hi):
     return cond & (F.col("speed") < hi) if hi is not None else cond
 
 
+def band_counts() -> list[Column]:
+    """Passages in each speed band; NULL and negative speeds count in none."""
+    return [F.count_if(F.coalesce(_in_band(lo, hi), F.lit(False))).alias(name) for name, (lo, hi) in BAND_EDGES.items()]
+
+
 def speed_bands(passages: DataFrame) -> DataFrame:
-    """Per monitor, passages in each speed band; NULL and negative speeds count in none."""
-    return passages.groupBy("monitor_id").agg(
-        *[F.count_if(F.coalesce(_in_band(lo, hi), F.lit(False))).alias(name)
-          for name, (lo, hi) in BAND_EDGES.items()])
+    """Per monitor, passages in each speed band."""
+    return passages.groupBy("monitor_id").agg(*band_counts())
 
 
 def _band_order():
