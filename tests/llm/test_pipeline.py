@@ -36,6 +36,19 @@ def test_each_stage_takes_effect(spark, scratch_dir):
     assert mixed and mixed < clean
 
 
+def test_report_accounts_for_every_document(spark, scratch_dir):
+    path, item = f"{scratch_dir}/pipeline-report", prose(900, 20)
+    texts = [*[prose(i, 300) for i in range(30)], prose(3, 300), "too short", None, prose(40, 80) + "\n" + item]
+    rows = [(i, text, ["aa", None][i % 2], ["s", None, "t"][i % 3], None) for i, text in enumerate(texts)]
+    write_folder(spark, path, rows, [(1, item)])
+    report = {(r["source"], r["lang"]): r for r in corpus_pipeline.source_report(spark, path).collect()}
+    assert len(report) == 6 and sum(r["documents_in"] for r in report.values()) == len(texts)
+    assert all(r["kept"] + sum(e["documents"] for e in r["rejected"]) == r["documents_in"] for r in report.values())
+    rejected = {(key, e["stage"], e["reason"]) for key, r in report.items() for e in r["rejected"] if e["stage"] != "mixing sources"}
+    assert rejected == {(("s", "aa"), "near duplicates", "near duplicate of a kept document"), ((None, None), "quality rules", "too_short"),
+                        (("t", "aa"), "quality rules", "too_short"), (("s", None), "benchmark decontamination", "passage of a benchmark item")}
+
+
 def test_run_writes_a_mix_with_masked_texts(spark, scratch_dir):
     path = f"{scratch_dir}/pipeline-run"
     # Made up: the passwords open nothing.
