@@ -62,7 +62,7 @@ def live_monitor_speed_arrival_time(spark: SparkSession, folder: str) -> DataFra
 
 
 def live_area_flow_5min(spark: SparkSession, folder: str) -> DataFrame:
-    return _windows(spark, folder, "live_area_flow_5min", LV.area_flow_windows, ["window_start", "area_id"])
+    return LV.area_flow(_windows(spark, folder, "live_area_flow_5min", LV.area_flow_parts, ["window_start", "area_id", "part"]))
 
 
 def live_busiest_monitors(spark: SparkSession, folder: str) -> DataFrame:

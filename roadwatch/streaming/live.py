@@ -103,16 +103,22 @@ def monitor_speed_windows(passages: DataFrame, size: str = "1 minute", slide: st
     return with_mean_speed(speed_sums(passages, "action_time", size, slide, watermark))
 
 
-def area_flow_windows(passages: DataFrame, size: str = "5 minutes", watermark: str = "2 minutes") -> DataFrame:
-    """Per (tumbling event-time window, area): passages and distinct plates.
+def area_flow_parts(passages: DataFrame, size: str = "5 minutes", watermark: str = "2 minutes", parts: int = 64) -> DataFrame:
+    """Per (tumbling event-time window, area): passages and distinct plates, in ``parts`` parts by plate.
 
-    The plate set of a window lives in state only until the watermark passes the window's end.
+    A part's set of plates lives in state only until the watermark passes the window's end, and no state row
+    holds all plates of a busy area.  A plate is always in the same part, so ``area_flow`` can add them up.
     """
     agg = (_event_time(passages, "action_time", watermark)
-           .groupBy(F.window("_t", size).alias("w"), "area_id")
+           .groupBy(F.window("_t", size).alias("w"), "area_id", F.pmod(F.xxhash64("car"), F.lit(int(parts))).cast("int").alias("part"))
            .agg(F.count(F.lit(1)).alias("passages"), F.collect_set("car").alias("plates")))
-    return agg.select(*_bounds(), "area_id",
-                      "passages", F.size("plates").cast("bigint").alias("cars"))
+    return agg.select(*_bounds(), "area_id", "part", "passages", F.size("plates").cast("bigint").alias("cars"))
+
+
+def area_flow(parts: DataFrame) -> DataFrame:
+    """The windows of ``area_flow_parts`` as a whole."""
+    return parts.groupBy("window_start", "window_end", "area_id").agg(
+        F.sum("passages").cast("bigint").alias("passages"), F.sum("cars").cast("bigint").alias("cars"))
 
 
 def monitor_arrival_counts(passages: DataFrame, size: str = "10 minutes") -> DataFrame:

@@ -117,6 +117,28 @@ def test_convoy_components(spark):
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3)}
 
 
+def test_convoys_in_dense_traffic(spark):
+    # Made-up traffic: every car passes two busy monitors at almost the same time, and a few quiet ones at random.
+    rng, rows = np.random.default_rng(5), []
+    for car in range(60):
+        for monitor in ("0001", "0002", *rng.choice(["0003", "0004", "0005", "0006", "0007", "0008"], 2, replace=False)):
+            minute = int(monitor) if monitor < "0003" else int(monitor) + int(rng.integers(0, 3)) * 5
+            rows.append((len(rows), str(monitor), "00001", f"C{car:02}", f"08:{minute:02d}:{rng.integers(0, 30):02d}", "50", "1", "01"))
+    passages = P.valid_passages(FX.raw_frame(spark, rows)).persist()
+    times = collections.defaultdict(list)
+    for r in passages.collect():
+        times[r.monitor_id].append((r.car, r.action_time))
+    together = collections.defaultdict(set)
+    for monitor, seen in times.items():
+        for car_a, a in seen:
+            for car_b, b in seen:
+                if car_a < car_b and abs((a - b).total_seconds()) <= 10:
+                    together[car_a, car_b].add(monitor)
+    for least in (1, 3, 4):
+        expected = {pair for pair, monitors in together.items() if len(monitors) >= least}
+        assert {tuple(r) for r in G.convoy_links(passages, 10, least).collect()} == expected and expected
+
+
 def test_packed_records(spark):
     # Made-up packed records with repeated keys and junk tokens.
     df = spark.createDataFrame([(1, "monitorId=0001|speed=5|junk|speed=7|a=b=c"), (2, "car=X")],
