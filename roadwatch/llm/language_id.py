@@ -5,8 +5,10 @@ the sum over all ways to cut it into pieces, which a forward pass computes; a te
 over its words.  The piece probabilities are fitted by expectation maximisation on a bounded sample of
 the texts of every known language.
 
-Words are runs of letters, lower-cased; a word begins with the vocabulary's word mark.  A letter that
-no piece covers is one unknown piece.  Texts that are null or have no letter are ``und`` with score 0,
+Words are runs of letters and the marks that belong to them, such as vowel signs, lower-cased; a word
+begins with the vocabulary's word mark.  A character that the vocabulary lacks, as in most of the world's
+scripts, is spelled with the vocabulary's byte pieces; a vocabulary without them has one unknown piece
+for all such characters.  Texts that are null or have no letter are ``und`` with score 0,
 and so is every text if no language was learned.  Repeated rows get equal results, and an empty table
 gives an empty result.
 """
@@ -14,13 +16,13 @@ gives an empty result.
 from __future__ import annotations
 
 import os
-import re
 from collections import Counter
 from dataclasses import dataclass, field
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +40,8 @@ KNOWN_WORDS = 400_000    # words whose probabilities a task remembers at a time
 KNOWN_SCORES = 20_000_000  # fewer words, if they have more probabilities than this
 
 WORD_MARK = "▁"
-_WORDS = re.compile(r"[^\W\d_]+")
+FIRST_BYTE = 0x10FE00    # private characters that stand for the vocabulary's 256 byte pieces
+_WORDS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 
 
 def read_pieces(path: str | None = None) -> list[str]:
@@ -46,9 +49,21 @@ def read_pieces(path: str | None = None) -> list[str]:
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    found = (model.id_to_piece(i) for i in range(model.get_piece_size()))
-    kept = {p for p in map(str.lower, found) if 0 < len(p) <= PIECE_CHARS and (p.removeprefix(WORD_MARK) or "a").isalpha()}
-    return sorted(kept)
+    found = {model.id_to_piece(i) for i in range(model.get_piece_size())}
+    kept = {p for p in map(str.lower, found) if 0 < len(p) <= PIECE_CHARS and regex.fullmatch(r"[\p{L}\p{M}]*", p.removeprefix(WORD_MARK))}
+    return sorted(kept | {chr(FIRST_BYTE + b) for b in range(256) if f"<0x{b:02X}>" in found})
+
+
+class Spelling(dict):
+    """A table for ``str.translate`` that spells characters without a piece of their own in bytes."""
+
+    def __init__(self, pieces: list[str]) -> None:
+        super().__init__((ord(p), p) for p in pieces if len(p) == 1)
+
+    def __missing__(self, code: int) -> str:
+        places = [FIRST_BYTE + b for b in chr(code).encode("utf-8", "surrogatepass")]
+        self[code] = "".join(map(chr, places)) if all(p in self for p in places) else chr(code)
+        return self[code]
 
 
 def _hashes(codes: np.ndarray) -> np.ndarray:
@@ -71,6 +86,7 @@ class Model:
     languages: list[str]
     hashes: np.ndarray         # of the pieces, ascending
     share: np.ndarray          # probability of each piece (and, last, of the unknown one) in each language
+    spelling: Spelling
     known: dict[str, int] = field(default_factory=dict)
     scores: np.ndarray | None = None
 
@@ -106,7 +122,7 @@ class Model:
         found = np.zeros((len(words), len(self.languages)), dtype=np.float64 if len(self.languages) <= LANGUAGE_BLOCK else np.float32)
         for block in _blocks(len(self.languages)):
             scaled = self.scaled(block)
-            for at, stretch in _by_length(words):
+            for at, stretch in _by_length(words, self.spelling):
                 total = self.forward(self.cells(stretch), scaled)[-1]
                 np.add.at(found[:, block], at, np.log(total) - len(stretch[0]) * np.log(CHAR_SCALE))
         return found
@@ -145,11 +161,11 @@ def _blocks(languages: int) -> list[slice]:
     return [slice(at, min(at + LANGUAGE_BLOCK, languages)) for at in range(0, languages, LANGUAGE_BLOCK)]
 
 
-def _by_length(words: list[str], most: int = 1 << 14) -> list[tuple[list[int], list[str]]]:
+def _by_length(words: list[str], spelling: Spelling, most: int = 1 << 14) -> list[tuple[list[int], list[str]]]:
     """Marked words, long ones in stretches, in groups of one length with their places in ``words``."""
     groups: dict[int, list[tuple[int, str]]] = {}
     for at, word in enumerate(words):
-        word = WORD_MARK + word
+        word = WORD_MARK + word.translate(spelling)
         for start in range(0, len(word), WORD_CHARS):
             stretch = word[start:start + WORD_CHARS]
             groups.setdefault(len(stretch), []).append((at, stretch))
@@ -162,8 +178,8 @@ def train(samples: dict[str, list[str]], pieces: list[str]) -> Model:
     counts = [Counter(w for text in samples[k] for w in _WORDS.findall(text.lower())) for k in languages]
     words = sorted(set().union(*counts))
     hashes = np.sort(np.concatenate([_hashes(_codes(group))[-1] for _, group in _groups_of(pieces)]))
-    model = Model(languages, hashes, np.full((len(hashes) + 1, len(languages)), 1 / (len(hashes) + 1)))
-    groups = [(np.array([[c[words[i]] for c in counts] for i in at], dtype=np.float64), model.cells(group)) for at, group in _by_length(words)]
+    model = Model(languages, hashes, np.full((len(hashes) + 1, len(languages)), 1 / (len(hashes) + 1)), Spelling(pieces))
+    groups = [(np.array([[c[words[i]] for c in counts] for i in at], dtype=np.float64), model.cells(group)) for at, group in _by_length(words, model.spelling)]
     for _ in range(ROUNDS):
         scaled, expected = model.scaled(), np.full(model.share.shape, SMOOTHING)
         for seen, cells in groups:
@@ -228,7 +244,7 @@ def fit_on_documents(docs: DataFrame, pieces: list[str], per_language: int = MAX
         models.append(train(samples, pieces))
     if not models:
         return None
-    return Model([k for m in models for k in m.languages], models[0].hashes, np.concatenate([m.share for m in models], axis=1))
+    return Model([k for m in models for k in m.languages], models[0].hashes, np.concatenate([m.share for m in models], axis=1), models[0].spelling)
 
 
 def document_languages(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:

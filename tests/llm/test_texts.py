@@ -213,6 +213,18 @@ def test_every_language_is_learned(spark):
     assert {name for name, r in zip(names, rows) if r[2] == "l229"} == {"l229"}
 
 
+@pytest.mark.parametrize("letters", [
+    {"aa": "ሀለሐመሠረ", "bb": "ሰሸቀበተቸ"},                     # other letters of a script that the vocabulary lacks
+    {"aa": ["का", "मा", "ता", "ना"], "bb": ["कि", "मि", "ति", "नि"]}])  # the same letters with other vowel signs
+def test_languages_in_other_scripts(letters):
+    # Made-up languages.
+    rng = random.Random(10)
+    texts = {lang: [" ".join("".join(rng.choices(parts, k=rng.randint(1, 4))) for _ in range(12)) for _ in range(80)] for lang, parts in letters.items()}
+    model = language_id.train({lang: found[:50] for lang, found in texts.items()}, language_id.read_pieces())
+    right = [name == lang for lang, found in texts.items() for name in model.predict(found[50:])[0]]
+    assert np.mean(right) >= 0.95
+
+
 def test_forward_pass_sums_all_segmentations():
     pieces = [language_id.WORD_MARK, language_id.WORD_MARK + "a", "a", "b", "ab", "ba", "aba"]
     model = language_id.train({"x": ["abab ba a"], "y": ["bb ab"]}, pieces)
