@@ -16,6 +16,7 @@ from roadwatch.sources import tables as T
 from roadwatch.streaming import compaction as CP
 from roadwatch.streaming import feed as FD
 from roadwatch.streaming import live as LV
+from roadwatch.streaming import travel_times as TT
 
 
 def _ingest(spark: SparkSession, folder: str, run: str) -> FD.IngestPaths:
@@ -75,6 +76,14 @@ def live_road_congestion(spark: SparkSession, folder: str) -> DataFrame:
     return LV.congestion_spells(counts, T.speed_limits(spark, folder))
 
 
+def live_link_travel_times(spark: SparkSession, folder: str) -> DataFrame:
+    run = run_folder(spark, "live_link_travel_times")
+    paths = _ingest(spark, folder, run)
+    TT.start_travel_times(FD.passage_changes(spark, paths), lambda s: T.road_links(s, folder), f"{run}/travel_times",
+                          f"{run}/checkpoints/travel_times", available_now=True).awaitTermination()
+    return TT.current_travel_times(spark, f"{run}/travel_times")
+
+
 def live_watchlist_hits(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "live_watchlist_hits")
     paths = _ingest(spark, folder, run)

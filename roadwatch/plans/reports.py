@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadwatch.operators import buckets as B
+from roadwatch.operators import capture_rates as CR
 from roadwatch.operators import cooccurrence as CO
 from roadwatch.operators import detours as D
 from roadwatch.operators import funnel as FU
@@ -25,6 +26,7 @@ from roadwatch.operators import sampling as SA
 from roadwatch.operators import speed as S
 from roadwatch.operators import traffic as TR
 from roadwatch.operators import trajectories as TJ
+from roadwatch.operators import trip_release as RL
 from roadwatch.operators import watchlist as W
 from roadwatch.session import run_folder
 from roadwatch.sources import tables as T
@@ -399,6 +401,12 @@ def camera_read_quality(spark: SparkSession, folder: str, start_date=None, end_d
     return H.camera_read_quality(P.in_range(P.normalize_passages(T.raw_passages(spark, folder)), start_date, end_date))
 
 
+def monitor_capture_rates(spark: SparkSession, folder: str, start_date=None, end_date=None, max_gap: int = 1800) -> DataFrame:
+    """Per monitor, the share of passing cars it captures, judged by its neighbours on the road."""
+    single = P.dedup_double_captures(_valid(spark, folder), ["date"])
+    return CR.monitor_capture_rates(P.in_range(single, start_date, end_date), T.road_links(spark, folder), max_gap)
+
+
 def monitor_peak_hours(spark: SparkSession, folder: str, start_date=None, end_date=None) -> DataFrame:
     # Captures are compared across the range's first midnight, so the range is cut afterwards.
     passages = _valid(spark, folder)
@@ -410,6 +418,27 @@ def monitor_hour_anomalies(spark: SparkSession, folder: str, start_date=None, en
     return PR.monitor_hour_anomalies(_valid(spark, folder, start_date, end_date), start_date, end_date, k)
 
 
+# Publication --------------------------------------------------------------------------------
+
+def open_trip_release(spark: SparkSession, folder: str, start_date=None, end_date=None, k: int = 10, root: str | None = None,
+                      show: bool = True) -> DataFrame:
+    """Trips in groups of at least ``k`` cars, stored in a table of their own; a rerun replaces it.
+
+    How many trips are published and how many stay unpublished is shown on the console.
+    """
+    path = f"{root or run_folder(spark, 'open_trip_release')}/trip_release"
+    # The trips name cars, so they are kept only while the release is written.
+    trips = RL.trip_ends(_valid(spark, folder, start_date, end_date)).persist()
+    RL.trip_release(trips, k).write.mode("overwrite").parquet(path)
+    release = spark.read.parquet(path)
+    if show:
+        published = release.agg(F.coalesce(F.sum("trips"), F.lit(0)).alias("published"))
+        total = trips.agg(F.coalesce(F.sum("trips"), F.lit(0)).alias("total"))
+        published.crossJoin(total).select("published", (F.col("total") - F.col("published")).alias("unpublished")).show()
+    trips.unpersist()
+    return release
+
+
 # Road graph and profiles --------------------------------------------------------------------
 
 def monitor_reachability(spark: SparkSession, folder: str, start_date=None, end_date=None, source: str = "0007",

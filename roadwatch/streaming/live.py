@@ -21,15 +21,15 @@ from roadwatch.operators.limits import known_limits
 from roadwatch.streaming.compaction import Store, read_parts
 
 
-def _store_batch(df: DataFrame, batch_id: int, path: str) -> None:
+def store_batch(df: DataFrame, batch_id: int, path: str) -> None:
     """Store a micro-batch's rows; one without rows leaves an empty file that has the columns."""
     df.write.mode("overwrite").parquet(f"{path}/batch_id={int(batch_id)}")
 
 
-def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], columns: DataFrame, path: str, checkpoint: str,
+def start_sink(stream: DataFrame, handle: Callable[[DataFrame, int], None], columns: DataFrame, path: str, checkpoint: str,
            trigger_seconds: int, available_now: bool, mode: str = "append"):
     """Start a query with the given sink, whose log can be read at once: it begins with an empty batch."""
-    _store_batch(stream.sparkSession.createDataFrame([], columns.schema), -1, path)
+    store_batch(stream.sparkSession.createDataFrame([], columns.schema), -1, path)
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=f"{int(trigger_seconds)} seconds")
@@ -39,7 +39,7 @@ def _start(stream: DataFrame, handle: Callable[[DataFrame, int], None], columns:
 def start_update_sink(agg: DataFrame, path: str, checkpoint: str, trigger_seconds: int = 5,
                       available_now: bool = False):
     """Run a streaming aggregate in update mode into a batch-versioned Parquet log."""
-    return _start(agg, lambda df, bid: _store_batch(df, bid, path), agg, path, checkpoint, trigger_seconds,
+    return start_sink(agg, lambda df, bid: store_batch(df, bid, path), agg, path, checkpoint, trigger_seconds,
                   available_now, "update")
 
 
@@ -53,7 +53,7 @@ def latest_windows(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
 def start_partial_counts(passages: DataFrame, count: Callable[[DataFrame], DataFrame], path: str, checkpoint: str,
                          trigger_seconds: int = 5, available_now: bool = False):
     """Store ``count(micro-batch)`` for every micro-batch, to be added up by ``total_counts``."""
-    return _start(passages, lambda df, bid: _store_batch(count(df), bid, path), count(passages), path, checkpoint,
+    return start_sink(passages, lambda df, bid: store_batch(count(df), bid, path), count(passages), path, checkpoint,
                   trigger_seconds, available_now)
 
 
@@ -235,7 +235,7 @@ def congestion_spells(counts: DataFrame, limits: DataFrame, minutes: int = 5, mi
 
 # Reference SQL (DuckDB) of the live jobs over a one-batch replay of the stored feed: with one
 # micro-batch nothing is behind the watermark, so each equals the batch aggregate of kept passages.
-def _with_kept(body: str) -> str:
+def with_kept(body: str) -> str:
     from roadwatch.streaming.feed import STREAM_TYPED_CTE
     return f"WITH {STREAM_TYPED_CTE}\n{body}"
 
@@ -250,18 +250,18 @@ SELECT window_start, window_start + INTERVAL 1 MINUTE AS window_end, monitor_id,
 FROM w GROUP BY ALL
 """
 
-LIVE_MONITOR_SPEED_SQL = _with_kept(_SPEED_WINDOWS_BODY.replace("{time}", "action_time"))
+LIVE_MONITOR_SPEED_SQL = with_kept(_SPEED_WINDOWS_BODY.replace("{time}", "action_time"))
 
-LIVE_MONITOR_SPEED_ARRIVAL_TIME_SQL = _with_kept(_SPEED_WINDOWS_BODY.replace("{time}", "received_at"))
+LIVE_MONITOR_SPEED_ARRIVAL_TIME_SQL = with_kept(_SPEED_WINDOWS_BODY.replace("{time}", "received_at"))
 
-LIVE_AREA_FLOW_5MIN_SQL = _with_kept("""
+LIVE_AREA_FLOW_5MIN_SQL = with_kept("""
 SELECT time_bucket(INTERVAL 5 MINUTE, action_time) AS window_start,
        time_bucket(INTERVAL 5 MINUTE, action_time) + INTERVAL 5 MINUTE AS window_end,
        area_id, count(*) AS passages, count(DISTINCT car) AS cars
 FROM kept GROUP BY ALL
 """)
 
-LIVE_BUSIEST_MONITORS_SQL = _with_kept("""
+LIVE_BUSIEST_MONITORS_SQL = with_kept("""
 , c AS (SELECT time_bucket(INTERVAL 10 MINUTE, received_at) AS window_start, monitor_id, count(*) AS passages
         FROM kept GROUP BY ALL)
 SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, rank, monitor_id, passages FROM (
@@ -270,13 +270,13 @@ SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, rank, moni
 WHERE rank <= 3
 """)
 
-LIVE_WATCHLIST_HITS_SQL = _with_kept("""
+LIVE_WATCHLIST_HITS_SQL = with_kept("""
 SELECT topic, kafka_partition, msg_offset, car, monitor_id, camera_id, action_time, received_at FROM kept k
 WHERE EXISTS (SELECT 1 FROM control_cars w WHERE w.plate_line = k.car AND w.listed_at <= k.received_at
               AND (w.delisted_at IS NULL OR k.received_at < w.delisted_at))
 """)
 
-STREAM_BUCKET_INDEX_SQL = _with_kept("""
+STREAM_BUCKET_INDEX_SQL = with_kept("""
 , b AS (SELECT DISTINCT monitor_id, time_bucket(INTERVAL 5 MINUTE, action_time) AS range_start, car, action_time FROM kept)
 SELECT monitor_id, range_start,
        strftime(range_start, '%Y-%m-%d %H:%M') || '~' || strftime(range_start + INTERVAL 5 MINUTE, '%Y-%m-%d %H:%M') AS range_time,
@@ -284,7 +284,7 @@ SELECT monitor_id, range_start,
 FROM b GROUP BY monitor_id, range_start
 """)
 
-LIVE_ROAD_CONGESTION_SQL = _with_kept("""
+LIVE_ROAD_CONGESTION_SQL = with_kept("""
 , slow AS (SELECT k.road_id, time_bucket(INTERVAL 5 MINUTE, action_time) AS w, count(*) AS n, sum(speed) AS s
            FROM kept k JOIN road_speed_limit l ON k.road_id = l.road_id WHERE speed >= 0 AND limit_kmh > 0
            GROUP BY k.road_id, w, limit_kmh HAVING count(*) >= 3 AND avg(speed) < limit_kmh / 2),

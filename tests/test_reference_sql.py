@@ -5,6 +5,7 @@ import os
 import pytest
 
 from roadwatch.operators import buckets as B
+from roadwatch.operators import capture_rates as CR
 from roadwatch.operators import cooccurrence as CO
 from roadwatch.operators import funnel as FU
 from roadwatch.operators import health as H
@@ -16,11 +17,13 @@ from roadwatch.operators import sampling as SA
 from roadwatch.operators import speed as S
 from roadwatch.operators import traffic as TR
 from roadwatch.operators import trajectories as TJ
+from roadwatch.operators import trip_release as RL
 from roadwatch.plans import live_runs as LR
 from roadwatch.plans import reports as R
 from roadwatch.plans import tasks as TK
 from roadwatch.streaming import feed as FD
 from roadwatch.streaming import live as LV
+from roadwatch.streaming import travel_times as TT
 from tests.compare import assert_same
 from tests.conftest import data_root
 
@@ -68,6 +71,9 @@ CASES = {
     "speed_limit_compliance": (R.speed_limit_compliance, L.SPEED_LIMIT_COMPLIANCE_SQL),
     "section_speed_job": (R.section_speed_job, L.SECTION_VIOLATIONS_SQL),
     "camera_read_quality": (R.camera_read_quality, H.CAMERA_READ_QUALITY_SQL),
+    "monitor_capture_rates": (R.monitor_capture_rates, CR.MONITOR_CAPTURE_RATES_SQL),
+    "open_trip_release": (R.open_trip_release, RL.OPEN_TRIP_RELEASE_SQL.replace("{k}", "10")),
+    "open_trip_release_small_groups": (lambda s, folder: R.open_trip_release(s, folder, k=2), RL.OPEN_TRIP_RELEASE_SQL.replace("{k}", "2")),
     "monitor_peak_hours": (R.monitor_peak_hours, PR.MONITOR_PEAK_HOURS_SQL),
     "monitor_hour_anomalies": (R.monitor_hour_anomalies, PR.MONITOR_HOUR_ANOMALIES_SQL),
     "parse_task_params": (R.parse_task_params, TK.PARSE_TASK_PARAMS_SQL),
@@ -78,6 +84,7 @@ CASES = {
     "live_area_flow_5min": (LR.live_area_flow_5min, LV.LIVE_AREA_FLOW_5MIN_SQL),
     "live_busiest_monitors": (LR.live_busiest_monitors, LV.LIVE_BUSIEST_MONITORS_SQL),
     "live_road_congestion": (LR.live_road_congestion, LV.LIVE_ROAD_CONGESTION_SQL),
+    "live_link_travel_times": (LR.live_link_travel_times, TT.LIVE_LINK_TRAVEL_TIMES_SQL),
     "live_watchlist_hits": (LR.live_watchlist_hits, LV.LIVE_WATCHLIST_HITS_SQL),
     "stream_bucket_index": (LR.stream_bucket_index, LV.STREAM_BUCKET_INDEX_SQL),
 }
