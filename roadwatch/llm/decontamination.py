@@ -14,11 +14,13 @@ benchmark leaves every document clean, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from roadwatch.session import run_folder
 
 WINDOW_WORDS = 10
 SHARD_WORDS = 1 << 20
-BLOCK_CHARS = 32 << 20
+BLOCK_CHARS = 8 << 20
 NO_ID = -(1 << 63)  # stands for a null item_id, which the matches show as null
 
 # Words are runs of digits, letters a to z and characters beyond ASCII; A to Z are lower-cased.
@@ -65,23 +67,25 @@ def _keys(rows: np.ndarray) -> np.ndarray:
 def benchmark_suffixes(items: list[tuple[int, str]], width: int = WINDOW_WORDS) -> Suffixes | None:
     """Sorted windows of the items; None if no item has a word."""
     vocabulary: dict[bytes, int] = {}
-    rows, places = [], []
+    numbers, ids, sizes = array("I"), [], []
     for item_id, text in items:
-        # Numbers start at 1; 0 stands for a word that no item has, and for the end of a text.
-        words = [vocabulary.setdefault(w, len(vocabulary) + 1) for w in split_words(text or "")]
-        for start in range(max(1, len(words) - width + 1) if words else 0):
-            window = words[start:start + width]
-            rows.append(window + [0] * (width - len(window)))
-            places.append((item_id, start))
-    if not rows:
+        words = split_words(text or "")
+        if words:
+            # Numbers start at 1; 0 stands for a word that no item has, and for the end of a text.
+            numbers.extend(vocabulary.setdefault(w, len(vocabulary) + 1) for w in words)
+            numbers.extend([0] * max(0, width - len(words)))
+            ids.append(item_id)
+            sizes.append(max(width, len(words)))
+    if not ids:
         return None
-    windows, key = np.unique(np.array(rows, dtype=np.uint32), axis=0, return_inverse=True)
-    order = np.argsort(key.ravel(), kind="stable")
+    item, start = _spread(np.array(sizes) - width + 1)
+    first_word = (np.cumsum(sizes) - sizes)[item] + start
+    rows = np.lib.stride_tricks.sliding_window_view(np.frombuffer(numbers, dtype=np.uint32), width)[first_word]
+    keys, where, key = np.unique(_keys(rows), return_index=True, return_inverse=True)
+    windows, order = rows[where], np.argsort(key, kind="stable")
     lengths = (windows > 0).sum(axis=1)
-    items_at, starts_at = (np.array([p[k] for p in places], dtype=np.int64)[order] for k in (0, 1))
-    return Suffixes(vocabulary, _keys(windows), _keys(np.where(windows > 0, windows, 0xFFFFFFFF)),
-                    np.searchsorted(key.ravel()[order], np.arange(len(windows) + 1)), items_at, starts_at,
-                    lengths, int(lengths.min()), width)
+    return Suffixes(vocabulary, keys, _keys(np.where(windows > 0, windows, 0xFFFFFFFF)), np.searchsorted(key[order], np.arange(len(keys) + 1)),
+                    np.array(ids, dtype=np.int64)[item[order]], start[order], lengths, int(lengths.min()), width)
 
 
 def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -122,11 +126,11 @@ def shard_matches(words: np.ndarray, bench: Suffixes) -> tuple[np.ndarray, ...]:
     return at[heads][order], item[heads][order], start[heads][order], length[order]
 
 
-def _matches_column(text: Column, items: list[tuple[int, str]], width: int) -> Column:
+def _matches_column(text: Column, items: Broadcast, width: int) -> Column:
     """``struct<n_words, matches>`` of each text."""
     @F.arrow_udf(f"struct<n_words:bigint,matches:array<{MATCH}>>")
     def of(column: pa.Array) -> pa.Array:
-        bench = _prepared(items, width)
+        bench = _prepared(items.value, width)
         number = bench.vocabulary.get if bench else (lambda word, none: none)
         counts, found, shard, offsets = [], [], [], [0]
 
@@ -163,7 +167,7 @@ _last: list = [None, None]
 
 
 def _prepared(items: list[tuple[int, str]], width: int) -> Suffixes | None:
-    """The benchmark's suffixes, built once in each Python worker and task."""
+    """The suffixes of a block, built once in each Python worker, which keeps the broadcast block between tasks."""
     if _last[0] is not items:
         _last[:] = items, benchmark_suffixes(items, width)
     return _last[1]
@@ -184,7 +188,7 @@ def _search_blocks(docs: DataFrame, benchmark: DataFrame, text: str, width: int,
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = [(NO_ID if r["item_id"] is None else r["item_id"], r["text"]) for r in part.toLocalIterator()]
-        docs = keep(docs, _matches_column(F.col(text), rows, width), block == 0)
+        docs = keep(docs, _matches_column(F.col(text), docs.sparkSession.sparkContext.broadcast(rows), width), block == 0)
         del rows
         if block < blocks - 1:
             docs.write.parquet(f"{folder}/{block}")

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from roadwatch.llm.corpus import count_kind, joined_spans, read_table, sha256_hex, texts
 
 PATTERN_KINDS = ["assign", "access", "hex"]
-# private_key: an encoded or armoured key; signed_token: a signed JSON token; encoded: a credential in encoded text.
+# private_key: an encoded or armoured key, or a key file; signed_token: a signed JSON token; encoded: a credential in encoded text.
 KINDS = [*PATTERN_KINDS, "private_key", "signed_token", "encoded"]
 DECODE_DEPTH = 3
 
@@ -42,7 +42,13 @@ _LINE_END = r"[\x20\t]*(?:\r?\n|\r|\\+r\\+n|\\+[nr])[\x20\t]*"
 _BREAK = re.compile(_LINE_END)
 _WRAPPED = re.compile(_START + rf"[A-Za-z0-9+/_-]{{20,}}+(?:{_LINE_END}[A-Za-z0-9+/_-]++)+={{0,2}}")
 _ARMOUR = "-----BEGIN "
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----")
+_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?)-----")
+_CHECKSUM = re.compile(r"\n=[A-Za-z0-9+/]{4}$")
+_PUTTY = "PuTTY-User-Key-File-"
+_PUTTY_LINES = rf"([0-9]+){_LINE_END}((?:[A-Za-z0-9+/=]++{_LINE_END})++)"
+_PUTTY_FILE = re.compile(
+    rf"{_PUTTY}[0-9]: ([a-z0-9@.-]+){_LINE_END}Encryption: [a-z0-9-]+{_LINE_END}Comment: [^\r\n\\]*+{_LINE_END}Public-Lines: {_PUTTY_LINES}"
+    rf"(?:(?:Key-Derivation|Argon2-[A-Za-z]+): [A-Za-z0-9]+{_LINE_END})*+Private-Lines: {_PUTTY_LINES}Private-(?:MAC|Hash): [0-9a-f]+")
 _ESCAPED_CHAR = re.compile(r"\\+u00([0-9A-Fa-f]{2})")
 _ESCAPED_BREAK = re.compile(r"\\+r\\+n|\\+[nr]")
 _LITERAL_JOINT = re.compile(r"""["']\s*[+.,]?\s*["']""")
@@ -96,6 +102,27 @@ def is_private_key(data: bytes) -> bool:
             or tags[:3] == [number, sequence, octets] or tags == [sequence, octets])
 
 
+def is_pgp_private_key(data: bytes) -> bool:
+    """Whether the bytes are PGP packets whose lengths add up, beginning with a secret key."""
+    tags, at = [], 0
+    while at < len(data):
+        head, first = data[at], int.from_bytes(data[at + 1:at + 2])
+        if head & 0xC0 == 0xC0:
+            tag, known = head & 0x3F, first < 224 or first == 255
+            start, size = (1, 1) if first < 192 else (1, 2) if first < 224 else (2, 4)
+        else:
+            tag, known = head >> 2 & 0x0F, head & 0x80 and (head & 3) < 3
+            start, size = 1, 1 << (head & 3)
+        length = int.from_bytes(data[at + start:at + start + size])
+        if head & 0x40 and size == 2:
+            length += 192 - (192 << 8)
+        if not known:
+            return False
+        tags.append(tag)
+        at += start + size + length
+    return at == len(data) and tags[:1] == [5]
+
+
 def _from_base64(text: str) -> bytes | None:
     text = text.rstrip("=").replace("-", "+").replace("_", "/")
     try:
@@ -144,13 +171,24 @@ def _armoured_keys(text: str) -> list[tuple[str, int, int]]:
             continue
         # Header lines such as "DEK-Info: ..." end with an empty line.
         body = re.split(r"\r?\n\r?\n", _unescaped(text[begin.end():end]).strip())[-1]
-        data = _from_base64("".join(body.split()))
+        data = _from_base64("".join(_CHECKSUM.sub("", body).split()))
         encrypted = "ENCRYPTED" in text[begin.start():end]
-        if data and (encrypted or is_private_key(data)):
+        if data and (encrypted or is_private_key(data) or is_pgp_private_key(data)):
             found.append(("private_key", begin.start(), end + len(close)))
     return found
 
 
+def _putty_keys(text: str) -> list[tuple[str, int, int]]:
+    """Key files of PuTTY whose stated numbers of lines are right, and whose public part names the key's algorithm."""
+    found = []
+    for m in _PUTTY_FILE.finditer(text):
+        public, private = (_BREAK.sub("\n", part).split() for part in (m[3], m[5]))
+        name = m[1].encode()
+        if (len(public), len(private)) == (int(m[2]), int(m[4])) and (_from_base64("".join(public)) or b"").startswith(len(name).to_bytes(4) + name):
+            found.append(("private_key", *m.span()))
+    return found
+
+
 def _joined_lines(text: str) -> Iterator[tuple[str, int, int]]:
     """Consecutive encoded lines as one string, with their start and end in the text; long ones first.
 
@@ -175,6 +213,8 @@ def find_secrets(text: str, depth: int = DECODE_DEPTH) -> list[tuple[str, int, i
         found += [("assign", *m.span()) for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
     if _ARMOUR in text:
         found += _armoured_keys(text)
+    if _PUTTY in text:
+        found += _putty_keys(text)
     if _RUN in text.encode("utf-8", "surrogatepass").translate(_RUN_BYTES):
         found += [("access", *m.span()) for m in _ACCESS.finditer(text) if len(m[0]) >= 20]
         found += [("hex", *m.span()) for m in _HEX.finditer(text)]

@@ -162,24 +162,38 @@ def fingerprint_links(prints: DataFrame, bits: int = MAX_BITS, part_size: int =
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", doc_id: str = "doc_id", words: int = SHINGLE_WORDS,
-                    bits: int = MAX_BITS) -> DataFrame:
+                    bits: int = MAX_BITS, more: dict[str, Column] = {}) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` per document; a component is named by its smallest id.
 
-    Copies share one fingerprint, which is compared once however many documents have it.
+    Copies share one fingerprint, which is compared once however many documents have it.  ``more`` names
+    further columns of the result.
     """
     checkpoint_root(docs.sparkSession)
-    found = docs.select(F.col(doc_id).alias("doc_id"), fingerprint_column(F.col(text), words).alias("fingerprint")).checkpoint()
+    found = docs.select(F.col(doc_id).alias("doc_id"), fingerprint_column(F.col(text), words).alias("fingerprint"),
+                        *[value.alias(name) for name, value in more.items()]).checkpoint()
     distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
     groups = connected_components(fingerprint_links(distinct, bits))
     named = distinct.join(groups, distinct["id"] == groups["node"], "left").select(
         "fingerprint", F.coalesce("component", "id").alias("component_id"))
-    return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    return found.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id", *more)
 
 
 def keep_one_of_each(docs: DataFrame, text: str = "text", words: int = SHINGLE_WORDS, bits: int = MAX_BITS) -> DataFrame:
-    """The documents without their near duplicates: of each group, the one with the smallest ``doc_id`` stays."""
-    repeats = near_duplicates(docs, text, "doc_id", words, bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    """The documents without their near duplicates: of each group, the one with the smallest ``doc_id`` stays.
+
+    Where an id is used for several texts, each text is judged by itself, and rows that repeat both leave one.
+    """
+    key = ["doc_id", "_text_hash"]
+    found = near_duplicates(docs, text, "doc_id", words, bits, {"_text_hash": F.xxhash64(text)})
+    versions = found.where("doc_id IS NOT NULL").groupBy("component_id", *key).agg(F.count("*").alias("copies")).checkpoint()
+    if versions.groupBy("doc_id").agg(F.sum("copies").alias("rows")).where("rows > 1").isEmpty():
+        return docs.join(versions.where("doc_id <> component_id"), "doc_id", "left_anti").select(docs.columns)
+    first = versions.where("doc_id = component_id").groupBy("component_id").agg(F.min("_text_hash").alias("first"))
+    others = versions.join(first, "component_id").where("doc_id <> component_id OR _text_hash <> first")
+    kept = docs.withColumn("_text_hash", F.xxhash64(text)).join(others, key, "left_anti")
+    repeated = versions.where("copies > 1")
+    single = kept.join(repeated, key, "left_semi").dropDuplicates(key)
+    return kept.join(repeated, key, "left_anti").unionByName(single).select(docs.columns)
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -77,6 +77,16 @@ def test_near_duplicates_find_every_chain(spark):
     assert kept.count() == len({r["component_id"] for r in found.values()})
 
 
+def test_one_row_of_each_text_stays(spark):
+    # An id is repeated with its text, an id is used for two texts of which one is a copy, and ids are missing.
+    texts = {1: prose(1, 90), 2: prose(2, 90), 3: prose(3, 90)}
+    rows = [(1, texts[1]), (1, texts[1]), (1, texts[1]), (2, texts[1]), (2, texts[2]), (None, texts[1]), (None, None), (4, None), (4, None), (5, "")]
+    docs = spark.createDataFrame([(*row, "xx", "made up", 0) for row in rows], SCHEMA)
+    kept = Counter((r["doc_id"], r["text"]) for r in simhash.keep_one_of_each(docs).collect())
+    blank = [key for key in kept if key[0] in (4, 5)]
+    assert kept == Counter([(1, texts[1]), (2, texts[2]), (None, texts[1]), (None, None), *blank]) and blank == [(4, None)]
+
+
 @pytest.mark.parametrize("part_size", [4, 2048])
 def test_links_of_a_crowded_group(spark, part_size):
     rng = np.random.default_rng(3)

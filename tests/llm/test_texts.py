@@ -59,6 +59,22 @@ def test_secrets_are_confirmed_by_structure():
     assert kinds(once) == ["encoded"] and kinds(b64(f"again {once}".encode())) == ["encoded"]
 
 
+@pytest.mark.parametrize("end", ["\n", "\r\n", "\\n"])
+def test_key_files_of_other_programs(end):
+    # Made up: the packets and lines have the right lengths, but hold random bytes instead of keys.
+    rng = random.Random(3)
+    packets = b"\x95\x01\x2c" + rng.randbytes(300) + b"\xcd\x05owner" + b"\xc2\xc0\x08" + rng.randbytes(200)
+    lines = lambda data: [x.decode() for x in re.findall(b".{1,64}", base64.b64encode(data))]
+    armoured = lambda data: end.join(["-----BEGIN PGP PRIVATE KEY BLOCK-----", "Version: 1", "", *lines(data), "=aB3/", "-----END PGP PRIVATE KEY BLOCK-----"])
+    public, private = lines(b"\0\0\0\x07ssh-rsa" + rng.randbytes(200)), lines(rng.randbytes(500))
+    putty = lambda n: end.join(["PuTTY-User-Key-File-3: ssh-rsa", "Encryption: none", "Comment: made up", f"Public-Lines: {n}", *public,
+                                "Key-Derivation: Argon2id", "Argon2-Memory: 8192", f"Private-Lines: {len(private)}", *private, "Private-MAC: " + "0f" * 10])
+    for key in (armoured(packets), putty(len(public))):
+        assert secret_scan.find_secrets(f"see {key}{end}bye") == [("private_key", 4, 4 + len(key))]
+    for other in (armoured(packets[:-1]), armoured(b"\x99" + packets[1:]), putty(len(public) + 1)):
+        assert secret_scan.find_secrets(other) == []
+
+
 @pytest.mark.parametrize("end", ["\n", "\r\n", "\\n", "\\r\\n", "\\\\n", '\\n" +\n  "'])
 def test_armoured_keys_in_string_literals(end):
     lines = re.findall(".{1,64}", base64.b64encode(PRIVATE_KEY).decode())
