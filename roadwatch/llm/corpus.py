@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -52,6 +52,16 @@ def text_batches(column: pa.Array, chars: int = 1 << 20) -> Iterator[list[str]]:
     return batches(texts(column), chars)
 
 
+def within_chars(sample: DataFrame, group: str, order: list[str], chars: int, text: str = "text") -> DataFrame:
+    """The first rows of each group whose texts have at most ``chars`` characters together.
+
+    Texts longer than a twentieth of that are left out first, so that a few of them can't displace all others.
+    """
+    first = Window.partitionBy(group).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    short = sample.where(F.length(text) <= chars // 20)
+    return short.withColumn("chars_so_far", F.sum(F.length(text)).over(first)).where(F.col("chars_so_far") <= chars).drop("chars_so_far")
+
+
 def joined_spans(spans: Column) -> Column:
     """``kind:start:end`` of each span, comma-joined in the order given."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -94,8 +94,11 @@ def _spread(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return entry, np.arange(len(entry)) - np.repeat(np.cumsum(counts) - counts, counts)
 
 
-def shard_matches(words: np.ndarray, bench: Suffixes) -> tuple[np.ndarray, ...]:
-    """Longest matches in a shard of word numbers as (doc_start, item, item_start, length), by place."""
+def shard_matches(words: np.ndarray, bench: Suffixes, every_place: bool = True) -> tuple[np.ndarray, ...]:
+    """Longest matches in a shard of word numbers as (doc_start, item, item_start, length), by place.
+
+    Of a window that occurs at several places of the benchmark, only the first counts unless ``every_place``.
+    """
     # Words of the vocabulary from each place on, up to the next unknown word.
     unknown = np.append(np.flatnonzero(words == 0), len(words))
     known = unknown[np.searchsorted(unknown, np.arange(len(words)))] - np.arange(len(words))
@@ -111,7 +114,8 @@ def shard_matches(words: np.ndarray, bench: Suffixes) -> tuple[np.ndarray, ...]:
     high = np.searchsorted(keys, bench.highs, side="right")
     window, nth = _spread(high - low)
     at = suffix_array[low[window] + nth]
-    hit, nth = _spread((bench.first[1:] - bench.first[:-1])[window])
+    places = np.diff(bench.first) if every_place else np.ones(len(bench.lows), dtype=np.int64)
+    hit, nth = _spread(places[window])
     place = bench.first[window[hit]] + nth
     at, item, start, length = at[hit], bench.items[place], bench.starts[place], bench.lengths[window[hit]]
 
@@ -126,7 +130,7 @@ def shard_matches(words: np.ndarray, bench: Suffixes) -> tuple[np.ndarray, ...]:
     return at[heads][order], item[heads][order], start[heads][order], length[order]
 
 
-def _matches_column(text: Column, items: Broadcast, width: int) -> Column:
+def _matches_column(text: Column, items: Broadcast, width: int, every_place: bool) -> Column:
     """``struct<n_words, matches>`` of each text."""
     @F.arrow_udf(f"struct<n_words:bigint,matches:array<{MATCH}>>")
     def of(column: pa.Array) -> pa.Array:
@@ -135,7 +139,7 @@ def _matches_column(text: Column, items: Broadcast, width: int) -> Column:
         counts, found, shard, offsets = [], [], [], [0]
 
         def search() -> None:
-            at, item, start, length = shard_matches(np.concatenate(shard), bench)
+            at, item, start, length = shard_matches(np.concatenate(shard), bench, every_place)
             doc = np.searchsorted(offsets, at, side="right") - 1
             found.append((doc + len(counts) - len(offsets) + 1, item, start, at - np.array(offsets)[doc], length))
             shard.clear()
@@ -174,7 +178,7 @@ def _prepared(items: list[tuple[int, str]], width: int) -> Suffixes | None:
 
 
 def _search_blocks(docs: DataFrame, benchmark: DataFrame, text: str, width: int,
-                   keep: Callable[[DataFrame, Column, bool], DataFrame]) -> DataFrame:
+                   keep: Callable[[DataFrame, Column, bool], DataFrame], every_place: bool = True) -> DataFrame:
     """``docs`` after ``keep(docs, found, first)`` for each block of the benchmark.
 
     The items go to the executors in blocks of about ``BLOCK_CHARS`` characters.  Each block's outcome is
@@ -188,7 +192,7 @@ def _search_blocks(docs: DataFrame, benchmark: DataFrame, text: str, width: int,
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         rows = [(NO_ID if r["item_id"] is None else r["item_id"], r["text"]) for r in part.toLocalIterator()]
-        docs = keep(docs, _matches_column(F.col(text), docs.sparkSession.sparkContext.broadcast(rows), width), block == 0)
+        docs = keep(docs, _matches_column(F.col(text), docs.sparkSession.sparkContext.broadcast(rows), width, every_place), block == 0)
         del rows
         if block < blocks - 1:
             docs.write.parquet(f"{folder}/{block}")
@@ -203,8 +207,11 @@ def find_matches(docs: DataFrame, benchmark: DataFrame, text: str = "text", widt
 
 
 def remove_contaminated(docs: DataFrame, benchmark: DataFrame, text: str = "text", width: int = WINDOW_WORDS) -> DataFrame:
-    """The documents that share no window of words with a benchmark item, with their columns unchanged."""
-    return _search_blocks(docs, benchmark, text, width, lambda some, found, first: some.where(F.size(found["matches"]) == 0))
+    """The documents that share no window of words with a benchmark item, with their columns unchanged.
+
+    One place of the benchmark is enough to remove a document, so a window that many items share costs no more than others.
+    """
+    return _search_blocks(docs, benchmark, text, width, lambda some, found, first: some.where(F.size(found["matches"]) == 0), every_place=False)
 
 
 def words_in_matches(matches: Column) -> Column:

@@ -26,9 +26,10 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.corpus import read_table, text_batches
+from roadwatch.llm.corpus import read_table, text_batches, within_chars
 
 MAX_PER_LANGUAGE = 500   # texts of each language that the pieces are fitted on
+CHARS_PER_LANGUAGE = 4 << 20  # characters that these texts have together; none may have over a twentieth of that
 LANGUAGE_BLOCK = 32      # languages that are fitted or scored at a time, which bounds the memory
 HELD_OUT_OF, HELD_OUT = 4, 2
 PIECE_CHARS = 8          # longer pieces of the vocabulary aren't used
@@ -223,7 +224,8 @@ def held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(HELD_OUT_OF)) == HELD_OUT
 
 
-def fit_on_documents(docs: DataFrame, pieces: list[str], per_language: int = MAX_PER_LANGUAGE) -> Model | None:
+def fit_on_documents(docs: DataFrame, pieces: list[str], per_language: int = MAX_PER_LANGUAGE,
+                     chars_per_language: int = CHARS_PER_LANGUAGE) -> Model | None:
     """A model of every language, from at most ``per_language`` documents of each, none of them held out.
 
     The sample is the documents with the smallest hashed ids, so it is the same in every run.
@@ -238,7 +240,8 @@ def fit_on_documents(docs: DataFrame, pieces: list[str], per_language: int = MAX
     for block in _blocks(len(last)):
         upto = docs.sparkSession.createDataFrame(last[block], "lang string, last long")
         near: dict[str, dict[tuple, set[str]]] = {}
-        for row in known.join(F.broadcast(upto), "lang").where("place <= last").select("lang", "place", "doc_id", "text").distinct().collect():
+        sample = known.join(F.broadcast(upto), "lang").where("place <= last").select("lang", "place", "doc_id", "text").distinct()
+        for row in within_chars(sample, "lang", ["place", "doc_id", "text"], chars_per_language).collect():
             near.setdefault(row["lang"], {}).setdefault((row["place"], row["doc_id"]), set()).add(row["text"])
         samples = {lang: sorted(set().union(*(found[k] for k in sorted(found)[:per_language]))) for lang, found in near.items()}
         models.append(train(samples, pieces))

@@ -21,6 +21,7 @@ from roadwatch.llm.corpus import let, read_table, words_of
 
 WINDOW_WORDS = 8
 SAMPLE_ROWS = 1000
+SAMPLE_TEXT_CHARS = 100_000  # longer texts aren't used to order the rules
 REPORTED = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 Measures = Mapping[str, Column]
@@ -87,7 +88,7 @@ def cascade_order(docs: DataFrame, rules: Mapping[str, Rule] = RULES, text: str
                   sample_rows: int = SAMPLE_ROWS) -> list[str]:
     """Rule names, the one with the most rejections per second on ``sample_rows`` rows first."""
     # Collecting reads only as many partitions as hold the sample.
-    rows = docs.select(F.col(text).alias("text")).limit(sample_rows).collect()
+    rows = docs.select(F.col(text).alias("text")).where(F.length(F.coalesce("text", F.lit(""))) <= SAMPLE_TEXT_CHARS).limit(sample_rows).collect()
     sample = docs.sparkSession.createDataFrame(rows, "text string").persist()
     found = measures(F.col("text"))
     total = max(sample.count(), 1)

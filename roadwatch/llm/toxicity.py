@@ -21,9 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadwatch.llm.corpus import batches, read_table, text_batches
+from roadwatch.llm.corpus import batches, read_table, text_batches, within_chars
 
 MAX_PER_CLASS = 3000   # labelled documents of each class that a model is fitted on
+CHARS_PER_CLASS = 32 << 20  # characters that these documents have together; none may have over a twentieth of that
 HELD_OUT_OF = 5        # one document in five, by checksum of its id, is never learned from
 LEAST_KEPT_OUT = 50     # labelled documents from which on some are kept out of training for the curve
 PASSAGE_CHARS = 120
@@ -179,7 +180,7 @@ def held_out(doc_id: Column) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(HELD_OUT_OF)) == 0
 
 
-def fit_on_labels(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_PER_CLASS) -> Model:
+def fit_on_labels(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_PER_CLASS, chars_per_class: int = CHARS_PER_CLASS) -> Model:
     """A model from at most ``max_per_class`` labelled documents of each class, none of them held out.
 
     The sample is the documents with the smallest hashed ids, so it is the same in every run.
@@ -191,6 +192,7 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_P
         part = known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_per_class)
         picked = part if picked is None else picked.union(part)
     sample = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").where("text is not null").dropDuplicates(["doc_id"])
+    sample = within_chars(sample.withColumn("place", F.xxhash64("doc_id")), "toxic", ["place", "doc_id"], chars_per_class)
     rows = sorted(sample.select("doc_id", "text", "toxic").collect())
     share = totals.get(1, 0) / max(1, sum(totals.values()))
     return train([r["text"] for r in rows], np.array([r["toxic"] for r in rows], dtype=np.float64), share)

@@ -28,7 +28,8 @@ from roadwatch.session import run_folder
 
 SEGMENT_BYTES = 16 << 10
 CHUNK_BYTES = 4 << 10
-PAGES_PER_FILE = 20_000
+HEADER_BYTES = 1 << 10    # room for the header fields of a record, when files are limited by bytes
+FILE_BYTES = 256 << 20    # records of an archive file before compression; each file is read as a whole
 
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
 _RECORDS = pa.schema([
@@ -65,7 +66,7 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
 
 
 def page_records(page_id: int | None, url: str, payload: bytes, digest: str, refers_to: int | None,
-                 segment_bytes: int = SEGMENT_BYTES) -> bytes:
+                 segment_bytes: int = SEGMENT_BYTES) -> list[bytes]:
     """The WARC records of one page: a revisit, or a response in as many segments as it needs."""
     def name(page: int | None) -> str:
         return f"<urn:page:{'' if page is None else page}:{digest}>"
@@ -73,41 +74,45 @@ def page_records(page_id: int | None, url: str, payload: bytes, digest: str, ref
     fields = {"WARC-Type": "response", "WARC-Record-ID": name(page_id), "WARC-Target-URI": "".join(url.splitlines()),
               "WARC-Payload-Digest": f"sha1:{digest}", "Content-Type": "application/http; msgtype=response"}
     if refers_to is not None:
-        return _record(fields | {"WARC-Type": "revisit", "WARC-Refers-To": name(refers_to)},
-                       _HTTP + b"Content-Length: %d\r\n\r\n" % len(payload))
+        return [_record(fields | {"WARC-Type": "revisit", "WARC-Refers-To": name(refers_to)},
+                        _HTTP + b"Content-Length: %d\r\n\r\n" % len(payload))]
     block = _HTTP + b"Transfer-Encoding: chunked\r\n\r\n" + chunked(payload)
     if len(block) <= segment_bytes:
-        return _record(fields, block)
+        return [_record(fields, block)]
     cuts = [block[at:at + segment_bytes] for at in range(0, len(block), segment_bytes)]
     records = [_record(fields | {"WARC-Segment-Number": 1}, cuts[0])]
     for number, cut in enumerate(cuts[1:], 2):
         more = {"WARC-Type": "continuation", "WARC-Record-ID": f"{name(page_id)[:-1]}:{number}>",
                 "WARC-Segment-Origin-ID": name(page_id), "WARC-Segment-Number": number}
         records.append(_record(more | ({"WARC-Segment-Total-Length": len(block)} if number == len(cuts) else {}), cut))
-    return b"".join(records)
+    return records
 
 
-def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0, segment_bytes: int = SEGMENT_BYTES) -> None:
+def write_archives(pages: DataFrame, path: str, least_revisit_bytes: int = 0, segment_bytes: int = SEGMENT_BYTES,
+                   file_bytes: int = FILE_BYTES) -> None:
     """Write ``pages(page_id, url, html)`` as gzip-compressed WARC files under ``path``.
 
-    Payloads shorter than ``least_revisit_bytes`` are always stored as responses.
+    Payloads shorter than ``least_revisit_bytes`` are always stored as responses.  A file ends after as many
+    records as surely fit into ``file_bytes``, if need be between two segments of a page.
     """
     pages = pages.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.coalesce("html", F.lit("")).cast("binary").alias("payload")
                          ).withColumn("digest", F.sha1("payload"))
     equal = (pages.where(F.octet_length("payload") >= least_revisit_bytes).groupBy("digest")
              .agg(F.max("page_id").alias("response"), F.count("*").alias("copies")).where("copies > 1").drop("copies"))
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("array<binary>")
     def records(*columns: pa.Array) -> pa.Array:
         rows = zip(*[c.to_pylist() for c in columns])
         return pa.array([page_records(page, url, payload, base64.b32encode(bytes.fromhex(digest)).decode(), other, segment_bytes)
-                         for page, url, payload, digest, other in rows], pa.binary())
+                         for page, url, payload, digest, other in rows], pa.list_(pa.binary()))
 
     refers_to = F.when(F.col("response") != F.col("page_id"), F.col("response"))
-    written = pages.join(equal, "digest", "left").select(records("page_id", "url", "payload", "digest", refers_to).alias("records"))
+    written = pages.join(equal, "digest", "left").select(records("page_id", "url", "payload", "digest", refers_to).alias("records")).select(
+        F.explode("records").alias("record"))
     # Spark's text files end each value with a line feed, which is the last byte of a record.
-    lines = written.select(F.substring("records", F.lit(1), F.octet_length("records") - 1).cast("string").alias("value"))
-    lines.write.option("compression", "gzip").option("maxRecordsPerFile", PAGES_PER_FILE).text(path)
+    lines = written.select(F.substring("record", F.lit(1), F.octet_length("record") - 1).cast("string").alias("value"))
+    most = max(1, file_bytes // (segment_bytes + HEADER_BYTES))
+    lines.write.option("compression", "gzip").option("maxRecordsPerFile", most).text(path)
 
 
 def parse_records(stream: io.BufferedIOBase) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -140,6 +140,15 @@ def test_decontamination(spark):
     assert decontamination.remove_contaminated(documents(spark, texts), bench.limit(0)).count() == len(texts)
 
 
+def test_window_shared_by_many_items():
+    shared, rest = prose(80, 12), [prose(100 + i, 5) for i in range(300)]
+    bench = decontamination.benchmark_suffixes([(i, f"{shared} {end}") for i, end in enumerate(rest)])
+    words = np.array([bench.vocabulary.get(w, 0) for w in decontamination.split_words(f"{shared} zzz " * 200)], dtype=np.uint32)
+    at, item, start, length = decontamination.shard_matches(words, bench, every_place=False)
+    assert at.tolist() == [13 * k for k in range(200)] and set(length) == {12} and set(start) == {0} and len(set(item)) == 1
+    assert len(decontamination.shard_matches(words, bench)[0]) == 200 * 300
+
+
 def test_benchmark_in_several_blocks(spark, monkeypatch):
     docs = documents(spark, [prose(s, 40) for s in range(6)])
     bench = spark.createDataFrame([(s, prose(s, 15)) for s in range(0, 12, 2)], "item_id long, text string")

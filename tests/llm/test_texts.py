@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import json
@@ -15,6 +16,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadwatch.llm import chat, language_id, personal_data, secret_scan, toxicity, warc
+from roadwatch.llm.corpus import within_chars
 from roadwatch.llm.templates import Constant, Output, TemplateError, compile_template, parse
 from tests.llm.rows import SCHEMA, documents, odd_texts, prose
 
@@ -191,6 +193,15 @@ def test_toxicity_knows_unseen_spellings(spark):
     assert one_class.score(["anything", ""]).max() < 0.01
 
 
+def test_samples_are_bounded_in_characters(spark):
+    rows = [("a", 1, "x" * 300), ("a", 2, "x" * 40), ("a", 3, "x" * 50), *[("a", n, "x" * 40) for n in range(4, 40)], ("b", 1, ""), ("b", 2, "x" * 50)]
+    table = spark.createDataFrame(rows, "kind string, place int, text string")
+    found = [(r["kind"], r["place"]) for r in within_chars(table, "kind", ["place"], 1000).orderBy("kind", "place").collect()]
+    # 50 and 23 times 40 characters fit; the text of 300 is left out first.
+    assert found == [*[("a", n) for n in range(2, 26)], ("b", 1), ("b", 2)]
+    assert within_chars(table.limit(0), "kind", ["place"], 1000).count() == 0
+
+
 @pytest.mark.parametrize("toxic,other", [(0, 0), (0, 1), (1, 0), (1, 1), (1, 3), (3, 2), (12, 12)])
 def test_toxicity_with_few_labels(toxic, other):
     # Made-up insults.
@@ -268,8 +279,18 @@ def test_archives_round_trip(spark, scratch_dir):
         assert found[i]["payload_digest"] == base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def test_archive_files_are_limited_by_bytes(spark, scratch_dir):
+    rows = [(i, "u", f"{i} " * 3000) for i in range(12)]
+    path, limit = f"{scratch_dir}/small-archives", 20_000
+    warc.write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path, segment_bytes=1000, file_bytes=limit)
+    files = spark.read.format("binaryFile").load(path).collect()
+    sizes = [len(gzip.decompress(f["content"])) for f in files]
+    assert max(sizes) <= limit and len(sizes) > 4
+    assert {r["page_id"]: bytes(r["payload"]).decode() for r in warc.read_archives(spark, path).collect()} == {i: html for i, _, html in rows}
+
+
 def test_missing_segment_is_reported(spark):
-    records = warc.page_records(1, "u", b"p" * 5000, "D", None, 1000)
+    records = b"".join(warc.page_records(1, "u", b"p" * 5000, "D", None, 1000))
     parts = [(f["warc-segment-number"], f.get("warc-segment-total-length"), b) for f, b in warc.parse_records(io.BytesIO(records))]
     rows = [("r", 1, "u", None, "D", int(n), int(t) if t else None, bytearray(b)) for n, t, b in parts]
     schema = "record_id string, page_id long, url string, refers_to long, payload_digest string, segment int, total_length long, block binary"
