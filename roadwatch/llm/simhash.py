@@ -154,7 +154,8 @@ def fingerprint_links(prints: DataFrame, bits: int = MAX_BITS, part_size: int =
                .select("choice", "key", F.ceil(F.col("count") / part_size).cast("int").alias("parts")))
     # Part p of a group meets every part q in the cell (smaller, larger).
     part = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
-    cells = keyed.join(crowded, ["choice", "key"]).withColumn("part", part).select(
+    # Spark takes the keyed rows for as few as the fingerprints and would broadcast them, so both sides are shuffled.
+    cells = keyed.hint("merge").join(crowded, ["choice", "key"]).withColumn("part", part).select(
         "choice", "key", "id", "fingerprint", "part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
     members = (cells.groupBy("choice", "key", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"))
                .agg(F.collect_list(F.struct("id", "fingerprint")).alias("members")).where(F.size("members") > 1))

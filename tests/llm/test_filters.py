@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from roadwatch.llm import decontamination, mixing, quality, simhash
 from roadwatch.llm.components import connected_components
@@ -98,6 +99,14 @@ def test_links_of_a_crowded_group(spark, part_size):
     assert [found.get(i, i) for i in range(1, len(prints) + 1)] == components_by_hand(prints, 4).tolist()
 
 
+def test_keyed_fingerprints_are_not_broadcast(spark):
+    """A fingerprint has a row for each choice of blocks, together far more than fit on one machine."""
+    prints = spark.range(500).select("id", F.xxhash64("id").alias("fingerprint"))
+    links = simhash.fingerprint_links(prints.union(prints.selectExpr("id + 1000", "fingerprint ^ 1")))
+    assert {frozenset(link) for link in links.collect()} == {frozenset((i, i + 1000)) for i in range(500)}
+    assert "BroadcastHashJoin" not in links._jdf.queryExecution().executedPlan().toString()
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 60)] + [(100, 101), (101, 100), (7, 7), (None, 3)], "a long, b long")
     assert {r["node"]: r["component"] for r in connected_components(edges).collect()} == {**{i: 1 for i in range(1, 61)}, 100: 100, 101: 100}
