@@ -210,7 +210,8 @@ def source_distances(groups: DataFrame, counts: DataFrame, shards: DataFrame) ->
     cells = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumns({
         "a": F.least("part", "other"), "b": F.greatest("part", "other"), "side": (F.col("part") > F.col("other")).cast("int")}).drop("part", "parts", "other")
     sums = cells.groupBy("lang", "shard", "span", "a", "b").applyInArrow(_distances, "lang string, first string, second string, value long")
-    once = sums.groupBy("lang", "first", "second").agg(F.sum("value").alias("value"))
+    # A cell names the two sources of a pair in the order in which it got their rows.
+    once = sums.groupBy("lang", F.least("first", "second").alias("first"), F.greatest("first", "second").alias("second")).agg(F.sum("value").alias("value"))
     both = once.select("lang", F.col("first").alias("source"), F.col("second").alias("item"), "value").union(once.select("lang", "second", "first", "value"))
     names = groups.select("lang", "source")
     pairs = names.join(names.withColumnRenamed("source", "item"), "lang").where("source <> item")

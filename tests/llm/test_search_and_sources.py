@@ -129,6 +129,25 @@ def test_counts_in_several_blocks_and_cells(spark, monkeypatch):
     assert sorted(map(tuple, found.collect())) == plain_comparison(rows, 10, 3)
 
 
+def test_distances_for_any_order_of_sources(spark):
+    """The rows of each shard list the sources in another order; a pair still has one distance."""
+    groups = spark.createDataFrame([("xx", s, 0, 1, 10, 6) for s in "abc"], "lang string, source string, part int, parts int, total long, terms long")
+    shards = spark.createDataFrame([("xx", k, 1) for k in range(6)], "lang string, shard int, n_terms int")
+    counts = spark.createDataFrame([("xx", s, k, 0, n) for k in range(6) for n, s in enumerate("abc", k)], "lang string, source string, shard int, slot int, n long")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = source_divergence.source_distances(groups, counts, shards).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    share = {s: [1 + 10**9 * (k + n + 2) // 22 for k in range(6)] for n, s in enumerate("abc")}
+    assert sorted(map(tuple, found)) == [("xx", a, b, sum((p - q) ** 2 // (p + q) for p, q in zip(share[a], share[b])))
+                                         for a in "abc" for b in "abc" if a != b]
+
+
 def test_shares_by_long_division():
     n, total = np.array([0, 5, 10**13]), np.array([3, 10**13, 4 * 10**13 + 7])
     assert source_divergence.shares(n, total).tolist() == [1 + 10**9 * (int(a) + 2) // int(b) for a, b in zip(n, total)]
