@@ -102,6 +102,25 @@ def test_reachability_matches_bfs(spark):
     assert {r.monitor_id: r.hops for r in G.monitor_reachability(passages, "none", 1).collect()} == {"none": 0}
 
 
+def test_flow_rank_reads_passages_once(spark):
+    """Rounds work on the stored road graph, so the passages are read as often as for counting transitions."""
+    # Made-up passages: one car on a loop of three monitors.
+    rows = [(k, f"000{k % 3 + 1}", "00001", "A", f"08:{k:02d}:00", "50", "1", "01") for k in range(20)]
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    passages = P.valid_passages(FX.raw_frame(spark, rows))
+    passages = passages.mapInArrow(count, passages.schema)
+    TJ.monitor_transition_counts(passages).collect()
+    once = read.value
+    assert once >= 20 and G.monitor_flow_rank(passages).count() == 3
+    assert read.value == 2 * once
+
+
 def test_convoy_components(spark):
     # Made-up passages: A and B drive together past three monitors, B and C too; D only twice.
     rows = []
