@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roadwatch.functions import packed as K
 from roadwatch.operators import graph as G
 from roadwatch.operators import prepare as P
+from roadwatch.operators import profiles as PR
 from roadwatch.operators import records as RC
 from roadwatch.operators import roads as RD
 from roadwatch.operators import sampling as SA
@@ -102,10 +103,9 @@ def test_reachability_matches_bfs(spark):
     assert {r.monitor_id: r.hops for r in G.monitor_reachability(passages, "none", 1).collect()} == {"none": 0}
 
 
-def test_flow_rank_reads_passages_once(spark):
-    """Rounds work on the stored road graph, so the passages are read as often as for counting transitions."""
-    # Made-up passages: one car on a loop of three monitors.
-    rows = [(k, f"000{k % 3 + 1}", "00001", "A", f"08:{k:02d}:00", "50", "1", "01") for k in range(20)]
+def counted_passages(spark):
+    """Made-up passages of one car on a loop of three monitors, and how many rows of them were read so far."""
+    rows = [(k, f"000{k % 3 + 1}", "00001", "A", f"{k % 3 + k // 9:02d}:{k:02d}:00", "50", "1", "01") for k in range(20)]
     read = spark.sparkContext.accumulator(0)
 
     def count(batches):
@@ -114,13 +114,26 @@ def test_flow_rank_reads_passages_once(spark):
             yield batch
 
     passages = P.valid_passages(FX.raw_frame(spark, rows))
-    passages = passages.mapInArrow(count, passages.schema)
+    return passages.mapInArrow(count, passages.schema), read
+
+
+def test_flow_rank_reads_passages_once(spark):
+    """Rounds work on the stored road graph, so the passages are read as often as for counting transitions."""
+    passages, read = counted_passages(spark)
     TJ.monitor_transition_counts(passages).collect()
     once = read.value
     assert once >= 20 and G.monitor_flow_rank(passages).count() == 3
     assert read.value == 2 * once
 
 
+def test_profile_clusters_read_passages_once(spark):
+    passages, read = counted_passages(spark)
+    PR.hourly_profiles(passages).collect()
+    once = read.value
+    assert once >= 20 and PR.monitor_profile_clusters(passages, k=2).count() == 3
+    assert read.value == 2 * once
+
+
 def test_convoy_components(spark):
     # Made-up passages: A and B drive together past three monitors, B and C too; D only twice.
     rows = []
