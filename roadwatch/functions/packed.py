@@ -6,6 +6,8 @@ column expressions.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,21 +24,29 @@ def kv_pairs(packed: Column) -> Column:
     return F.transform(pairs, lambda p: F.struct(p[0].alias("key"), p[1].alias("value")))
 
 
+def map_of_pairs(pairs: Column) -> Column:
+    """Map of ``kv_pairs``; the last pair of a repeated key wins."""
+    # The array of one struct holds both arrays, so that they aren't made anew for every pair.
+    both = F.array(F.struct(pairs.alias("pairs"), F.reverse(pairs["key"]).alias("later_first")))
+    # A pair stays if its key is found first, from the end, at the pair's own place.
+    last = F.transform(both, lambda r: F.filter(
+        r["pairs"], lambda p, i: F.array_position(r["later_first"], p["key"]) == F.size(r["later_first"]) - i))[0]
+    return F.map_from_entries(last)
+
+
+def first_of_pairs(pairs: Column, key: str) -> Column:
+    """Value of the first of ``kv_pairs`` with ``key``, NULL when there is none."""
+    return F.get(pairs["value"], (F.array_position(pairs["key"], key) - 1).cast("int"))
+
+
 def kv_map(packed: Column) -> Column:
     """Map of a packed record's counting tokens; the last token of a repeated key wins."""
-    pairs = kv_pairs(packed)
-    indexed = F.transform(pairs, lambda p, i: F.struct(p["key"].alias("key"), p["value"].alias("value"),
-                                                       i.alias("pos")))
-    # Keep, for each key, the pair with no later pair of the same key.
-    last = F.filter(indexed, lambda p: ~F.exists(
-        indexed, lambda q: (q["key"] == p["key"]) & (q["pos"] > p["pos"])))
-    return F.map_from_entries(F.transform(last, lambda p: F.struct(p["key"], p["value"])))
+    return map_of_pairs(kv_pairs(packed))
 
 
 def kv_first(packed: Column, key: str) -> Column:
     """Value of the first counting token with ``key``, NULL when there is none."""
-    hits = F.filter(kv_pairs(packed), lambda p: p["key"] == F.lit(key))
-    return F.try_element_at(hits, F.lit(1))["value"]
+    return first_of_pairs(kv_pairs(packed), key)
 
 
 def kv_set(packed: Column, key: str, value: str) -> Column:
@@ -44,11 +54,9 @@ def kv_set(packed: Column, key: str, value: str) -> Column:
 
     A key that is absent is never added.
     """
-    def edit(t):
-        parts = F.split(t, "=", -1)
-        counts = (F.size(parts) == 2) & (parts[0] == F.lit(key))
-        return F.when(counts, F.concat(parts[0], F.lit("="), F.lit(value))).otherwise(t)
-    return F.array_join(F.transform(tokens(packed), edit), "|")
+    # A whole token, between pipes or the ends of the text, with a single '='.
+    token = rf"(?<![^|]){re.escape(key)}=[^|=]*+(?![^|])"
+    return F.regexp_replace(packed, token, re.sub(r"([\\$])", r"\\\1", f"{key}={value}"))
 
 
 def pack_counts(entries: Column) -> Column:
