@@ -30,7 +30,7 @@ def monitor_capture_rates(passages: DataFrame, links: DataFrame, max_gap: int =
     ``passages`` are free of double captures, which would stand between a monitor and the next.  The
     neighbours must be passed at most ``max_gap`` seconds apart.
     """
-    prev = with_previous(passages, ["car"], ["monitor_id", "action_time"], 2)
+    prev = with_previous(passages, ["car"], ["monitor_id", "action_time"], 2, reach=max_gap)
 
     def way(steps: int, seen_at):
         gap = F.timestamp_diff("SECOND", F.col(f"prev{steps}_action_time"), F.col("action_time"))

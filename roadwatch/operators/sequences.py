@@ -22,17 +22,27 @@ def day_slice(col: str = "action_time") -> Column:
 
 
 def with_previous(df: DataFrame, keys: list[str], cols: list[str], k: int = 1, order: list[str] = ORDER,
-                  slice_expr: Column | None = None, lies_together: bool = False) -> DataFrame:
+                  slice_expr: Column | None = None, lies_together: bool = False, reach: int | None = None) -> DataFrame:
     """``df`` plus ``prev{j}_{col}`` for j = 1..k: the values of the j-th previous row of the same keys.
 
     Rows are ordered by ``order`` (ascending, unique within the keys); a row's slice must not
     decrease along that order, which holds for a time slice of the first order column.  Rows that are
     stored by their keys already lie together: then one window over each key needs no shuffle.
+
+    Where only previous rows up to ``reach`` seconds back matter, name it: ``df`` is then read once, since each
+    day needs no more than the last seconds of the day before.  Values from further back may be NULL.
     """
     k = int(k)
     if lies_together:
         w = Window.partitionBy(*keys).orderBy(*order)
         return df.select("*", *[F.lag(c, j).over(w).alias(f"prev{j}_{c}") for j in range(1, k + 1) for c in cols])
+    if reach is not None:
+        time = F.col(order[0])
+        days = F.sequence(F.to_date(time), F.to_date(time + F.make_dt_interval(secs=F.lit(int(reach)))))
+        both = df.select("*", F.posexplode(days).alias("_later", "_slice"))
+        w = Window.partitionBy(*keys, "_slice").orderBy(*order)
+        lags = [F.lag(c, j).over(w).alias(f"prev{j}_{c}") for j in range(1, k + 1) for c in cols]
+        return both.select("*", *lags).where("_later = 0").drop("_later", "_slice")
     slice_expr = slice_expr if slice_expr is not None else day_slice(order[0])
     carried = list(dict.fromkeys([*order, *cols]))
     rows = df.withColumn("_slice", slice_expr)
