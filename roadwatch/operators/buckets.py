@@ -16,10 +16,16 @@ from roadwatch.operators.prepare import VALID_CTE
 INDEX_KEYS = ["monitor_id", "range_start"]
 
 
+def _in_order(keyed: F.Column) -> F.Column:
+    """(car, action_time) pairs from structs ``(t, c)``, ordered by time then car."""
+    return F.transform(F.sort_array(keyed), lambda k: F.struct(k["c"].alias("car"), k["t"].alias("action_time")))
+
+
 def _sorted_pairs(pairs: F.Column) -> F.Column:
     """Distinct (car, action_time) pairs ordered by action_time then car."""
-    keyed = F.transform(F.array_distinct(pairs), lambda p: F.struct(p["action_time"].alias("t"), p["car"].alias("c")))
-    return F.transform(F.array_sort(keyed), lambda k: F.struct(k["c"].alias("car"), k["t"].alias("action_time")))
+    ordered = _in_order(F.transform(pairs, lambda p: F.struct(p["action_time"].alias("t"), p["car"].alias("c"))))
+    # In order, a repeated pair follows its first copy, so each is compared with one other and not with all.
+    return F.transform(F.array(ordered), lambda s: F.filter(s, lambda p, i: ~p.eqNullSafe(F.get(s, i - 1))))[0]
 
 
 def add_time_keys(passages: DataFrame, as_of, minutes: int = 5) -> DataFrame:
@@ -37,7 +43,7 @@ def monitor_bucket_index(passages: DataFrame, minutes: int = 5) -> DataFrame:
     """Per (monitor, bucket): the distinct (car, action_time) pairs seen, in time order."""
     start = K.bucket_start(F.col("action_time"), minutes)
     return (passages.groupBy("monitor_id", start.alias("range_start"))
-            .agg(_sorted_pairs(F.collect_set(F.struct("car", "action_time"))).alias("cars"))
+            .agg(_in_order(F.collect_set(F.struct(F.col("action_time").alias("t"), F.col("car").alias("c")))).alias("cars"))
             .select("monitor_id", "range_start", K.range_label(F.col("range_start"), minutes).alias("range_time"),
                     "cars"))
 
@@ -54,7 +60,7 @@ def merge_bucket_index(existing: DataFrame, delta: DataFrame, minutes: int = 5)
     new = delta.select(*INDEX_KEYS, F.col("cars").alias("new_cars"))
     empty = F.array().cast("array<struct<car:string,action_time:timestamp_ntz>>")
     merged = old.join(new, INDEX_KEYS, "full_outer").select(
-        *INDEX_KEYS, _sorted_pairs(F.array_union(F.coalesce("old_cars", empty), F.coalesce("new_cars", empty)))
+        *INDEX_KEYS, _sorted_pairs(F.concat(F.coalesce("old_cars", empty), F.coalesce("new_cars", empty)))
         .alias("cars"))
     return merged.select("monitor_id", "range_start", K.range_label(F.col("range_start"), minutes).alias("range_time"),
                          "cars")
