@@ -35,7 +35,7 @@ def passed_store(root: str) -> Store:
 
 def link_drives(passages: DataFrame, links: DataFrame, more: list[str] = []) -> DataFrame:
     """Drives between successive passages of a car that a link joins; ``more`` names columns that keep cars apart."""
-    steps = with_previous(passages, ["car", *more], ["monitor_id", "action_time"], 1, order=["action_time", *ARRIVAL])
+    steps = with_previous(passages, ["car", *more], ["monitor_id", "action_time"], 1, order=["action_time", *ARRIVAL], reach=MAX_SECONDS)
     drives = steps.select(
         F.col("prev1_monitor_id").alias("from_monitor"), F.col("monitor_id").alias("to_monitor"),
         K.bucket_start(F.col("action_time"), WINDOW_MINUTES).alias("window_start"),
