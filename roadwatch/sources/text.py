@@ -33,9 +33,9 @@ def read_tsv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def write_tsv(df: DataFrame, path: str) -> None:
-    """Write rows as headerless tab-separated text, NULL as an empty field, no quoting."""
+    """Write rows as headerless tab-separated text in gzip files, NULL as an empty field, no quoting."""
     line = F.concat_ws("\t", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in df.columns])
-    df.select(line.alias("value")).write.mode("overwrite").text(path)
+    df.select(line.alias("value")).write.mode("overwrite").option("compression", "gzip").text(path)
 
 
 PASSAGE_FILE_SCHEMA = T.StructType(
