@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadwatch.operators.prepare import VALID_CTE
-from roadwatch.operators.sequences import running_count, with_previous
+from roadwatch.operators.sequences import with_previous
 
 ORDER = ["action_time", "passage_id"]
 
@@ -90,30 +90,45 @@ def frequent_monitor_triples(passages: DataFrame, k: int = 20, max_gap: int = 18
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "route", "occurrences", "cars")
 
 
-def trip_passages(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
-    """Passages with ``trip_no``: a new trip starts at a car's first passage and after long pauses."""
-    prev = with_previous(passages, ["car"], ["action_time"], 1)
-    gap = F.timestamp_diff("SECOND", F.col("prev1_action_time"), F.col("action_time"))
-    starts = prev.withColumn("new_trip", F.when(gap.isNull() | (gap > max_gap), 1).otherwise(0)).drop("prev1_action_time")
-    return running_count(starts, ["car"], "new_trip", "trip_no")
+def car_trips(passages: DataFrame, ends: list[str], max_gap: int = 1800) -> DataFrame:
+    """One row per trip; a new one starts at a car's first passage and after pauses of more than ``max_gap`` seconds.
+
+    ``first`` and ``last`` hold the columns ``ends`` of the trip's first and last passage.  Passages are read once and
+    put together within each car's day; what is left, about one row per trip, is joined across midnight.
+    """
+    rows = passages.withColumn("day", F.to_date("action_time"))
+    in_day = Window.partitionBy("car", "day").orderBy(*ORDER)
+    pause = F.timestamp_diff("SECOND", F.lag("action_time").over(in_day), F.col("action_time"))
+    so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    key, end = F.struct(*[F.col(c) for c in ORDER]), F.struct(*ends)
+    parts = (rows.withColumn("paused", F.when(pause > int(max_gap), 1).otherwise(0)).withColumn("part", F.sum("paused").over(so_far))
+             .groupBy("car", "day", "part").agg(
+                 F.min("action_time").alias("began"), F.max("action_time").alias("ended"), F.count(F.lit(1)).alias("n"),
+                 F.min_by(end, key).alias("first"), F.max_by(end, key).alias("last"), _ordered_ids("monitor_id").alias("monitors")))
+    by_car = Window.partitionBy("car").orderBy("day", "part")
+    pause = F.timestamp_diff("SECOND", F.lag("ended").over(by_car), F.col("began"))
+    so_far = by_car.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = F.when(pause <= int(max_gap), 0).otherwise(1)
+    segments = F.sort_array(F.collect_list(F.struct("day", "part", "monitors")))
+    return (parts.withColumn("starts", starts).withColumn("trip_no", F.sum("starts").over(so_far).cast("int"))
+            .groupBy("car", "trip_no").agg(
+                F.min("began").alias("start_time"), F.max("ended").alias("end_time"), F.sum("n").alias("passages"),
+                F.min_by("first", F.struct("day", "part")).alias("first"), F.max_by("last", F.struct("day", "part")).alias("last"),
+                F.flatten(segments["monitors"]).alias("monitors")))
 
 
 def car_trip_segments(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
     """One row per trip: start, end, passages, first and last monitor and all monitors in order."""
-    key = F.struct(*[F.col(c) for c in ORDER])
-    return trip_passages(passages, max_gap).groupBy("car", "trip_no").agg(
-        F.min("action_time").alias("start_time"), F.max("action_time").alias("end_time"),
-        F.count(F.lit(1)).alias("passages"),
-        F.min_by("monitor_id", key).alias("first_monitor"), F.max_by("monitor_id", key).alias("last_monitor"),
-        _ordered_ids("monitor_id").alias("monitors"))
+    return car_trips(passages, ["monitor_id"], max_gap).select(
+        "car", "trip_no", "start_time", "end_time", "passages", F.col("first.monitor_id").alias("first_monitor"),
+        F.col("last.monitor_id").alias("last_monitor"), "monitors")
 
 
 def area_od_matrix(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
     """Trips counted by the area of their first and of their last passage."""
-    key = F.struct(*[F.col(c) for c in ORDER])
-    trips = trip_passages(passages, max_gap).groupBy("car", "trip_no").agg(
-        F.min_by("area_id", key).alias("origin_area"), F.max_by("area_id", key).alias("destination_area"),
-        F.timestamp_diff("SECOND", F.min("action_time"), F.max("action_time")).alias("duration"))
+    trips = car_trips(passages, ["area_id"], max_gap).select(
+        "car", F.col("first.area_id").alias("origin_area"), F.col("last.area_id").alias("destination_area"),
+        F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time")).alias("duration"))
     return (trips.where(F.col("origin_area").isNotNull() & F.col("destination_area").isNotNull())
             .groupBy("origin_area", "destination_area").agg(
                 F.count(F.lit(1)).alias("trips"), F.countDistinct("car").alias("cars"),

@@ -13,17 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadwatch.operators.prepare import VALID_CTE
-from roadwatch.operators.sequences import ORDER
-from roadwatch.operators.trajectories import trip_passages
+from roadwatch.operators.trajectories import car_trips
 
 LEVELS = [("first_monitor", "last_monitor", "hour"), ("first_area", "last_area", "hour"), ("first_area", "last_area")]
 
 
 def trip_ends(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
     """Trips counted by car, by the monitor and area of their ends, and by the hour of day they start in."""
-    key, ends = F.struct(*[F.col(c) for c in ORDER]), F.struct("monitor_id", "area_id")
-    trips = trip_passages(passages, max_gap).groupBy("car", "trip_no").agg(
-        F.min_by(ends, key).alias("first"), F.max_by(ends, key).alias("last"), F.hour(F.min("action_time")).alias("hour"))
+    trips = car_trips(passages, ["monitor_id", "area_id"], max_gap).select("car", "first", "last", F.hour("start_time").alias("hour"))
     return trips.groupBy(
         "car", F.col("first.monitor_id").alias("first_monitor"), F.col("last.monitor_id").alias("last_monitor"),
         F.col("first.area_id").alias("first_area"), F.col("last.area_id").alias("last_area"), "hour").agg(F.count("*").alias("trips"))
