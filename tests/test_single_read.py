@@ -36,7 +36,7 @@ def stored(spark, tmp_path_factory):
     return spark.read.parquet(path)
 
 
-@pytest.mark.parametrize("analysis", [TJ.car_trip_segments, P.dedup_double_captures])
+@pytest.mark.parametrize("analysis", [TJ.car_trip_segments, TJ.area_od_matrix, P.dedup_double_captures])
 def test_passages_are_read_once(stored, analysis):
     assert scans(analysis(stored)) == 1
 
