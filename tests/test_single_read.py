@@ -12,6 +12,7 @@ from roadwatch.operators import capture_rates as CR
 from roadwatch.operators import cooccurrence as CO
 from roadwatch.operators import prepare as P
 from roadwatch.operators import trajectories as TJ
+from roadwatch.operators import trip_release as RL
 from roadwatch.sources import text as TX
 
 NIGHT = dt.datetime(2024, 1, 1, 23, 0)
@@ -36,7 +37,7 @@ def stored(spark, tmp_path_factory):
     return spark.read.parquet(path)
 
 
-@pytest.mark.parametrize("analysis", [TJ.car_trip_segments, TJ.area_od_matrix, P.dedup_double_captures])
+@pytest.mark.parametrize("analysis", [TJ.car_trip_segments, TJ.area_od_matrix, RL.trip_ends, P.dedup_double_captures])
 def test_passages_are_read_once(stored, analysis):
     assert scans(analysis(stored)) == 1
 
