@@ -93,8 +93,8 @@ def frequent_monitor_triples(passages: DataFrame, k: int = 20, max_gap: int = 18
 def car_trips(passages: DataFrame, ends: list[str], max_gap: int = 1800) -> DataFrame:
     """One row per trip; a new one starts at a car's first passage and after pauses of more than ``max_gap`` seconds.
 
-    ``first`` and ``last`` hold the columns ``ends`` of the trip's first and last passage.  Passages are read once and
-    put together within each car's day; what is left, about one row per trip, is joined across midnight.
+    ``first`` and ``last`` hold the columns ``ends`` of the trip's first and last passage, ``path`` the first of these
+    columns at all of its passages.  Passages are read once and put together within each car's day; what is left, about one row per trip, is joined across midnight.
     """
     rows = passages.withColumn("day", F.to_date("action_time"))
     in_day = Window.partitionBy("car", "day").orderBy(*ORDER)
@@ -104,24 +104,24 @@ def car_trips(passages: DataFrame, ends: list[str], max_gap: int = 1800) -> Data
     parts = (rows.withColumn("paused", F.when(pause > int(max_gap), 1).otherwise(0)).withColumn("part", F.sum("paused").over(so_far))
              .groupBy("car", "day", "part").agg(
                  F.min("action_time").alias("began"), F.max("action_time").alias("ended"), F.count(F.lit(1)).alias("n"),
-                 F.min_by(end, key).alias("first"), F.max_by(end, key).alias("last"), _ordered_ids("monitor_id").alias("monitors")))
+                 F.min_by(end, key).alias("first"), F.max_by(end, key).alias("last"), _ordered_ids(ends[0]).alias("path")))
     by_car = Window.partitionBy("car").orderBy("day", "part")
     pause = F.timestamp_diff("SECOND", F.lag("ended").over(by_car), F.col("began"))
     so_far = by_car.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = F.when(pause <= int(max_gap), 0).otherwise(1)
-    segments = F.sort_array(F.collect_list(F.struct("day", "part", "monitors")))
+    segments = F.sort_array(F.collect_list(F.struct("day", "part", "path")))
     return (parts.withColumn("starts", starts).withColumn("trip_no", F.sum("starts").over(so_far).cast("int"))
             .groupBy("car", "trip_no").agg(
                 F.min("began").alias("start_time"), F.max("ended").alias("end_time"), F.sum("n").alias("passages"),
                 F.min_by("first", F.struct("day", "part")).alias("first"), F.max_by("last", F.struct("day", "part")).alias("last"),
-                F.flatten(segments["monitors"]).alias("monitors")))
+                F.flatten(segments["path"]).alias("path")))
 
 
 def car_trip_segments(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
     """One row per trip: start, end, passages, first and last monitor and all monitors in order."""
     return car_trips(passages, ["monitor_id"], max_gap).select(
         "car", "trip_no", "start_time", "end_time", "passages", F.col("first.monitor_id").alias("first_monitor"),
-        F.col("last.monitor_id").alias("last_monitor"), "monitors")
+        F.col("last.monitor_id").alias("last_monitor"), F.col("path").alias("monitors"))
 
 
 def area_od_matrix(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
