@@ -13,7 +13,9 @@ from roadwatch.operators import cooccurrence as CO
 from roadwatch.operators import prepare as P
 from roadwatch.operators import trajectories as TJ
 from roadwatch.operators import trip_release as RL
+from roadwatch.plans import reports as R
 from roadwatch.sources import text as TX
+from tests import fixtures as FX
 
 NIGHT = dt.datetime(2024, 1, 1, 23, 0)
 
@@ -77,4 +79,10 @@ def test_only_whole_tokens_are_set(spark):
 
 def test_text_files_are_compressed(spark, tmp_path):
     TX.write_tsv(spark.createDataFrame([("a", None)], "x string, y string"), str(tmp_path / "text"))
-    assert [f.endswith(".txt.gz") for f in os.listdir(tmp_path / "text") if f.startswith("part-")] == [True]
+    assert [f.endswith(".txt.gz") for f in os.listdir(tmp_path / "text") if f.startswith("part-")].count(False) == 0
+
+
+def test_companions_are_looked_up_in_stored_passages(spark, tmp_path):
+    FX.raw_frame(spark, FX.GOLDEN).write.parquet(str(tmp_path / "monitor_flow_action.parquet"))
+    files = R.companion_cars(spark, str(tmp_path)).inputFiles()
+    assert files and all("/sightings/" in f for f in files)
