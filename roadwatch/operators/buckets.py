@@ -40,7 +40,10 @@ def add_time_keys(passages: DataFrame, as_of, minutes: int = 5) -> DataFrame:
 
 
 def monitor_bucket_index(passages: DataFrame, minutes: int = 5) -> DataFrame:
-    """Per (monitor, bucket): the distinct (car, action_time) pairs seen, in time order."""
+    """Per (monitor, bucket): the distinct (car, action_time) pairs seen, in time order.
+
+    Copies of a passage change nothing, so they need not be removed before.
+    """
     start = K.bucket_start(F.col("action_time"), minutes)
     return (passages.groupBy("monitor_id", start.alias("range_start"))
             .agg(_in_order(F.collect_set(F.struct(F.col("action_time").alias("t"), F.col("car").alias("c")))).alias("cars"))
@@ -58,10 +61,9 @@ def merge_bucket_index(existing: DataFrame, delta: DataFrame, minutes: int = 5)
     """Merge two indexes entry by entry with a set union of their pairs."""
     old = existing.select(*INDEX_KEYS, F.col("cars").alias("old_cars"))
     new = delta.select(*INDEX_KEYS, F.col("cars").alias("new_cars"))
-    empty = F.array().cast("array<struct<car:string,action_time:timestamp_ntz>>")
-    merged = old.join(new, INDEX_KEYS, "full_outer").select(
-        *INDEX_KEYS, _sorted_pairs(F.concat(F.coalesce("old_cars", empty), F.coalesce("new_cars", empty)))
-        .alias("cars"))
+    # Most entries stand in one index only and are taken over as they are.
+    both = F.when(F.col("old_cars").isNotNull() & F.col("new_cars").isNotNull(), _sorted_pairs(F.concat("old_cars", "new_cars")))
+    merged = old.join(new, INDEX_KEYS, "full_outer").select(*INDEX_KEYS, F.coalesce(both, "old_cars", "new_cars").alias("cars"))
     return merged.select("monitor_id", "range_start", K.range_label(F.col("range_start"), minutes).alias("range_time"),
                          "cars")
 

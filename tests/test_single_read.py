@@ -6,6 +6,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from roadwatch.functions import cleaning as C
 from roadwatch.functions import packed as K
 from roadwatch.operators import buckets as B
 from roadwatch.operators import capture_rates as CR
@@ -86,3 +87,28 @@ def test_companions_are_looked_up_in_stored_passages(spark, tmp_path):
     FX.raw_frame(spark, FX.GOLDEN).write.parquet(str(tmp_path / "monitor_flow_action.parquet"))
     files = R.companion_cars(spark, str(tmp_path)).inputFiles()
     assert files and all("/sightings/" in f for f in files)
+
+
+def test_valid_rows_keep_copies(spark):
+    raw = FX.raw_frame(spark, FX.GOLDEN + [(10, "0001", "00011", " ", "08:00:00", "1", "1", "01")])
+    columns = ["passage_id", "car", "monitor_id", "action_time"]
+    once = P.valid_passages(raw, "2024-01-01", "2024-01-01").select(columns)
+    assert sorted(P.valid_rows(raw.union(raw), columns, "2024-01-01", "2024-01-01").collect()) == sorted(once.union(once).collect())
+    assert P.valid_rows(raw, columns, start_date="2024-01-02").isEmpty()
+
+
+@pytest.mark.parametrize("text, trimmed", [("a", "a"), (" a", "a"), ("a\t", "a"), ("\x0ba b\r\n", "a b"), (" ", ""), ("", ""), ("京A ", "京A"), (None, None)])
+def test_white_space_is_trimmed_at_either_end(spark, text, trimmed):
+    assert spark.createDataFrame([(text,)], "x string").select(C.trim_text(F.col("x"))).first()[0] == trimmed
+
+
+@pytest.mark.parametrize("analysis", [B.monitor_bucket_index])
+def test_copies_change_no_index_and_no_trip(spark, analysis):
+    rows = passages(spark, [("A", "0001", 0), ("A", "0002", 5), ("A", "0003", 70), ("B", "0001", 0)])
+    assert sorted(analysis(rows.union(rows)).collect()) == sorted(analysis(rows).collect())
+
+
+def test_an_entry_of_one_index_is_taken_over(spark):
+    old, new = (B.monitor_bucket_index(passages(spark, rows)) for rows in ([("A", "0001", 0), ("B", "0001", 1)], [("C", "0001", 1), ("C", "0002", 2)]))
+    merged = {r.monitor_id: [p.car for p in r.cars] for r in B.merge_bucket_index(old, new).collect()}
+    assert merged == {"0001": ["A", "B", "C"], "0002": ["C"]}
