@@ -90,31 +90,43 @@ def frequent_monitor_triples(passages: DataFrame, k: int = 20, max_gap: int = 18
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "route", "occurrences", "cars")
 
 
-def car_trips(passages: DataFrame, ends: list[str], max_gap: int = 1800) -> DataFrame:
+def car_trips(passages: DataFrame, ends: list[str], max_gap: int = 1800, whole: bool = True) -> DataFrame:
     """One row per trip; a new one starts at a car's first passage and after pauses of more than ``max_gap`` seconds.
 
     ``first`` and ``last`` hold the columns ``ends`` of the trip's first and last passage, ``path`` the first of these
-    columns at all of its passages.  Passages are read once and put together within each car's day; what is left, about one row per trip, is joined across midnight.
+    columns at all of its passages.  Passages are read once and put together within each car's day; what is left, about one
+    row per trip, is joined across midnight.  Copies of a passage count once.
+
+    Where only the ends of trips matter, ``whole=False`` leaves out ``passages`` and ``path``; all passages on the way are
+    then dropped before anything is put together.
     """
     rows = passages.withColumn("day", F.to_date("action_time"))
     in_day = Window.partitionBy("car", "day").orderBy(*ORDER)
     pause = F.timestamp_diff("SECOND", F.lag("action_time").over(in_day), F.col("action_time"))
+    if whole:
+        needed = F.coalesce(F.lag("passage_id").over(in_day) != F.col("passage_id"), F.lit(True))
+    else:
+        next_pause = F.timestamp_diff("SECOND", F.col("action_time"), F.lead("action_time").over(in_day))
+        needed = F.coalesce(pause > int(max_gap), F.lit(True)) | F.coalesce(next_pause > int(max_gap), F.lit(True))
     so_far = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     key, end = F.struct(*[F.col(c) for c in ORDER]), F.struct(*ends)
-    parts = (rows.withColumn("paused", F.when(pause > int(max_gap), 1).otherwise(0)).withColumn("part", F.sum("paused").over(so_far))
+    of_all = [F.count(F.lit(1)).alias("n"), _ordered_ids(ends[0]).alias("path")] if whole else []
+    parts = (rows.select("*", F.when(pause > int(max_gap), 1).otherwise(0).alias("paused"), needed.alias("needed"))
+             .withColumn("part", F.sum("paused").over(so_far)).where("needed")
              .groupBy("car", "day", "part").agg(
-                 F.min("action_time").alias("began"), F.max("action_time").alias("ended"), F.count(F.lit(1)).alias("n"),
-                 F.min_by(end, key).alias("first"), F.max_by(end, key).alias("last"), _ordered_ids(ends[0]).alias("path")))
+                 F.min("action_time").alias("began"), F.max("action_time").alias("ended"),
+                 F.min_by(end, key).alias("first"), F.max_by(end, key).alias("last"), *of_all))
     by_car = Window.partitionBy("car").orderBy("day", "part")
     pause = F.timestamp_diff("SECOND", F.lag("ended").over(by_car), F.col("began"))
     so_far = by_car.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = F.when(pause <= int(max_gap), 0).otherwise(1)
-    segments = F.sort_array(F.collect_list(F.struct("day", "part", "path")))
+    segments = F.sort_array(F.collect_list(F.struct("day", "part", "path"))) if whole else None
+    of_all = [F.sum("n").alias("passages"), F.flatten(segments["path"]).alias("path")] if whole else []
     return (parts.withColumn("starts", starts).withColumn("trip_no", F.sum("starts").over(so_far).cast("int"))
             .groupBy("car", "trip_no").agg(
-                F.min("began").alias("start_time"), F.max("ended").alias("end_time"), F.sum("n").alias("passages"),
+                F.min("began").alias("start_time"), F.max("ended").alias("end_time"),
                 F.min_by("first", F.struct("day", "part")).alias("first"), F.max_by("last", F.struct("day", "part")).alias("last"),
-                F.flatten(segments["path"]).alias("path")))
+                *of_all))
 
 
 def car_trip_segments(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
@@ -126,7 +138,7 @@ def car_trip_segments(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
 
 def area_od_matrix(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
     """Trips counted by the area of their first and of their last passage."""
-    trips = car_trips(passages, ["area_id"], max_gap).select(
+    trips = car_trips(passages, ["area_id"], max_gap, whole=False).select(
         "car", F.col("first.area_id").alias("origin_area"), F.col("last.area_id").alias("destination_area"),
         F.timestamp_diff("SECOND", F.col("start_time"), F.col("end_time")).alias("duration"))
     return (trips.where(F.col("origin_area").isNotNull() & F.col("destination_area").isNotNull())

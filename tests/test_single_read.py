@@ -102,12 +102,19 @@ def test_white_space_is_trimmed_at_either_end(spark, text, trimmed):
     assert spark.createDataFrame([(text,)], "x string").select(C.trim_text(F.col("x"))).first()[0] == trimmed
 
 
-@pytest.mark.parametrize("analysis", [B.monitor_bucket_index])
+@pytest.mark.parametrize("analysis", [B.monitor_bucket_index, TJ.car_trip_segments])
 def test_copies_change_no_index_and_no_trip(spark, analysis):
     rows = passages(spark, [("A", "0001", 0), ("A", "0002", 5), ("A", "0003", 70), ("B", "0001", 0)])
     assert sorted(analysis(rows.union(rows)).collect()) == sorted(analysis(rows).collect())
 
 
+@pytest.mark.parametrize("analysis", [TJ.area_od_matrix])
+def test_passages_on_the_way_are_dropped_before_trips_are_put_together(spark, analysis):
+    rows = passages(spark, [("A", "0001", 0), ("A", "0002", 5), ("A", "0003", 9), ("A", "0004", 70)])
+    found = analysis(rows.union(rows))
+    assert "needed" in found._jdf.queryExecution().optimizedPlan().toString() and found.agg(F.sum("trips")).first()[0] == 2
+
+
 def test_an_entry_of_one_index_is_taken_over(spark):
     old, new = (B.monitor_bucket_index(passages(spark, rows)) for rows in ([("A", "0001", 0), ("B", "0001", 1)], [("C", "0001", 1), ("C", "0002", 2)]))
     merged = {r.monitor_id: [p.car for p in r.cars] for r in B.merge_bucket_index(old, new).collect()}
