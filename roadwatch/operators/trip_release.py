@@ -20,7 +20,8 @@ LEVELS = [("first_monitor", "last_monitor", "hour"), ("first_area", "last_area",
 
 def trip_ends(passages: DataFrame, max_gap: int = 1800) -> DataFrame:
     """Trips counted by car, by the monitor and area of their ends, and by the hour of day they start in."""
-    trips = car_trips(passages, ["monitor_id", "area_id"], max_gap).select("car", "first", "last", F.hour("start_time").alias("hour"))
+    trips = car_trips(passages, ["monitor_id", "area_id"], max_gap, whole=False).select(
+        "car", "first", "last", F.hour("start_time").alias("hour"))
     return trips.groupBy(
         "car", F.col("first.monitor_id").alias("first_monitor"), F.col("last.monitor_id").alias("last_monitor"),
         F.col("first.area_id").alias("first_area"), F.col("last.area_id").alias("last_area"), "hour").agg(F.count("*").alias("trips"))

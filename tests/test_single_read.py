@@ -108,7 +108,7 @@ def test_copies_change_no_index_and_no_trip(spark, analysis):
     assert sorted(analysis(rows.union(rows)).collect()) == sorted(analysis(rows).collect())
 
 
-@pytest.mark.parametrize("analysis", [TJ.area_od_matrix])
+@pytest.mark.parametrize("analysis", [TJ.area_od_matrix, RL.trip_ends])
 def test_passages_on_the_way_are_dropped_before_trips_are_put_together(spark, analysis):
     rows = passages(spark, [("A", "0001", 0), ("A", "0002", 5), ("A", "0003", 9), ("A", "0004", 70)])
     found = analysis(rows.union(rows))
