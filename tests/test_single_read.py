@@ -119,3 +119,9 @@ def test_an_entry_of_one_index_is_taken_over(spark):
     old, new = (B.monitor_bucket_index(passages(spark, rows)) for rows in ([("A", "0001", 0), ("B", "0001", 1)], [("C", "0001", 1), ("C", "0002", 2)]))
     merged = {r.monitor_id: [p.car for p in r.cars] for r in B.merge_bucket_index(old, new).collect()}
     assert merged == {"0001": ["A", "B", "C"], "0002": ["C"]}
+
+
+def test_copies_make_no_companions(spark):
+    rows = passages(spark, [("A", "0001", 0), ("A", "0002", 5), ("B", "0001", 1), ("B", "0002", 5)])
+    found = CO.companion_cars(rows.union(rows), "A", 60, 2).collect()
+    assert [(r.car, r.shared_monitors, r.co_passages, r.monitors) for r in found] == [("B", 2, 2, ["0001", "0002"])]
